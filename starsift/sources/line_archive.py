@@ -1,0 +1,57 @@
+"""Review files archived as a table of ``(file_name, line_no, line)``."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from starsift.functions.lines import is_blank
+from starsift.sources.review_files import header_line
+from starsift.sources.scratch import temporary_folder
+from starsift.sources.tables import read_table
+
+_MIN_PART_LINES = 10_000
+_MAX_PART_LINES = 1_000_000
+
+
+def restore_files(lines: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
+    """Write archived lines back as review files that the file jobs can read.
+
+    Files are split into parts, so a huge one is not written by a single task.
+    """
+    lines_per_part = lines_per_part or _part_length(lines)
+    part_key = ("file_name", "part")
+    parted = lines.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
+
+    # The first part with any text holds the file's own header; the later ones need one.
+    headers = (
+        parted.where(~is_blank(F.col("line")))
+        .select(*part_key)
+        .distinct()
+        .withColumn("first_part", F.min("part").over(Window.partitionBy("file_name")))
+        .where(F.col("part") > F.col("first_part"))
+        .select(*part_key, header_line().alias("line"))
+    )
+    (
+        parted.unionByName(headers, allowMissingColumns=True)
+        .repartition(*part_key)
+        .sortWithinPartitions(*part_key, F.asc_nulls_first("line_no"))
+        .select(*part_key, "line")
+        .write.option("maxRecordsPerFile", 0)
+        .partitionBy(*part_key)
+        .text(folder)
+    )
+
+
+def _part_length(lines: DataFrame) -> int:
+    parts_wanted = 4 * lines.sparkSession.sparkContext.defaultParallelism
+    return min(max(lines.count() // parts_wanted, _MIN_PART_LINES), _MAX_PART_LINES)
+
+
+@contextmanager
+def restored_files(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """A scratch folder that holds the files of the ``review_lines`` table while the block runs."""
+    with temporary_folder(spark, "review-files") as folder:
+        restore_files(read_table(spark, data_dir, "review_lines"), folder)
+        yield folder
