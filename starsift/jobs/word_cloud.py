@@ -13,7 +13,7 @@ A run that stops can be finished from the stages that it completed.
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift import schemas
@@ -45,14 +45,15 @@ _STAGE_SCHEMAS = {
 class WordCloudRun:
     """The output folder of one run, and the stages that fill it.
 
-    With ``by``, the run holds one corpus per group of those columns, each in subfolders of its
-    own, and later runs may add other corpora.
+    With ``by``, the run holds one corpus per group of those columns, and later runs may add other
+    corpora. Each is filed in subfolders named by its ``labels`` and then by its group.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, folder: str, by: Sequence[str] = (), **labels: Column):
         self._spark = spark
         self._folder = folder
         self._by = list(by)
+        self._labels = labels
 
     def path(self, stage: str) -> str:
         return f"{self._folder}/{stage}"
@@ -64,10 +65,11 @@ class WordCloudRun:
         return read_parts(self._spark, self.path(stage), _STAGE_SCHEMAS[stage])
 
     def write(self, stage: str, rows: DataFrame) -> None:
-        rows = rows.select(*self._by, *_STAGE_SCHEMAS[stage].names)
+        folders = [*self._labels, *self._by]
+        rows = rows.withColumns(self._labels).select(*folders, *_STAGE_SCHEMAS[stage].names)
         if stage == VOTES:
-            rows = rows.orderBy(*self._by, F.desc("votes"), "token_id")
-        write_parts(rows, self.path(stage), self._by, append=bool(self._by))
+            rows = rows.orderBy(*folders, F.desc("votes"), "token_id")
+        write_parts(rows, self.path(stage), folders, append=bool(folders))
 
     def build_vocabulary(
         self, documents: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
@@ -161,11 +163,13 @@ def read_documents(
 
 
 def run_folder(spark: SparkSession, input_path: str, output_root: str, rating: int) -> str:
-    """``<output_root>/<label>/<rating>``; the label is a single file's, or ``ALL`` for a folder."""
-    label = None
-    if filesystem.is_file(spark, input_path):
-        name = F.lit(filesystem.base_name(input_path))
-        label = spark.range(1).select(corpus_label(name)).first()[0]
+    """``<output_root>/<label>/<rating>``, with the label of a ``.tsv`` file and otherwise ``ALL``.
+
+    It depends on the name alone, so a run can be found again after its input is gone.
+    """
+    name, label = filesystem.base_name(input_path), None
+    if ".tsv" in name:
+        label = spark.range(1, numPartitions=1).select(corpus_label(F.lit(name))).first()[0]
     return f"{output_root}/{label or ALL}/{rating}"
 
 
@@ -184,6 +188,25 @@ def make_word_cloud(
     return run.run_all(read_documents(spark, input_path, lexicon, rating), thresholds, n)
 
 
+def resume_word_cloud(
+    spark: SparkSession,
+    input_path: str,
+    output_root: str,
+    lexicon: Lexicon,
+    rating: int = DEFAULT_RATING,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    n: int = CLOUD_WORDS,
+) -> DataFrame:
+    """Finish a stopped ``make_word_cloud`` that was called with the same arguments.
+
+    The input may be gone if the run had finished encoding it.
+    """
+    run = WordCloudRun(spark, run_folder(spark, input_path, output_root, rating))
+    has_input = filesystem.exists(spark, input_path)
+    documents = read_documents(spark, input_path, lexicon, rating) if has_input else None
+    return run.resume(documents, thresholds, n)
+
+
 def make_word_clouds_per_file(
     spark: SparkSession,
     input_path: str,
@@ -199,11 +222,9 @@ def make_word_clouds_per_file(
     equal labels stay apart. Fails if one of the files already has outputs for this rating.
     """
     documents = read_documents(spark, input_path, lexicon, rating, ["file_name", "review_id"])
-    documents = documents.withColumns(
-        {"corpus_label": corpus_label(F.col("file_name")), "rating": F.lit(rating)}
-    )
     _require_new_corpora(spark, documents, f"{output_root}/*/corpus_label=*/rating={rating}")
-    run = WordCloudRun(spark, output_root, by=["corpus_label", "rating", "file_name"])
+    label = corpus_label(F.col("file_name"))
+    run = WordCloudRun(spark, output_root, ["file_name"], corpus_label=label, rating=F.lit(rating))
     return run.run_all(documents, thresholds, n)
 
 

@@ -5,10 +5,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.lookups import found_values
-from starsift.operators.dictionary import Dictionary
-from starsift.operators.vocabulary import most_used_first, parse_documents
-from starsift.sources.scratch import stage
+from starsift.operators.vocabulary import decode_documents
 
 _SCHEMA = "topic_id int, position int, word string, weight double"
 
@@ -30,13 +27,11 @@ def learn_topics(
     mini-batches (Hoffman et al., 2010) add up to three passes over the reviews.
     """
     spark = encoded.sparkSession
-    words = Dictionary(vocabulary, "token_id", "word", (), most_used_first(vocabulary))
-    decoded = stage(words.apply(parse_documents(encoded), found_values, "words", "array<string>"))
-    documents = decoded.where(F.size("words") > 0)
+    documents = decode_documents(encoded, vocabulary)
     if documents.isEmpty():
         return spark.createDataFrame([], _SCHEMA)
 
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_MODEL_WORDS)
+    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_MODEL_WORDS)
     counts = counter.fit(documents)
     model = LDA(
         k=n_topics,

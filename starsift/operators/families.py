@@ -11,9 +11,8 @@ from starsift.sources.scratch import checkpoint
 
 def product_families(reviews: DataFrame) -> DataFrame:
     """Each parent's family, named after its smallest parent, with the family's pooled ratings."""
-    variants = checkpoint(
-        rating_totals(drop_incomplete(reviews, ["product_parent"]), ["product_parent", "product_id"])
-    )
+    reviews = drop_incomplete(reviews, ["product_parent"])
+    variants = checkpoint(rating_totals(reviews, ["product_parent", "product_id"]))
 
     # Linking each parent of a product id to the smallest one connects them without forming pairs.
     shared_ids = (

@@ -10,7 +10,7 @@ from starsift.operators.nesting import unnest
 from starsift.operators.ordering import first_per_group
 from starsift.operators.terms import MIN_TERM_LENGTH, Lexicon, tokenize
 from starsift.operators.vocabulary import term_counts
-from starsift.sources.language import irregular_plurals
+from starsift.sources.language import read_lemmas
 from starsift.sources.scratch import checkpoint
 
 # A singular that is this much rarer than its supposed plural is taken for a typing error.
@@ -33,7 +33,7 @@ def learn_lemmas(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
         .where(F.col("n_lemma") * _MAX_RARITY >= F.col("n_form"))
     )
     regular = first_per_group(attested, [F.desc("n_lemma"), "lemma"], ["form"])
-    irregular = irregular_plurals(documents.sparkSession)
+    irregular = read_lemmas(documents.sparkSession)
     return regular.join(irregular, "form", "left_anti").select("form", "lemma").union(irregular)
 
 

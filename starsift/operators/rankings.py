@@ -37,10 +37,11 @@ def best_first() -> list[Column | str]:
 
 def category_winners(scores: DataFrame, min_average: float | None = None) -> DataFrame:
     """The best-scored product of each category, among those that reach ``min_average``."""
-    return first_per_group(_reaching(scores, min_average), best_first(), ["product_category"])
+    return first_per_group(reaching(scores, min_average), best_first(), ["product_category"])
 
 
-def _reaching(scores: DataFrame, min_average: float | None) -> DataFrame:
+def reaching(scores: DataFrame, min_average: float | None) -> DataFrame:
+    """The products whose plain average is at least ``min_average``; all of them for ``None``."""
     return scores if min_average is None else scores.where(F.col("avg_rating") >= min_average)
 
 
@@ -54,12 +55,28 @@ def top_products(
     return category_winners(product_scores(reviews, prior_weight), min_average)
 
 
-def top_products_per_file(
+def scores_per_file(
     reviews: DataFrame, prior_weight: float = PRIOR_WEIGHT, min_average: float | None = MIN_AVERAGE
 ) -> DataFrame:
-    """All tied winners of each ``file_name`` under its own prior, labelled from the name."""
+    """The competing products of each ``file_name``, scored under that file's own prior."""
     totals = rating_totals(drop_incomplete(reviews, RATED_COLUMNS), ["file_name", *_TIE_BREAK])
-    scores = _reaching(score_totals(checkpoint(totals), ["file_name"], prior_weight), min_average)
+    return reaching(score_totals(checkpoint(totals), ["file_name"], prior_weight), min_average)
+
+
+def top_scores_per_file(reviews: DataFrame) -> DataFrame:
+    """Each file's prior, number of competing products and highest score."""
+    return (
+        scores_per_file(reviews)
+        .groupBy("file_name", "prior")
+        .agg(F.count("*").alias("n_competing"), F.max("bayes_rating").alias("top_score"))
+    )
+
+
+def top_products_per_file(
+    reviews: DataFrame, prior_weight: float = PRIOR_WEIGHT, min_average: float | None = MIN_AVERAGE
+) -> DataFrame:
+    """All tied winners of each ``file_name``, labelled from the name."""
+    scores = scores_per_file(reviews, prior_weight, min_average)
     return (
         first_with_ties(scores, [F.desc("bayes_rating")], ["file_name"])
         .withColumn("product_category", category_label(F.col("file_name")))

@@ -17,7 +17,7 @@ from starsift.operators.dictionary import Dictionary
 from starsift.operators.nesting import unnest
 from starsift.operators.ordering import Order, with_index
 from starsift.operators.skew import attach, spread
-from starsift.sources.scratch import checkpoint
+from starsift.sources.scratch import checkpoint, stage
 
 
 @dataclass(frozen=True)
@@ -125,6 +125,15 @@ def parse_documents(encoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return spread(encoded.select(*keep, "token_ids")).select(*keep, terms.alias("terms"))
 
 
+def decode_documents(
+    encoded: DataFrame, vocabulary: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Encoded reviews as stored documents of words, without those that have no known id."""
+    words = Dictionary(vocabulary, "token_id", "word", (), most_used_first(vocabulary))
+    decoded = words.apply(parse_documents(encoded, keep), found_values, "terms", "array<string>")
+    return stage(decoded).where(F.size("terms") > 0)
+
+
 def token_idf(documents: DataFrame) -> DataFrame:
     """``n_documents`` and ``idf`` of every ``token_id`` in the result of ``parse_documents``."""
     counts = (

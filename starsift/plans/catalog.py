@@ -11,6 +11,7 @@ from starsift.plans import (
     predictions,
     rankings,
     related_products,
+    steps,
     streams,
     text,
     word_clouds,
@@ -20,6 +21,7 @@ _MODULES = (
     rankings,
     word_clouds,
     text,
+    steps,
     ingestion,
     audience,
     related_products,

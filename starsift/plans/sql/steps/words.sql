@@ -1,6 +1,6 @@
--- DuckDB has no case folding; the replacements cover sharp s, final sigma and the f-ligatures.
+-- DuckDB has no case folding; the replacements cover dotted I, sharp s, final sigma and ligatures.
 WITH folded AS (
-    SELECT doc, corpus, lower(review_body)
+    SELECT doc, corpus, lower(replace(review_body, 'İ', 'i' || chr(775)))
         .replace('ß', 'ss').replace('ς', 'σ').replace('ﬀ', 'ff').replace('ﬁ', 'fi')
         .replace('ﬂ', 'fl').replace('ﬃ', 'ffi').replace('ﬄ', 'ffl') AS body
     FROM texts

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starsift.jobs import word_cloud
 from starsift.jobs.word_cloud import ENCODED, VOCABULARY, WordCloudRun
 from starsift.operators import keyword_reports, vocabulary
-from starsift.operators.documents import ALL_RATINGS
+from starsift.operators.documents import ALL_RATINGS, with_rating
 from starsift.operators.keywords import KeywordScorer
 from starsift.operators.ordering import with_index
 from starsift.plans.inputs import stored_documents, stored_lexicon, stored_reviews
@@ -32,6 +32,12 @@ def word_cloud_five_star_per_file(spark: SparkSession, data_dir: str) -> DataFra
     return clouds.select("file_name", "corpus_label", "word", "votes")
 
 
+def word_cloud_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 500 most voted words of the stored five-star reviews, without any stage outputs."""
+    reviews = with_rating(stored_reviews(spark, data_dir), word_cloud.DEFAULT_RATING)
+    return keyword_reports.word_cloud(stored_lexicon(spark, data_dir).terms(reviews))
+
+
 def word_clouds_by_category_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cloud for every category and star rating, each written to a CSV folder of its own."""
     reviews, lexicon = stored_reviews(spark, data_dir), stored_lexicon(spark, data_dir)

@@ -1,6 +1,7 @@
 """Declared schemas and the column sets that the jobs share."""
 
 from pyspark.sql.types import (
+    DataType,
     DateType,
     DoubleType,
     IntegerType,
@@ -11,6 +12,11 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+
+def _schema(**columns: DataType) -> StructType:
+    return StructType([StructField(name, kind) for name, kind in columns.items()])
+
+
 # The fifteen columns of a review file, in file order.
 _REVIEW_FIELDS = (
     ("marketplace", StringType(), "Country code of the shop"),
@@ -63,21 +69,20 @@ RATED_COLUMNS = ("product_parent", "product_title", "star_rating")
 # What the rankings treat as one product: a retitled parent is two products.
 PRODUCT_KEY = ("product_category", "product_parent", "product_title")
 
-SCORE_SCHEMA = StructType(
-    [
-        *(StructField(name, StringType()) for name in PRODUCT_KEY),
-        StructField("bayes_rating", DoubleType()),
-        StructField("avg_rating", DoubleType()),
-        StructField("n_ratings", LongType()),
-    ]
+SCORE_SCHEMA = _schema(
+    **dict.fromkeys(PRODUCT_KEY, StringType()),
+    bayes_rating=DoubleType(),
+    avg_rating=DoubleType(),
+    n_ratings=LongType(),
 )
 SCORE_COLUMNS = tuple(SCORE_SCHEMA.names)
 
+ARCHIVED_LINE_SCHEMA = _schema(file_name=StringType(), line_no=LongType(), line=StringType())
+STOP_WORD_SCHEMA = _schema(word=StringType())
+LEMMA_SCHEMA = _schema(form=StringType(), lemma=StringType())
+
 # The outputs of the word-cloud stages.
-_TOKEN_ID = StructField("token_id", LongType())
-VOCABULARY_SCHEMA = StructType([StructField("word", StringType()), _TOKEN_ID])
-ENCODED_SCHEMA = StructType(
-    [StructField("review_id", StringType()), StructField("token_ids", StringType())]
-)
-IDF_SCHEMA = StructType([_TOKEN_ID, StructField("idf", DoubleType())])
-VOTES_SCHEMA = StructType([_TOKEN_ID, StructField("votes", LongType())])
+VOCABULARY_SCHEMA = _schema(word=StringType(), token_id=LongType())
+ENCODED_SCHEMA = _schema(review_id=StringType(), token_ids=StringType())
+IDF_SCHEMA = _schema(token_id=LongType(), idf=DoubleType())
+VOTES_SCHEMA = _schema(token_id=LongType(), votes=LongType())

@@ -23,11 +23,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    files, location = resolve(spark, path)
-    return files.isFile(location)
-
-
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` ran to its end."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")

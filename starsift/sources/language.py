@@ -1,18 +1,29 @@
-"""Built-in English word lists, for when no stop-word or lemma table is supplied."""
+"""Stop words and lemmas, from files or from built-in English lists."""
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.english import IRREGULAR_PLURALS
+from starsift.sources.tables import TABLE_SCHEMAS
 
 
-def english_stop_words(spark: SparkSession) -> DataFrame:
-    """The English stop list that ships with Spark."""
+def read_stop_words(spark: SparkSession, path: str | None = None) -> DataFrame:
+    """A table of ``word``; without a path, the English stop list that ships with Spark."""
+    if path:
+        return _read_word_list(spark, path, TABLE_SCHEMAS["stop_words"])
     words = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
     return spark.tvf.explode(words).toDF("word")
 
 
-def irregular_plurals(spark: SparkSession) -> DataFrame:
+def read_lemmas(spark: SparkSession, path: str | None = None) -> DataFrame:
+    """A table of ``form`` and ``lemma``; without a path, the common irregular plurals."""
+    if path:
+        return _read_word_list(spark, path, TABLE_SCHEMAS["noun_lemmas"])
     forms, lemmas = F.lit(list(IRREGULAR_PLURALS)), F.lit(list(IRREGULAR_PLURALS.values()))
     return spark.tvf.explode(F.map_from_arrays(forms, lemmas)).toDF("form", "lemma")
+
+
+def _read_word_list(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    file_format = "parquet" if path.rstrip("/").endswith(".parquet") else "csv"
+    return spark.read.schema(schema).format(file_format).load(path).dropna()

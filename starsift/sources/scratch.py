@@ -18,8 +18,8 @@ def scratch_root(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        context.setCheckpointDir(shared or _single_machine_folder(context.master))
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or _single_machine_folder(context.master)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

@@ -6,12 +6,12 @@ from starsift import schemas
 
 TABLE_SCHEMAS = {
     "reviews": schemas.STORED_REVIEW_SCHEMA,
-    "review_lines": "file_name string, line_no bigint, line string",
+    "review_lines": schemas.ARCHIVED_LINE_SCHEMA,
     "review_deliveries": schemas.DELIVERY_SCHEMA,
     "encoded_reviews": schemas.ENCODED_SCHEMA,
     "saved_vocabulary": schemas.VOCABULARY_SCHEMA,
-    "noun_lemmas": "form string, lemma string",
-    "stop_words": "word string",
+    "noun_lemmas": schemas.LEMMA_SCHEMA,
+    "stop_words": schemas.STOP_WORD_SCHEMA,
 }
 
 
