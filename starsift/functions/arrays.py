@@ -31,6 +31,13 @@ def vectorized(kernel: Callable[..., pa.Array], returns: str) -> Callable[..., C
     return F.arrow_udf(run, returns)
 
 
+def distinct_items(items: pa.Array) -> tuple[list, np.ndarray]:
+    """The distinct items as Python values, and for every item its index among them."""
+    coded = items.dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    return distinct, coded.indices.to_numpy().astype(np.int64)
+
+
 def row_of_items(lists: pa.ListArray) -> np.ndarray:
     """For each item of ``lists.flatten()``, the row that it belongs to."""
     return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())

@@ -9,21 +9,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starsift.functions.arrays import filter_items, row_of_items, with_items
+from starsift.functions.arrays import distinct_items, filter_items, row_of_items, with_items
 
 
 def find_values(
     entries: Mapping, value_type: pa.DataType, keys: pa.ListArray, groups: pa.Array | None = None
 ) -> pa.Array:
-    """Look up each distinct key once. With ``groups``, a key is prefixed by its row's group."""
-    flat = keys.flatten()
+    """Look up each distinct key once. With ``groups``, an entry's key is ``(group, key)``."""
+    distinct, codes = distinct_items(keys.flatten())
     if groups is not None:
-        prefixes = groups.take(row_of_items(keys)).cast(pa.large_string())
-        nothing = pa.scalar("", pa.large_string())
-        flat = pc.binary_join_element_wise(prefixes, flat.cast(pa.large_string()), nothing)
-    coded = flat.dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return pa.array(list(map(entries.get, distinct)), value_type).take(coded.indices)
+        names, group_codes = distinct_items(groups)
+        combined = codes * len(names) + group_codes[row_of_items(keys)]
+        pairs, codes = distinct_items(pa.array(combined))
+        distinct = [(names[pair % len(names)], distinct[pair // len(names)]) for pair in pairs]
+    return pa.array(list(map(entries.get, distinct)), value_type).take(codes)
 
 
 def found_values(keys: pa.ListArray, values: pa.Array) -> pa.ListArray:

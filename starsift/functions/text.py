@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from starsift.functions.arrays import row_of_items, to_lists, vectorized
+from starsift.functions.arrays import distinct_items, row_of_items, to_lists, vectorized
 
 # What stands between words, in the order in which it is blanked out: endings that lean on the
 # word before them, white space and punctuation, and the full stop that ends a sentence.
@@ -47,9 +47,8 @@ def _words_of_piece(piece: str) -> list[str]:
 def expand_pieces(texts: pa.Array, words_of: Callable[[str], list[str]]) -> pa.ListArray:
     """Split texts at white space and replace each piece by its words, found once per batch."""
     pieces = pc.ascii_split_whitespace(texts.fill_null(""))
-    coded = pieces.flatten().dictionary_encode()
-    distinct = [words_of(piece) for piece in coded.dictionary.to_numpy(zero_copy_only=False)]
-    words = pa.array(distinct, pa.list_(pa.string())).take(coded.indices)
+    distinct, codes = distinct_items(pieces.flatten())
+    words = pa.array(list(map(words_of, distinct)), pa.list_(pa.string())).take(codes)
     return pa.ListArray.from_arrays(words.offsets.take(pieces.offsets), words.values)
 
 

@@ -225,7 +225,8 @@ def make_word_clouds_per_file(
     _require_new_corpora(spark, documents, f"{output_root}/*/corpus_label=*/rating={rating}")
     label = corpus_label(F.col("file_name"))
     run = WordCloudRun(spark, output_root, ["file_name"], corpus_label=label, rating=F.lit(rating))
-    return run.run_all(documents, thresholds, n)
+    clouds = run.run_all(documents, thresholds, n)
+    return clouds.select("file_name", label.alias("corpus_label"), "position", "word", "votes")
 
 
 def make_category_clouds(reviews: DataFrame, output_path: str, lexicon: Lexicon) -> DataFrame:

@@ -8,13 +8,12 @@ more, the terms that miss go through a join; being the rare ones, they are few a
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from starsift.functions.arrays import vectorized, with_items
 from starsift.functions.lookups import find_values
-from starsift.operators.ordering import Order
 from starsift.operators.skew import salted_join
 from starsift.settings import DICTIONARY_ENTRIES
 from starsift.sources.scratch import stage
@@ -27,7 +26,8 @@ class Dictionary:
     """Maps the ``key`` column of a table to its ``value`` column; neither may be null.
 
     With ``by``, each group has entries of its own, and the documents carry the same columns.
-    ``most_used`` orders the entries so that the first ones answer most look-ups.
+    ``rarity`` is a number that is lowest for the most used entries. It defaults to the length of
+    the key, because short words tend to be common.
     """
 
     def __init__(
@@ -36,17 +36,24 @@ class Dictionary:
         key: str,
         value: str,
         by: Sequence[str] = (),
-        most_used: Order = (),
+        rarity: Column | None = None,
     ):
         spark = table.sparkSession
-        self._group = [F.to_json(F.struct(*by))] if by else []
+        self._group = [F.to_json(F.struct(*by)).alias("_group")] if by else []
         self._value_type = table.schema[value].dataType
 
+        rarity = F.length(F.col(key).cast("string")) if rarity is None else rarity
+        entry = (*self._group, F.col(key).alias("_term"), F.col(value).alias("_value"))
         limit = DICTIONARY_ENTRIES.get(spark)
-        entry = (self._qualify(F.col(key)).alias("_key"), F.col(value).alias("_value"))
-        head = table.orderBy(*most_used, key).limit(limit + 1).select(*entry).collect()
-        self._head = spark.sparkContext.broadcast(dict(head[:limit]))
-        self._entries = stage(table.select(*entry).distinct()) if len(head) > limit else None
+        head = table.select(*entry).take(limit + 1)
+        self._entries = None
+        if len(head) > limit:
+            ranked = stage(table.select(*entry, rarity.alias("_rarity")).distinct())
+            self._entries = ranked.drop("_rarity")
+            head = _most_used(ranked, limit)
+        self._head = spark.sparkContext.broadcast(
+            {(row[:-1] if by else row[0]): row[-1] for row in head}
+        )
 
     def apply(self, documents: DataFrame, kernel: Kernel, name: str, returns: str) -> DataFrame:
         """Replace ``terms`` by the column ``name``: what ``kernel`` makes of terms and values."""
@@ -62,9 +69,6 @@ class Dictionary:
         others = [column for column in documents.columns if column not in ("terms", "_values")]
         return documents.select(*others, result.alias(name))
 
-    def _qualify(self, key: Column) -> Column:
-        return F.concat(*self._group, key.cast("string")) if self._group else key
-
     def _with_head(self, kernel: Kernel, returns: str) -> Column:
         head, value_type = self._head, to_arrow_type(self._value_type)
 
@@ -80,11 +84,10 @@ class Dictionary:
         unsettled = numbered.where(has_miss)
 
         missed = F.zip_with("terms", "_values", lambda term, value: F.when(value.isNull(), term))
-        wanted = unsettled.withColumn(
-            "_term", F.explode(F.array_distinct(F.array_compact(missed)))
-        ).select("_row", "_term", self._qualify(F.col("_term")).alias("_key"))
+        term = F.explode(F.array_distinct(F.array_compact(missed))).alias("_term")
+        wanted = unsettled.select("_row", *self._group, term)
         found = (
-            salted_join(wanted, self._entries, ["_key"])
+            salted_join(wanted, self._entries, wanted.drop("_row").columns)
             .groupBy("_row")
             .agg(F.map_from_entries(F.collect_list(F.struct("_term", "_value"))).alias("_found"))
         )
@@ -95,3 +98,9 @@ class Dictionary:
         )
         settled = unsettled.join(found, "_row", "left").withColumn("_values", values)
         return numbered.where(~has_miss).unionByName(settled.drop("_found")).drop("_row")
+
+
+def _most_used(entries: DataFrame, n: int) -> list[Row]:
+    """Up to ``n`` entries of low rarity. A quantile finds them without sorting in one place."""
+    cut = entries.agg(F.percentile_approx("_rarity", min(n / entries.count(), 1.0))).scalar()
+    return entries.where(F.col("_rarity") <= cut).drop("_rarity").take(n)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from starsift.functions.labels import ALL
 from starsift.operators.nesting import unnest
 from starsift.operators.scores import drop_incomplete, pooled_mean, product_scores
+from starsift.operators.skew import attach
+from starsift.sources.scratch import checkpoint
 
 ALL_YEARS = -1
 PERCENTILES = (25, 50, 75, 90, 99)
@@ -19,6 +21,9 @@ _LEVELS = ["category_year", "category", "year", "total"]
 # 2^14 registers: at most 16 KiB per sketch, with a standard error of 0.8%.
 _HLL_BITS = 14
 
+# The term sketches of all tasks are merged in this many groups first, not all by one task.
+_MERGE_GROUPS = 256
+
 
 def rating_distribution(reviews: DataFrame) -> DataFrame:
     """Reviews per star rating, by category and year, with subtotals and a grand total."""
@@ -100,18 +105,23 @@ def product_quantiles(reviews: DataFrame, percentiles: Sequence[int] = PERCENTIL
 
 
 def frequent_terms(documents: DataFrame, min_share: float = 0.001) -> DataFrame:
-    """Terms that make up at least ``min_share`` of all occurrences, from a fixed-size sketch.
+    """Terms that make up at least ``min_share`` of all occurrences, from fixed-size sketches.
 
-    The frequent-items sketch errs by less than a quarter of ``min_share``. Cutting at three
-    quarters therefore reports every such term, and none that is less than half as frequent.
+    A frequent-items sketch errs by under 15% of ``min_share``, and cutting its list short loses
+    another 10% at most. Reporting from 75% therefore gives every such term, and none that is less
+    than half as frequent.
     """
-    cut = 0.75 * min_share
-    n_reported, n_tracked = math.ceil(2 / min_share), math.ceil(12 / min_share)
-    words = unnest(documents, [], F.col("terms"), "word")
-    summary = words.agg(
-        F.call_function("approx_top_k", "word", F.lit(n_reported), F.lit(n_tracked)).alias("top"),
-        F.count("*").alias("total_terms"),
+    n_listed, n_tracked = math.ceil(10 / min_share), math.ceil(24 / min_share)
+    top = F.call_function("approx_top_k", "word", F.lit(n_listed), F.lit(n_tracked))
+    lists = checkpoint(
+        unnest(documents, [], F.col("terms"), "word")
+        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(top.alias("top"), F.count("*").alias("n_terms"))
     )
-    return summary.select(F.inline("top").alias("word", "est_occurrences"), "total_terms").where(
-        F.col("est_occurrences") >= cut * F.col("total_terms")
+    estimates = (
+        lists.select(F.inline("top").alias("word", "count"))
+        .groupBy("word")
+        .agg(F.sum("count").alias("est_occurrences"))
     )
+    with_total = attach(estimates, lists.agg(F.sum("n_terms").alias("total_terms")))
+    return with_total.where(F.col("est_occurrences") >= 0.75 * min_share * F.col("total_terms"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.ratings import is_favourable
@@ -13,7 +13,7 @@ from starsift.operators.nesting import unnest
 from starsift.operators.ordering import top_k
 from starsift.operators.rankings import top_products
 from starsift.operators.scores import drop_incomplete
-from starsift.operators.skew import attach, join_lookup
+from starsift.operators.skew import attach, broadcast_join, join_lookup
 from starsift.operators.terms import Lexicon
 from starsift.operators.vocabulary import (
     DEFAULT_THRESHOLDS,
@@ -21,10 +21,17 @@ from starsift.operators.vocabulary import (
     Thresholds,
     build_vocabulary,
     corpus_sizes,
+    pooled_counts,
+    term_counts,
+    with_idf,
 )
 from starsift.schemas import PRODUCT_KEY
 from starsift.sources.scratch import checkpoint
 
+# These two only steer how much work the search for example reviews can skip.
+_SHORT_REVIEW_BYTES = 120
+_WORDS_WITH_A_BAR = 5000
+
 
 def word_cloud(
     documents: DataFrame,
@@ -41,13 +48,20 @@ def clouds_by_category_and_rating(
     reviews: DataFrame, lexicon: Lexicon, thresholds: Thresholds = LOW_THRESHOLDS
 ) -> DataFrame:
     """Six clouds per category: one for each star rating and one for all its reviews."""
-    rating, everything = F.col("star_rating"), F.lit(ALL_RATINGS)
-    corpora = F.array(everything, F.when(rating.between(1, 5), rating))
-    documents = lexicon.terms(
-        drop_incomplete(reviews, ["product_category"]), ["product_category", "star_rating"]
-    )
-    in_corpora = unnest(documents, ["product_category", "terms"], corpora, "rating")
-    return word_cloud(in_corpora, thresholds, by=["product_category", "rating"])
+    stars, corpus = ["product_category", "star_rating"], ["product_category", "rating"]
+    reviews = drop_incomplete(reviews, ["product_category"])
+    documents = lexicon.terms(reviews, stars)
+
+    def in_corpora(rows: DataFrame) -> DataFrame:
+        rating = F.col("star_rating")
+        ratings = F.array(F.lit(ALL_RATINGS), F.when(rating.between(1, 5), rating))
+        return unnest(rows, rows.columns, ratings, "rating")
+
+    # A review is in two corpora. Its words are counted once, and the counts go to both.
+    counts = pooled_counts(in_corpora(term_counts(documents, stars)), corpus)
+    frequent = checkpoint(counts.where(thresholds.are_met()))
+    scorer = KeywordScorer(with_idf(frequent, in_corpora(reviews), corpus), by=corpus)
+    return most_voted(scorer.votes(in_corpora(documents), corpus), by=corpus)
 
 
 def phrase_cloud(
@@ -66,7 +80,8 @@ class KeywordReports:
     ):
         self._reviews = reviews
         self._terms = lexicon.terms
-        self._scorer = KeywordScorer(build_vocabulary(lexicon.terms(reviews), thresholds))
+        self._vocabulary = build_vocabulary(lexicon.terms(reviews), thresholds)
+        self._scorer = KeywordScorer(self._vocabulary)
 
     def per_review(self) -> DataFrame:
         """Each review's keywords, best first and joined by spaces, and the best one's score."""
@@ -135,11 +150,29 @@ class KeywordReports:
         return pairs.select(word_a, word_b, "n_together", "votes_a", "votes_b", lift.alias("lift"))
 
     def examples(self, n: int = 3) -> DataFrame:
-        """For each vocabulary word and category, the ``n`` reviews in which it scores highest."""
-        review = ["product_category", "review_id"]
-        cells = self._scorer.matrix(self._terms(drop_incomplete(self._reviews, review), review))
-        candidates = cells.groupBy("word", *review).agg(
-            F.max("tf").alias("tf"), F.max("tfidf").alias("score")
+        """For each vocabulary word and category, the ``n`` reviews in which it scores highest.
+
+        A word weighs most in a short review. The short ones are therefore ranked first, and set a
+        bar for the common words that few other reviews pass. Only what passes is shuffled.
+        """
+        review, group = ["product_category", "review_id"], ["word", "product_category"]
+
+        def cells(part: Column) -> DataFrame:
+            documents = self._terms(drop_incomplete(self._reviews, review).where(part), review)
+            return self._scorer.matrix(documents).select("word", *review, "tf", "tfidf")
+
+        def best(rows: DataFrame) -> DataFrame:
+            highest = [F.max(name).alias(name) for name in ("tf", "tfidf")]
+            candidates = rows.groupBy("word", *review).agg(*highest)
+            return top_k(candidates, [F.desc("tf"), "review_id"], n, group)
+
+        is_short = F.octet_length("review_body") <= _SHORT_REVIEW_BYTES
+        leaders = checkpoint(best(cells(is_short)))
+        common = self._vocabulary.orderBy("idf").limit(_WORDS_WITH_A_BAR).select("word")
+        bars = broadcast_join(leaders.where(F.col("position") == n), common, ["word"], "left_semi")
+        bars = bars.select(*group, F.col("tf").alias("bar"))
+        challengers = join_lookup(cells(~is_short), bars, group, "left").where(
+            F.col("tf") >= F.zeroifnull("bar")
         )
-        best = top_k(candidates, [F.desc("tf"), "review_id"], n, ["word", "product_category"])
-        return best.select("word", "product_category", "position", "review_id", "score")
+        winners = best(leaders.drop("position").unionByName(challengers.drop("bar")))
+        return winners.select(*group, "position", "review_id", F.col("tfidf").alias("score"))

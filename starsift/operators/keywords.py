@@ -36,7 +36,7 @@ class KeywordScorer:
         self._term = term
         self._term_type = vocabulary.schema[term].dataType.simpleString()
         self._best_terms = partial(best_terms, k=keywords_per_document)
-        self._idf = Dictionary(vocabulary, term, "idf", by, most_used=["idf"])
+        self._idf = Dictionary(vocabulary, term, "idf", by, rarity=F.col("idf"))
 
     def matrix(self, documents: DataFrame) -> DataFrame:
         """The TF-IDF matrix: one row per document and distinct vocabulary term."""

@@ -21,10 +21,10 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that precedes heavy per-row work.
 
-    A large input already has enough splits and is returned as it is, without a shuffle.
+    Only a scan that would leave half the cores idle is shuffled; a large input never is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def fits_broadcast(table: DataFrame) -> bool:

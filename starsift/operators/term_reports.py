@@ -4,7 +4,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.lookups import combined_flags, split_by_presence
@@ -19,7 +19,6 @@ from starsift.operators.vocabulary import (
     Thresholds,
     corpus_sizes,
     document_term_counts,
-    most_used_first,
     pooled_counts,
     term_counts,
 )
@@ -108,7 +107,7 @@ def sweep_thresholds(
     words = checkpoint(term_counts(documents).withColumn("flags", reduce(operator.add, bits)))
 
     flags = F.col("flags")
-    admitted = Dictionary(words.where(flags != 0), "word", "flags", (), most_used_first(words))
+    admitted = Dictionary(words.where(flags != 0), "word", "flags", rarity=-F.col("n_documents"))
     per_document = admitted.apply(documents, combined_flags, "flags", "bigint")
     histogram = (
         words.groupBy(flags)
@@ -116,7 +115,7 @@ def sweep_thresholds(
         .unionByName(per_document.groupBy(flags).count(), allowMissingColumns=True)
     )
 
-    def total(column: str, setting: int, is_set: int):
+    def total(column: str, setting: int, is_set: int) -> Column:
         matches = F.getbit(flags, F.lit(setting)) == is_set
         return F.zeroifnull(F.sum(F.when(matches, F.col(column))))
 
@@ -138,7 +137,7 @@ def vocabulary_coverage(reviews: DataFrame, lexicon: Lexicon, vocabulary: DataFr
     """Per category and year, how much of the text is missing from ``vocabulary``."""
     by = ["product_category", "review_year"]
     dated = drop_incomplete(reviews.withColumn("review_year", F.year("review_date")), by)
-    known = Dictionary(vocabulary, "word", "token_id", (), most_used_first(vocabulary))
+    known = Dictionary(vocabulary, "word", "token_id")
     split = known.apply(
         lexicon.terms(dated, by),
         split_by_presence,

@@ -30,7 +30,7 @@ class Lexicon:
 
     def __init__(self, stop_words: DataFrame, lemmas: DataFrame, min_length: int = MIN_TERM_LENGTH):
         self._stop_words = Dictionary(stop_words.withColumn("stop", F.lit(True)), "word", "stop")
-        self._lemmas = Dictionary(lemmas, "form", "lemma", most_used=[F.length("form")])
+        self._lemmas = Dictionary(lemmas, "form", "lemma")
         self._min_length = min_length
 
     def lemmatize(self, documents: DataFrame) -> DataFrame:

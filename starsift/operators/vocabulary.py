@@ -15,7 +15,7 @@ from starsift.functions.tfidf import bag_of_words, inverse_document_frequency
 from starsift.functions.token_ids import format_token_ids, parse_token_ids
 from starsift.operators.dictionary import Dictionary
 from starsift.operators.nesting import unnest
-from starsift.operators.ordering import Order, with_index
+from starsift.operators.ordering import with_index
 from starsift.operators.skew import attach, spread
 from starsift.sources.scratch import checkpoint, stage
 
@@ -55,9 +55,9 @@ def term_counts(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def pooled_counts(counts: DataFrame) -> DataFrame:
-    """Add up the ``term_counts`` of several groups."""
-    return counts.groupBy("word").agg(
+def pooled_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add up ``term_counts`` into coarser groups."""
+    return counts.groupBy(*by, "word").agg(
         F.sum("n_occurrences").alias("n_occurrences"), F.sum("n_documents").alias("n_documents")
     )
 
@@ -102,7 +102,8 @@ def look_up_token_ids(
     documents: DataFrame, vocabulary: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
     """Replace ``terms`` by the array ``token_ids``, leaving out unknown terms."""
-    ids = Dictionary(vocabulary, "word", "token_id", by, most_used_first(vocabulary))
+    rarity = -F.col("n_documents") if "n_documents" in vocabulary.columns else None
+    ids = Dictionary(vocabulary, "word", "token_id", by, rarity)
     return ids.apply(documents, found_values, "token_ids", "array<bigint>")
 
 
@@ -114,11 +115,6 @@ def encode_documents(
     return encoded.withColumn("token_ids", format_token_ids(F.col("token_ids")))
 
 
-def most_used_first(vocabulary: DataFrame) -> Order:
-    """Order words by frequency. A saved vocabulary has no counts; short words tend to be common."""
-    return [F.desc("n_documents") if "n_documents" in vocabulary.columns else F.length("word")]
-
-
 def parse_documents(encoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Encoded reviews as documents whose ``terms`` are token ids."""
     terms = parse_token_ids(F.col("token_ids"))
@@ -129,7 +125,7 @@ def decode_documents(
     encoded: DataFrame, vocabulary: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Encoded reviews as stored documents of words, without those that have no known id."""
-    words = Dictionary(vocabulary, "token_id", "word", (), most_used_first(vocabulary))
+    words = Dictionary(vocabulary, "token_id", "word")
     decoded = words.apply(parse_documents(encoded, keep), found_values, "terms", "array<string>")
     return stage(decoded).where(F.size("terms") > 0)
 

@@ -28,8 +28,7 @@ def word_cloud_five_star_per_file(spark: SparkSession, data_dir: str) -> DataFra
     """The 500 most voted words of each review file's five-star reviews."""
     lexicon, output = stored_lexicon(spark, data_dir), new_folder(spark, "word-clouds")
     with restored_files(spark, data_dir) as files:
-        clouds = word_cloud.make_word_clouds_per_file(spark, files, output, lexicon)
-    return clouds.select("file_name", "corpus_label", "word", "votes")
+        return word_cloud.make_word_clouds_per_file(spark, files, output, lexicon).drop("position")
 
 
 def word_cloud_weights(spark: SparkSession, data_dir: str) -> DataFrame:

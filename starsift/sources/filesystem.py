@@ -14,6 +14,12 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI."""
+    files, location = resolve(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def base_name(path: str) -> str:
     return path.rstrip("/").rpartition("/")[2]
 

@@ -17,8 +17,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def scratch_root(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None) or _single_machine_folder(context.master)
+    shared, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if shared and not (current or "").startswith(filesystem.qualified(spark, shared)):
+        context.setCheckpointDir(shared)
+    elif current is None:
+        folder = _single_machine_folder(context.master)
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 

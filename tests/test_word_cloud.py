@@ -107,7 +107,7 @@ def test_files_with_equal_labels_keep_their_own_outputs(spark, lexicon, tmp_path
         return word_cloud.make_word_clouds_per_file(*arguments, thresholds=TWICE)
 
     run(films)
-    assert_rows(run(music), [(music, 1, "song", 2)])
+    assert_rows(run(music), [(music, "Web", 1, "song", 2)])
     votes = tmp_path / "out" / VOTES / "corpus_label=Web" / "rating=5"
     assert csv_lines(votes / f"file_name={films}") == ["1,3", "0,2", "2,2", "3,2"]
     assert csv_lines(votes / f"file_name={music}") == ["0,2"]
