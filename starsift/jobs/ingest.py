@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators.quality import check_lines
-from starsift.operators.skew import join_lookup
 from starsift.schemas import LOADED_REVIEW_SCHEMA
 from starsift.sources.review_files import read_reviews
 from starsift.sources.versioned import NO_VERSION, AppendTable
@@ -21,8 +20,9 @@ def load_review_files(spark: SparkSession, input_path: str, table_path: str) ->
     table = AppendTable(spark, table_path, LOADED_REVIEW_SCHEMA)
     reviews = read_reviews(spark, input_path)
     if table.latest_version() != NO_VERSION:
-        loaded = table.read().select("file_name").distinct()
-        reviews = join_lookup(reviews, loaded, ["file_name"], "left_anti")
+        # Unlike a join, a list lets Spark skip these files unopened. It is as long as a listing.
+        loaded = [row.file_name for row in table.read().select("file_name").distinct().collect()]
+        reviews = reviews.where(~F.col("file_name").isin(loaded))
     table.commit(reviews)
     return table.read()
 

@@ -28,7 +28,7 @@ from starsift.operators.vocabulary import DEFAULT_THRESHOLDS, Thresholds
 from starsift.sources import filesystem
 from starsift.sources.csv_files import read_parts, write_parts
 from starsift.sources.review_files import read_lines
-from starsift.sources.scratch import checkpoint
+from starsift.sources.scratch import checkpoint, staged
 
 VOCABULARY, ENCODED, IDF, VOTES = STAGES = ("all_tokens", "encode", "idf", "tf_idf")
 
@@ -115,13 +115,14 @@ class WordCloudRun:
     def run_all(self, documents: DataFrame, thresholds: Thresholds, n: int) -> DataFrame:
         """Run every stage and return the ``n`` most voted words of each corpus.
 
-        The first stage has already counted the document frequencies, so nothing is read back.
+        The raw text is read and split once; all stages work on the stored terms.
         """
-        vocabulary = self.build_vocabulary(documents, thresholds)
-        self.encode(documents, vocabulary)
-        self.write(IDF, vocabulary)
-        votes = KeywordScorer(vocabulary, by=self._by).votes(documents, self._by)
-        votes = checkpoint(votes.join(vocabulary, [*self._by, "word"]))
+        with staged(documents) as terms:
+            vocabulary = self.build_vocabulary(terms, thresholds)
+            self.encode(terms, vocabulary)
+            self.write(IDF, vocabulary)
+            votes = KeywordScorer(vocabulary, by=self._by).votes(terms, self._by)
+            votes = checkpoint(votes.join(vocabulary, [*self._by, "word"]))
         self.write(VOTES, votes)
         return most_voted(votes, n, self._by)
 

@@ -103,4 +103,4 @@ class Dictionary:
 def _most_used(entries: DataFrame, n: int) -> list[Row]:
     """Up to ``n`` entries of low rarity. A quantile finds them without sorting in one place."""
     cut = entries.agg(F.percentile_approx("_rarity", min(n / entries.count(), 1.0))).scalar()
-    return entries.where(F.col("_rarity") <= cut).drop("_rarity").take(n)
+    return entries.where(F.col("_rarity") < cut).drop("_rarity").take(n)

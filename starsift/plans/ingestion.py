@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.jobs.ingest import load_review_files, quarantine_lines
+from starsift.jobs.line_archive import restored_files
 from starsift.jobs.review_store import ReviewStore
 from starsift.jobs.score_store import ScoreStore
 from starsift.operators import quality
 from starsift.operators.documents import extract_documents
 from starsift.plans.inputs import stored_deliveries, stored_reviews
 from starsift.schemas import REVIEW_COLUMNS
-from starsift.sources.line_archive import restored_files
 from starsift.sources.scratch import new_folder
 from starsift.sources.tables import read_table
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions.ratings import MIN_AVERAGE
+from starsift.jobs.line_archive import restored_files
 from starsift.jobs.top_products import rank_categories, rank_files
 from starsift.operators import bias, history, rankings, scores
 from starsift.plans.inputs import stored_reviews
-from starsift.sources.line_archive import restored_files
 from starsift.sources.scratch import new_folder
 
 

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from starsift.functions.labels import category_label, corpus_label
 from starsift.functions.ratings import MIN_AVERAGE
+from starsift.jobs.line_archive import restored_files
 from starsift.jobs.word_cloud import DEFAULT_RATING
 from starsift.operators import rankings, scores, vocabulary
 from starsift.operators.documents import extract_documents, with_rating
 from starsift.operators.terms import tokenize
 from starsift.plans.inputs import stored_documents, stored_lexicon, stored_reviews
 from starsift.schemas import RATED_COLUMNS, REQUIRED_COLUMNS
-from starsift.sources.line_archive import restored_files
 from starsift.sources.review_files import read_lines, read_reviews
 from starsift.sources.scratch import stage
 from starsift.sources.tables import read_table

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.jobs.line_archive import restored_files
 from starsift.operators.keywords import KeywordScorer
 from starsift.operators.quality import load_summary
 from starsift.operators.vocabulary import build_vocabulary
 from starsift.plans.inputs import stored_deliveries, stored_lexicon, stored_reviews
 from starsift.schemas import REQUIRED_COLUMNS
-from starsift.sources.line_archive import restored_files
 from starsift.sources.review_files import read_lines, stream_reviews
 from starsift.sources.scratch import new_folder
 from starsift.streaming.activity import CustomerSessions, LowRatingAlerts, TrendingProducts

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.jobs import word_cloud
+from starsift.jobs.line_archive import restored_files
 from starsift.jobs.word_cloud import ENCODED, VOCABULARY, WordCloudRun
 from starsift.operators import keyword_reports, vocabulary
 from starsift.operators.documents import ALL_RATINGS, with_rating
 from starsift.operators.keywords import KeywordScorer
 from starsift.operators.ordering import with_index
 from starsift.plans.inputs import stored_documents, stored_lexicon, stored_reviews
-from starsift.sources.line_archive import restored_files
 from starsift.sources.scratch import checkpoint, new_folder
 from starsift.sources.tables import read_table
 
@@ -69,7 +69,7 @@ def reviews_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     with restored_files(spark, data_dir) as files:
         documents = word_cloud.read_documents(spark, files, stored_lexicon(spark, data_dir))
         run.encode(documents, run.read(VOCABULARY))
-    return run.read(ENCODED).fillna("")
+    return run.read(ENCODED)
 
 
 def keyword_votes_from_encoded(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,7 @@ def write_parts(
 def read_parts(
     spark: SparkSession, path: str, schema: StructType, *, header: bool = False
 ) -> DataFrame:
-    """Read back what ``write_parts`` or ``write_report`` wrote. Empty fields come back as null."""
-    reader = spark.read.schema(schema).options(header=header, multiLine=True, **_CSV_OPTIONS)
-    return reader.csv(path)
+    """Read back exactly what ``write_parts`` or ``write_report`` wrote."""
+    # By default a quoted empty string is read as null too. Naming a non-character prevents that.
+    options = {"header": header, "multiLine": True, "nullValue": "\uffff", **_CSV_OPTIONS}
+    return spark.read.schema(schema).options(**options).csv(path)

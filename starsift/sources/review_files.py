@@ -1,27 +1,41 @@
 """Tab-separated review files, read as typed rows or as raw lines.
 
-A path is one file, a folder of files, or a folder of split files. A split file is stored as
-``file_name=<name>/part=<n>/``, each part starting with a header, so that many tasks can write it.
+A path is one file, a folder of files, or a folder of split files. A split file has its header in
+``file_name=<name>/section=header/`` and its other lines in any number of parts under
+``file_name=<name>/section=body/``, so that many tasks can write it.
+
 Every reader adds the ``file_name`` that a row came from.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starsift.schemas import REVIEW_COLUMNS, REVIEW_SCHEMA
 from starsift.sources import filesystem
 
-# A bad value becomes null and its row stays. Backslashes are ordinary text.
-TSV_OPTIONS = {"sep": "\t", "escape": '"', "mode": "PERMISSIVE", "dateFormat": "yyyy-MM-dd"}
+# A bad value becomes null and its row stays. Backslashes are ordinary text. The parser would fail
+# on a line with more than ``maxColumns`` fields, even though it ignores the extra ones.
+TSV_OPTIONS = {
+    "sep": "\t",
+    "escape": '"',
+    "mode": "PERMISSIVE",
+    "dateFormat": "yyyy-MM-dd",
+    "maxColumns": "1000000",
+}
+
+SPLIT_FOLDERS = ("file_name", "section")
+HEADER, BODY = "header", "body"
 
 _LINE_SCHEMA = StructType([StructField("line", StringType())])
 
+Reader = DataFrameReader | DataStreamReader
+
 
 def read_reviews(spark: SparkSession, path: str, name_contains: str | None = None) -> DataFrame:
     """Typed reviews. With ``name_contains``, files of other names are never opened."""
-    reader = spark.read.format("csv").options(header=True, **TSV_OPTIONS)
-    reviews = _load(spark, reader, path, REVIEW_SCHEMA)
+    reviews = _load_reviews(spark, spark.read, path)
     return reviews.where(F.col("file_name").contains(name_contains)) if name_contains else reviews
 
 
@@ -29,15 +43,16 @@ def stream_reviews(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Typed reviews of the files that appear in ``folder``, as a stream."""
-    reader = spark.readStream.format("csv").options(header=True, **TSV_OPTIONS)
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _load(spark, reader, folder, REVIEW_SCHEMA)
+    return _load_reviews(spark, reader, folder)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every ``line`` as written, headers included; quotes mean nothing."""
-    return _load(spark, spark.read.format("text"), path, _LINE_SCHEMA)
+    load = _load_split if _is_split(spark, path) else _load_whole
+    return load(spark.read.format("text"), path, _LINE_SCHEMA).select("file_name", "line")
 
 
 def parse_review(line: Column) -> Column:
@@ -45,16 +60,25 @@ def parse_review(line: Column) -> Column:
     return F.from_csv(line, REVIEW_SCHEMA.simpleString(), TSV_OPTIONS)
 
 
-def header_line() -> Column:
-    return F.lit("\t".join(REVIEW_COLUMNS))
+def _load_reviews(spark: SparkSession, reader: Reader, path: str) -> DataFrame:
+    reader = reader.format("csv").options(**TSV_OPTIONS)
+    if _is_split(spark, path):
+        reviews = _load_split(reader, path, REVIEW_SCHEMA).where(F.col("section") == BODY)
+    else:
+        reviews = _load_whole(reader.option("header", True), path, REVIEW_SCHEMA)
+    return reviews.select("file_name", *REVIEW_COLUMNS)
 
 
-def _load(spark: SparkSession, reader, path: str, schema: StructType) -> DataFrame:
-    if filesystem.glob(spark, f"{path}/file_name=*"):
-        reader = reader.schema(StructType([*schema, StructField("file_name", StringType())]))
-        file_name = F.col("file_name")
-    else:
-        reader = reader.schema(schema)
-        # Spark reports the name as part of a URI, in which a plus sign stands for itself.
-        file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return reader.load(path).select(file_name.alias("file_name"), *schema.names)
+def _is_split(spark: SparkSession, path: str) -> bool:
+    return bool(filesystem.glob(spark, f"{path}/file_name=*"))
+
+
+def _load_split(reader: Reader, path: str, schema: StructType) -> DataFrame:
+    folders = [StructField(name, StringType()) for name in SPLIT_FOLDERS]
+    return reader.schema(StructType([*schema, *folders])).load(path)
+
+
+def _load_whole(reader: Reader, path: str, schema: StructType) -> DataFrame:
+    # Spark reports the name as part of a URI, in which a plus sign stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return reader.schema(schema).load(path).withColumn("file_name", name)

@@ -62,10 +62,19 @@ def stage(rows: DataFrame) -> DataFrame:
     Suits results as long as the input: unlike a checkpoint, the table is compressed, its size is
     known to the planner, and later steps read only the columns they need.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
+    return _written(rows, new_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``stage``, for a table that is not needed after the block."""
+    with temporary_folder(rows.sparkSession, "stage") as folder:
+        yield _written(rows, folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

@@ -9,9 +9,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starsift.jobs.ingest import load_review_files, quarantine_lines
-from starsift.operators.documents import extract_documents
+from starsift.jobs.line_archive import restore_files
+from starsift.schemas import ENCODED_SCHEMA
 from starsift.sources import scratch
-from starsift.sources.line_archive import restore_files
+from starsift.sources.csv_files import read_parts, write_parts
 from starsift.sources.review_files import read_lines, read_reviews
 from starsift.sources.tables import read_table
 from starsift.sources.versioned import (
@@ -22,7 +23,7 @@ from starsift.sources.versioned import (
     summed_per,
 )
 from tests.builders import HEADER, line, write_files
-from tests.comparison import assert_matches_sql, assert_rows
+from tests.comparison import assert_rows
 
 
 def test_malformed_lines_keep_their_rows(spark, tmp_path):
@@ -36,6 +37,7 @@ def test_malformed_lines_keep_their_rows(spark, tmp_path):
         line(product_title='"Black\\"'): ("Black\\", 5, day),
         'US\tc\tr\ti\tp\t"open\tHome\t5': ("open\tHome\t5", None, None),
         "US\tc": (None, None, None),
+        line(star_rating=1) + "\t" * 50_000: ("Lamp", 1, day),
     }
     reviews = read_reviews(spark, write_files(tmp_path, {"a.tsv": [*cases, "", " \t "]}))
     assert_rows(reviews.select("product_title", "star_rating", "review_date"), cases.values())
@@ -48,17 +50,25 @@ def test_file_names_come_back_as_written(spark, tmp_path):
     assert_rows(read_lines(spark, str(tmp_path)), [(name, HEADER), (name, line())])
 
 
-@pytest.mark.parametrize("lines_per_part", [4, 500])
-def test_splitting_files_into_parts_changes_nothing(spark, odd_dir, tmp_path, lines_per_part):
-    lines = read_table(spark, odd_dir, "review_lines").where(F.col("line_no") < 8 * lines_per_part)
-    lines.toPandas().to_parquet(tmp_path / "review_lines.parquet")
-    files = str(tmp_path / "files")
+def test_split_files_read_like_whole_files(spark, odd_dir, tmp_path):
+    # Spark would skip or unpack whole files under some of the odd names.
+    lines = read_table(spark, odd_dir, "review_lines").withColumn("file_name", F.md5("file_name"))
+    whole, split = tmp_path / "whole", tmp_path / "split"
+    whole.mkdir()
+    for name, file in lines.toPandas().sort_values("line_no").groupby("file_name"):
+        (whole / name).write_text("\n".join(file.line) + "\n", encoding="utf-8")
 
-    restore_files(lines, files, lines_per_part)
+    restore_files(lines.repartition(3), str(split))
 
-    assert_matches_sql(read_reviews(spark, files), "review_files_load", str(tmp_path))
-    expected = extract_documents(lines).drop("line_no").collect()
-    assert_rows(extract_documents(read_lines(spark, files)), expected)
+    for read in (read_reviews, read_lines):
+        assert_rows(read(spark, str(split)), read(spark, str(whole)).collect())
+
+
+def test_stage_outputs_read_back_exactly(spark, tmp_path):
+    texts = [None, "", " ", " padded ", 'a,"b"', "two\nlines", "\r", "back\\", "#1", "null"]
+    rows = [(label, text) for label in texts for text in texts]
+    write_parts(spark.createDataFrame(rows, ENCODED_SCHEMA), f"{tmp_path}/out")
+    assert_rows(read_parts(spark, f"{tmp_path}/out", ENCODED_SCHEMA), rows)
 
 
 def test_loading_again_adds_only_new_files(spark, tmp_path):
