@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.operators.ordering import first_per_group
-from starsift.operators.skew import join_lookup
+from starsift.operators.skew import Lookup, join_lookup
 from starsift.schemas import DELIVERY_SCHEMA, REVIEW_COLUMNS
 from starsift.sources.scratch import stage
 from starsift.sources.versioned import NO_VERSION, AppendTable, KeyedTable, SnapshotTable
@@ -69,13 +69,18 @@ class ReviewStore:
         if not newer.isEmpty():
             self._delivered.commit(newer, version + 1)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The reviews; ``delivery_id`` and ``delivered_at`` are null in rows never replaced."""
-        base = self._base.read(as_of)
+    def read(self, as_of: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The reviews, or just those whose ``review_id`` is in the table ``only``.
+
+        ``delivery_id`` and ``delivered_at`` are null in rows that were never replaced.
+        """
         base_version = self._base.latest_version(as_of)
+        base, changed = self._base.read(as_of), self.changes(base_version, as_of)
+        if only is not None:
+            wanted = Lookup(only.select("review_id"), ["review_id"])
+            base, changed = wanted.join(base, "left_semi"), wanted.join(changed, "left_semi")
         if self._delivered.latest_version(as_of) <= base_version:
             return base
-        changed = self.changes(base_version, as_of)
         untouched = join_lookup(base, changed.select("review_id"), ["review_id"], "left_anti")
         return changed.unionByName(untouched)
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from starsift.functions.ratings import PRIOR_WEIGHT
 from starsift.jobs.review_store import ReviewStore
 from starsift.operators.scores import drop_incomplete, product_totals, score_totals
-from starsift.operators.skew import join_lookup
 from starsift.schemas import PRODUCT_KEY, REQUIRED_COLUMNS, SCORE_COLUMNS
 from starsift.sources.versioned import NO_VERSION, KeyedTable, summed_per
 
@@ -51,9 +50,7 @@ class ScoreStore:
 
     def _corrections(self, applied: int, current: int) -> DataFrame:
         added = self._ledger.changes(applied, current)
-        replaced = join_lookup(
-            self._ledger.read(applied), added.select("review_id"), ["review_id"], "left_semi"
-        )
+        replaced = self._ledger.read(applied, only=added)
         signed = added.withColumn("sign", F.lit(1)).unionByName(
             replaced.withColumn("sign", F.lit(-1))
         )

@@ -16,23 +16,30 @@ MAX_MODEL_WORDS = 1 << 18
 def learn_topics(
     encoded: DataFrame,
     vocabulary: DataFrame,
-    n_topics: int = 15,
+    n_topics: int = 12,
     words_per_topic: int = 50,
-    iterations: int = 20,
+    max_share: float = 0.1,
+    iterations: int = 12,
     seed: int = 1,
 ) -> DataFrame:
     """The heaviest words of each topic, by online latent Dirichlet allocation.
 
-    ``weight`` is the word's probability within the topic. Ids without a word are ignored. The
-    mini-batches (Hoffman et al., 2010) add up to three passes over the reviews.
+    ``weight`` is the word's probability within the topic. Words in more than ``max_share`` of the
+    reviews would head every topic and are left out. A word counts once per review, so repeating it
+    gains nothing. The mini-batches (Hoffman et al., 2010) add up to three passes over the reviews.
     """
     spark = encoded.sparkSession
     documents = decode_documents(encoded, vocabulary)
-    if documents.isEmpty():
+    counts = CountVectorizer(
+        inputCol="terms",
+        outputCol="features",
+        vocabSize=MAX_MODEL_WORDS,
+        maxDF=max(max_share * documents.count(), 1.0),
+        binary=True,
+    ).fit(documents)
+    if not counts.vocabulary:
         return spark.createDataFrame([], _SCHEMA)
 
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_MODEL_WORDS)
-    counts = counter.fit(documents)
     model = LDA(
         k=n_topics,
         maxIter=iterations,

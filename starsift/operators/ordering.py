@@ -33,45 +33,38 @@ def first_with_ties(rows: DataFrame, order: Order, by: Sequence[str]) -> DataFra
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
-def with_preceding_sum(
-    rows: DataFrame, order: Order, value: Column, name: str, by: Sequence[str] = ()
+def with_index(
+    rows: DataFrame, order: Order, name: str, by: Sequence[str] = (), start: int | Column = 0
 ) -> DataFrame:
-    """Add the sum of ``value`` over the earlier rows of the group.
+    """Number the rows of each group from ``start`` without gaps.
 
-    The rows are cut into even ranges. Each range is summed on its own and shifted by the totals
-    of the ranges before it, so only one row per range is ever seen together. ``order`` must be
-    unique within a group, and ``by`` not null.
+    The rows are sorted into even ranges. Each range is numbered on its own and then shifted by the
+    sizes of the ranges before it, so only one row per range is ever seen together. ``order`` must
+    be unique within a group, and ``by`` not null.
     """
+    ranged = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    # Range bounds are drawn at random, so they are fixed before two branches read them.
+    placed = checkpoint(ranged.withColumns(places))
 
-    def sum_before(amount: Column, partition: Sequence[str], ordering: Order) -> Column:
-        window = Window.partitionBy(*partition).orderBy(*ordering)
-        return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - amount
-
-    # Range bounds come from a sample, so they are fixed before the two branches read them.
-    ranged = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
-    ranged = checkpoint(ranged)
     range_key = [*by, "_range"]
-    offsets = (
-        ranged.groupBy(*range_key)
-        .agg(F.sum(value).alias("_total"))
-        .select(*range_key, sum_before(F.col("_total"), by, ["_range"]).alias("_offset"))
+    n_before = F.sum("_size").over(Window.partitionBy(*by).orderBy("_range")) - F.col("_size")
+    shifts = (
+        placed.groupBy(*range_key)
+        .agg(F.count("*").alias("_size"), F.min("_place").alias("_first"))
+        .select(*range_key, (n_before - F.col("_first") + start).alias("_shift"))
     )
-    preceding = F.col("_offset") + sum_before(value, range_key, order)
-    return ranged.join(offsets, range_key).select(*rows.columns, preceding.alias(name))
+    index = F.col("_place") + F.col("_shift")
+    return join_lookup(placed, shifts, range_key).select(*rows.columns, index.alias(name))
 
 
-def with_index(
-    rows: DataFrame, order: Order, name: str, by: Sequence[str] = (), start: int | Column = 0
+def with_rank(
+    rows: DataFrame, score: str, key: str, name: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Number the rows of each group from ``start`` without gaps."""
-    indexed = with_preceding_sum(rows, order, F.lit(1), name, by)
-    return indexed.withColumn(name, F.col(name) + start)
-
-
-def with_rank(rows: DataFrame, score: str, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add 1 plus the number of rows in the group with a higher ``score``."""
-    rows = checkpoint(rows)
-    levels = rows.groupBy(*by, score).count()
-    above = with_preceding_sum(levels, [F.desc(score)], F.col("count"), "_above", by)
-    ranks = above.select(*by, score, (F.col("_above") + 1).alias(name))
-    return join_lookup(rows, ranks, [*by, score])
+    """Add 1 plus the number of rows in the group with a higher ``score``.
+
+    ``key`` is unique within a group. It lets a very common score span several ranges.
+    """
+    indexed = with_index(rows, [F.desc(score), key], "_index", by, start=1)
+    ranks = indexed.groupBy(*by, score).agg(F.min("_index").alias(name))
+    return join_lookup(indexed, ranks, [*by, score]).select(*rows.columns, name)

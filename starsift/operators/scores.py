@@ -79,7 +79,9 @@ def parent_scores(reviews: DataFrame, prior_weight: float = PRIOR_WEIGHT) -> Dat
         )
     )
     scores = score_totals(pooled, (), prior_weight)
-    ranked = with_rank(scores, "bayes_rating", "category_rank", by=["product_category"])
+    ranked = with_rank(
+        scores, "bayes_rating", key="product_parent", name="category_rank", by=["product_category"]
+    )
     return ranked.select(
         *PRODUCT_KEY, "n_titles", "bayes_rating", "avg_rating", "n_ratings", "category_rank"
     )

@@ -24,7 +24,9 @@ def spread(scan: DataFrame) -> DataFrame:
     Only a scan that would leave half the cores idle is shuffled; a large input never is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores)
 
 
 def fits_broadcast(table: DataFrame) -> bool:

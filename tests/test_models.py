@@ -108,14 +108,15 @@ def test_a_customer_who_knows_nearly_everything_gets_what_remains(spark, odd_dir
     assert min(map(len, checked_recommendations(spark, odd_dir).values())) < 10
 
 
-def test_topics_recover_planted_themes(spark):
+def test_topics_recover_planted_themes_without_the_word_that_all_share(spark):
     rng = random.Random(6)
-    themes = [range(0, 5), range(100, 105)]
-    texts = [" ".join(map(str, rng.choices(themes[i % 2], k=30))) for i in range(300)]
+    themes = [range(0, 10), range(100, 110)]
+    texts = [" ".join(map(str, [50, *rng.choices(themes[i % 2], k=12)])) for i in range(300)]
     encoded = spark.createDataFrame([(None, t) for t in [*texts, None, "", "x 77"]], ENCODED_SCHEMA)
-    words = [(f"w{i}", i) for theme in themes for i in theme]
+    words = [(f"w{i}", i) for i in [50, *themes[0], *themes[1]]]
+    vocabulary = spark.createDataFrame(words, VOCABULARY_SCHEMA)
 
-    topics = learn_topics(encoded, spark.createDataFrame(words, VOCABULARY_SCHEMA), 2, 5).toPandas()
+    topics = learn_topics(encoded, vocabulary, 2, words_per_topic=10, max_share=0.6).toPandas()
 
     found = sorted(sorted(topic.word) for _, topic in topics.groupby("topic_id"))
     assert found == [[f"w{i}" for i in theme] for theme in themes]

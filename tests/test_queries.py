@@ -33,6 +33,11 @@ def test_on_sample_tables(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
 
 
+@pytest.mark.parametrize("name", swept(sorted(set(QUERIES) - set(sql.names()))))
+def test_queries_without_a_statement_survive_odd_rows(spark, odd_dir, nothing_fits, name):
+    QUERIES[name](spark, odd_dir).collect()
+
+
 @pytest.mark.parametrize("name", swept(sql.names(), LARGE_TABLE_SAMPLE))
 def test_when_nothing_fits_a_broadcast(spark, odd_dir, nothing_fits, name):
     assert_matches_sql(QUERIES[name](spark, odd_dir), name, odd_dir)

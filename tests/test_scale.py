@@ -70,7 +70,7 @@ def test_numbering_and_ranking_across_ranges_equal_a_window(skewed, many_partiti
     index = F.row_number().over(group.orderBy(F.desc("s"), "id")) - 1
     rank = F.rank().over(group.orderBy(F.desc("s")))
     numbered = with_index(rows, [F.desc("s"), "id"], "n", ["group"])
-    ranked = with_rank(rows, "s", "n", ["group"])
+    ranked = with_rank(rows, "s", "id", "n", ["group"])
     assert_rows(numbered, rows.withColumn("n", index).collect())
     assert_rows(ranked, rows.withColumn("n", rank).collect())
 
