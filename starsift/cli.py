@@ -4,6 +4,7 @@ import argparse
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions.ratings import MIN_AVERAGE, PRIOR_WEIGHT
@@ -25,7 +26,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"starsift {args.name}").getOrCreate()
     try:
         args.command(spark, args).show(args.show, truncate=60)
-    except (FileExistsError, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileExistsError, ValueError) as error:
         sys.exit(f"starsift: {error}")
 
 

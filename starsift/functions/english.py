@@ -5,6 +5,7 @@ import re
 import unicodedata
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -72,9 +73,9 @@ def split_english(text: Column) -> Column:
     """The case-folded words of a text, minding markup, abbreviations and typographic marks."""
 
     def english_words(texts: pa.Array) -> pa.ListArray:
-        return expand_pieces(texts, _words_of_piece)
+        return expand_pieces(pc.replace_substring_regex(texts, _MARKUP_TAG, " "), _words_of_piece)
 
-    return vectorized(english_words, "array<string>")(F.regexp_replace(text, _MARKUP_TAG, " "))
+    return vectorized(english_words, "array<string>")(text)
 
 
 def _words_of_piece(piece: str) -> list[str]:

@@ -22,7 +22,7 @@ from starsift.operators import vocabulary as vocabularies
 from starsift.operators.documents import ALL_RATINGS, extract_documents, with_rating
 from starsift.operators.keyword_reports import clouds_by_category_and_rating
 from starsift.operators.keywords import CLOUD_WORDS, KeywordScorer, decode_votes, most_voted
-from starsift.operators.skew import shuffle_partitions
+from starsift.operators.partitioning import shuffle_partitions
 from starsift.operators.terms import Lexicon
 from starsift.operators.vocabulary import DEFAULT_THRESHOLDS, Thresholds
 from starsift.sources import filesystem
@@ -235,7 +235,7 @@ def make_category_clouds(reviews: DataFrame, output_path: str, lexicon: Lexicon)
     filesystem.require_absent(reviews.sparkSession, output_path)
     corpus = ["product_category", "rating"]
     clouds = checkpoint(clouds_by_category_and_rating(reviews, lexicon))
-    grouped = clouds.repartition(shuffle_partitions(clouds), *corpus)
+    grouped = clouds.repartition(shuffle_partitions(clouds.sparkSession), *corpus)
     write_parts(grouped.sortWithinPartitions(*corpus, "position"), output_path, corpus, header=True)
     return clouds
 

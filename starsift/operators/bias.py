@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.ratings import PRIOR_WEIGHT
 from starsift.operators.graph import PartitionedEdges
+from starsift.operators.partitioning import shuffles_sized_for
 from starsift.operators.scores import drop_incomplete, product_totals, rating_totals, score_totals
 from starsift.operators.skew import join_lookup
 from starsift.schemas import PRODUCT_KEY
@@ -38,6 +39,7 @@ def bias_adjusted_ratings(
 
     offsets = products.select("product", (F.col("bayes_rating") - F.col("prior")).alias("offset"))
     with (
+        shuffles_sized_for(ratings.sparkSession, ratings.count()),
         PartitionedEdges(ratings, "product") as by_product,
         PartitionedEdges(ratings, "customer_id") as by_customer,
     ):

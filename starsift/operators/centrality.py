@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.graph import PartitionedEdges
 from starsift.operators.nesting import unnest
+from starsift.operators.partitioning import shuffles_sized_for
 from starsift.operators.vocabulary import (
     DEFAULT_THRESHOLDS,
     Thresholds,
@@ -36,7 +37,10 @@ def word_centrality(
     baseline = 1 / n_words
     scores = strengths.withColumn("score", F.lit(baseline))
     inflow = F.sum(F.col("score") * F.col("weight") / F.col("strength"))
-    with PartitionedEdges(links, "token_id") as by_source:
+    with (
+        shuffles_sized_for(links.sparkSession, links.count()),
+        PartitionedEdges(links, "token_id") as by_source,
+    ):
         for iteration in range(1, iterations + 1):
             baseline = (1 - damping + damping * n_isolated * baseline) / n_words
             scores = (

@@ -5,13 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.skew import (
-    Salting,
-    broadcast_join,
-    fits_broadcast,
-    salted_join,
-    shuffle_partitions,
-)
+from starsift.operators.partitioning import shuffle_partitions
+from starsift.operators.skew import Salting, broadcast_join, fits_broadcast, salted_join
 from starsift.sources.scratch import stage
 
 
@@ -25,8 +20,8 @@ class PartitionedEdges:
 
     def __init__(self, edges: DataFrame, node: str):
         self._salting = Salting(edges, [node])
-        keys = self._salting.keys
-        placed = self._salting.split(edges).repartition(shuffle_partitions(edges), *keys)
+        keys, n_partitions = self._salting.keys, shuffle_partitions(edges.sparkSession)
+        placed = self._salting.split(edges).repartition(n_partitions, *keys)
         self._edges = placed.sortWithinPartitions(*keys)
 
     def __enter__(self) -> "PartitionedEdges":

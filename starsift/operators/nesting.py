@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 def unnest(
     rows: DataFrame, keep: Sequence[str], items: Column, name: str | None = None
 ) -> DataFrame:
-    """One row per non-null item: as the column ``name``, or without a name as its fields.
+    """One row per item: as the column ``name``, or without a name as the fields of its struct.
+
+    Items that are null, or whose first field is, give no row.
 
     Use this instead of ``explode`` for arrays that a UDF computes. For a plain ``explode`` Catalyst
     adds a "not empty" filter, and pushing that down runs the UDF a second time.
     """
-    exploded = rows.select(*keep, items.alias("_items")).select(
-        *keep, F.explode_outer("_items").alias("_item")
-    )
-    present = exploded.where(F.col("_item").isNotNull())
-    return present.select(*keep, F.col("_item").alias(name) if name else "_item.*")
+    generator = F.explode_outer("_items").alias(name) if name else F.inline_outer("_items")
+    exploded = rows.select(*keep, items.alias("_items")).select(*keep, generator)
+    return exploded.where(F.col(exploded.columns[len(keep)]).isNotNull())

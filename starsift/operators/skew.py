@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
+from starsift.operators.partitioning import shuffle_partitions
 from starsift.settings import BROADCAST_BYTES
 from starsift.sources.scratch import checkpoint
 
@@ -14,21 +15,6 @@ _MAX_HOT_KEYS = 1000
 _BYTES_PER_VALUE = 16
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that precedes heavy per-row work.
-
-    Only a scan that would leave half the cores idle is shuffled; a large input never is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores)
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure ``table`` against the broadcast limit. Runs a job, so pass a stored result."""
     row_bytes = sum(map(_value_bytes, table.schema), F.lit(0).cast("bigint"))
@@ -50,7 +36,7 @@ class Salting:
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
-        self._n_salts = shuffle_partitions(rows)
+        self._n_salts = shuffle_partitions(rows.sparkSession)
         key_hash = F.xxhash64(*on)
         counts = rows.groupBy(key_hash.alias("key_hash")).count()
         fair_share = counts.agg(F.sum("count")).scalar() / min(4 * self._n_salts, _MAX_HOT_KEYS)

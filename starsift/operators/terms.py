@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starsift.functions.lookups import missing_keys, replaced_keys
 from starsift.functions.text import split_words
 from starsift.operators.dictionary import Dictionary
-from starsift.operators.skew import spread
+from starsift.operators.partitioning import spread
 
 MIN_TERM_LENGTH = 3
 

@@ -16,7 +16,8 @@ from starsift.functions.token_ids import format_token_ids, parse_token_ids
 from starsift.operators.dictionary import Dictionary
 from starsift.operators.nesting import unnest
 from starsift.operators.ordering import with_index
-from starsift.operators.skew import attach, spread
+from starsift.operators.partitioning import spread
+from starsift.operators.skew import attach
 from starsift.sources.scratch import checkpoint, stage
 
 

@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import DataFrame
 
+from starsift.operators.partitioning import shuffles_sized_for
 from starsift.sources import filesystem
 from starsift.sources.scratch import temporary_folder
 from starsift.streaming.job import StreamJob
@@ -13,10 +14,9 @@ REPLAY_BATCHES = 3
 
 def replay(job: StreamJob, rows: DataFrame, n_batches: int = REPLAY_BATCHES) -> DataFrame:
     """Stream all ``rows`` through a new job in about ``n_batches`` batches; return its result."""
-    spark = rows.sparkSession
-    with temporary_folder(spark, "replay") as landing:
-        rows_per_file = math.ceil(rows.count() / n_batches)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(landing)
+    spark, n_rows = rows.sparkSession, rows.count()
+    with temporary_folder(spark, "replay") as landing, shuffles_sized_for(spark, n_rows):
+        rows.write.option("maxRecordsPerFile", math.ceil(n_rows / n_batches)).parquet(landing)
         n_files = len(filesystem.glob(spark, f"{landing}/*.parquet"))
         reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch(n_files, n_batches))
         return job.catch_up(reader.schema(rows.schema).parquet(landing))

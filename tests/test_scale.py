@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from starsift.functions.lookups import found_values
 from starsift.operators.dictionary import Dictionary
 from starsift.operators.ordering import with_index, with_rank
-from starsift.operators.skew import Salting, join_lookup, spread, tile, tiled_join
+from starsift.operators.partitioning import shuffle_partitions, shuffles_sized_for, spread
+from starsift.operators.skew import Salting, join_lookup, tile, tiled_join
 from starsift.plans.catalog import QUERIES
 from tests.comparison import assert_rows
 
@@ -54,6 +55,15 @@ def test_only_a_scan_with_too_few_splits_is_spread(spark):
     assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
 
 
+def test_shuffles_are_only_ever_narrowed_and_only_within_the_block(spark):
+    configured = shuffle_partitions(spark)
+    with shuffles_sized_for(spark, 10**12):
+        assert shuffle_partitions(spark) == configured
+    with shuffles_sized_for(spark, 10):
+        assert shuffle_partitions(spark) == spark.sparkContext.defaultParallelism < configured
+    assert shuffle_partitions(spark) == configured
+
+
 def test_tiles_are_small_and_hold_every_pair_once(skewed):
     left = skewed.where("id < 600")
     right = skewed.where("id >= 2700").withColumnRenamed("id", "other")
