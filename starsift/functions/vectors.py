@@ -12,6 +12,9 @@ from starsift.functions.arrays import row_of_items
 # Vectors are made dense this many dimensions at a time, which bounds a task's memory.
 _DENSE_WIDTH = 4096
 
+# Digits beyond these depend on the order of summation, and must not decide between equal targets.
+_DECIMALS = 13
+
 
 def to_ml_vector(size: int, token_ids: Column, weights: Column) -> Column:
     """An MLlib sparse vector. SQL has no constructor for one, but it can read one from JSON."""
@@ -26,15 +29,19 @@ def to_ml_vector(size: int, token_ids: Column, weights: Column) -> Column:
 
 
 def best_matches(queries: pa.Table, targets: pa.Table, k: int) -> pa.Table:
-    """For each query, the ``k`` targets with the greatest dot product, by matrix multiplication."""
-    products = _dot_products(queries, targets)
+    """For each query, the ``k`` targets with the greatest dot product; ties go to the lower id."""
+    targets = targets.sort_by("id")
+    products = _dot_products(queries, targets).round(_DECIMALS)
     k = min(k, targets.num_rows)
-    best = np.argpartition(-products, k - 1, axis=1)[:, :k]
+    cut = np.partition(products, -k, axis=1)[:, [-k]]
+    above, tied = products > cut, products == cut
+    places_left = k - above.sum(axis=1, keepdims=True)
+    rows, columns = np.nonzero(above | (tied & (tied.cumsum(axis=1) <= places_left)))
     return pa.table(
         {
-            "id": queries["id"].take(np.repeat(np.arange(queries.num_rows), k)),
-            "match": targets["id"].take(best.ravel()),
-            "similarity": np.take_along_axis(products, best, axis=1).ravel(),
+            "id": queries["id"].take(rows),
+            "match": targets["id"].take(columns),
+            "similarity": products[rows, columns],
         }
     )
 

@@ -1,7 +1,7 @@
 """Term statistics, vocabularies and the encoding of documents.
 
 A table of documents has an array column ``terms``. Where a function takes ``by``, each group of
-those columns is a corpus of its own.
+those columns, which must not be null, is a corpus of its own.
 """
 
 from collections.abc import Sequence
