@@ -1,7 +1,7 @@
 """General helpers for array columns, and for the Arrow batches that UDFs receive them in."""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -57,3 +57,10 @@ def with_items(lists: pa.ListArray, items: pa.Array) -> pa.ListArray:
 def filter_items(lists: pa.ListArray, keep: pa.BooleanArray) -> pa.ListArray:
     rows = row_of_items(lists)[keep.to_numpy(zero_copy_only=False)]
     return to_lists(lists.flatten().filter(keep), rows, len(lists))
+
+
+def first_rows(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Of each batch, the first row for every value of ``key``."""
+    for batch in batches:
+        _, first = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
+        yield batch.take(first)

@@ -7,17 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.lines import is_blank
+from starsift.operators.partitioning import spread
 from starsift.operators.skew import join_lookup
 from starsift.sources.review_files import BODY, HEADER, SPLIT_FOLDERS
 from starsift.sources.scratch import temporary_folder
 from starsift.sources.tables import read_table
 
+# When a small archive is shared out among the cores, this many lines of a file stay together.
+_BLOCK_LINES = 4000
+
 
 def restore_files(lines: DataFrame, folder: str) -> None:
     """Write archived lines back as split review files, which the file jobs can read.
 
     Only the header's place in a file matters. Once it is set apart, every task can write the lines
-    that it holds, so nothing is shuffled and no huge file goes through one task.
+    that it holds, so a large archive is not shuffled and no huge file goes through one task.
     """
     headers = (
         lines.where(~is_blank(F.col("line")))
@@ -25,8 +29,9 @@ def restore_files(lines: DataFrame, folder: str) -> None:
         .agg(F.min("line_no").alias("header_no"))
     )
     section = F.when(F.col("line_no") == F.col("header_no"), HEADER).otherwise(BODY)
+    block = F.floor(F.col("line_no") / _BLOCK_LINES)
     (
-        join_lookup(lines, headers, ["file_name"], "left")
+        join_lookup(spread(lines, ["file_name", block]), headers, ["file_name"], "left")
         .select("file_name", section.alias("section"), "line")
         .write.partitionBy(*SPLIT_FOLDERS)
         .text(folder)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.operators.skew import join_lookup
+from starsift.operators.skew import broadcast_join, join_lookup
 from starsift.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
@@ -55,7 +55,9 @@ def with_index(
         .select(*range_key, (n_before - F.col("_first") + start).alias("_shift"))
     )
     index = F.col("_place") + F.col("_shift")
-    return join_lookup(placed, shifts, range_key).select(*rows.columns, index.alias(name))
+    # Without groups there is one shift per partition, which needs no measuring.
+    join = join_lookup if by else broadcast_join
+    return join(placed, shifts, range_key).select(*rows.columns, index.alias(name))
 
 
 def with_rank(

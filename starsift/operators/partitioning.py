@@ -1,9 +1,9 @@
 """How many tasks a step gets, in the cases that adaptive execution does not decide."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROWS_PER_PARTITION = 500_000
@@ -13,15 +13,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that precedes heavy per-row work.
+def spread(scan: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
+    """Give every core a share of a scan that precedes heavy work, keeping groups of ``by`` whole.
 
     Only a scan that would leave half the cores idle is shuffled; a large input never is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
         return scan
-    return scan.repartition(cores)
+    return scan.repartition(cores, *by)
 
 
 @contextmanager

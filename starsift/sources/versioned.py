@@ -24,7 +24,7 @@ class _VersionedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def latest_version(self, as_of: int | None = None) -> int:
-        return max(self._commits(as_of), default=NO_VERSION)
+        return max(self.commits(as_of), default=NO_VERSION)
 
     def commit(self, rows: DataFrame, version: int | None = None) -> None:
         """Store ``rows`` as ``version``, by default the next one.
@@ -40,7 +40,7 @@ class _VersionedTable:
         stamped = rows.select(*columns, F.lit(version).cast("bigint").alias(_VERSION))
         stamped.write.parquet(f"{prefix}{attempt:04d}")
 
-    def _commits(self, as_of: int | None = None) -> dict[int, str]:
+    def commits(self, as_of: int | None = None) -> dict[int, str]:
         """The folder of each finished version up to ``as_of``, oldest first."""
         commits: dict[int, str] = {}
         for marker in filesystem.glob(self._spark, f"{self._path}/*/{filesystem.SUCCESS_MARKER}"):
@@ -62,14 +62,14 @@ class SnapshotTable(_VersionedTable):
     """Each commit replaces the table."""
 
     def read(self, as_of: int | None = None) -> DataFrame:
-        return self._load(list(self._commits(as_of).values())[-1:]).drop(_VERSION)
+        return self._load(list(self.commits(as_of).values())[-1:]).drop(_VERSION)
 
 
 class AppendTable(_VersionedTable):
     """Each commit adds rows to the table."""
 
     def read(self, as_of: int | None = None) -> DataFrame:
-        return self._load(self._commits(as_of).values()).drop(_VERSION)
+        return self._load(self.commits(as_of).values()).drop(_VERSION)
 
 
 class KeyedTable(_VersionedTable):
@@ -100,7 +100,7 @@ class KeyedTable(_VersionedTable):
             self._folded.commit(self.read(), self.latest_version())
 
     def read(self, as_of: int | None = None) -> DataFrame:
-        snapshots = self._folded._commits(as_of)
+        snapshots = self._folded.commits(as_of)
         if not snapshots:
             return self.changes(NO_VERSION, as_of)
         start = max(snapshots)
@@ -111,7 +111,7 @@ class KeyedTable(_VersionedTable):
         return self._fold(self._folders_after(after, as_of))
 
     def _folders_after(self, after: int, as_of: int | None = None) -> list[str]:
-        return [folder for version, folder in self._commits(as_of).items() if version > after]
+        return [folder for version, folder in self.commits(as_of).items() if version > after]
 
     def _fold(self, folders: list[str]) -> DataFrame:
         rows = self._load(folders)

@@ -1,10 +1,13 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from starsift.functions.arrays import first_rows
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its tables under one ``folder``.
@@ -40,5 +43,9 @@ def once_each(deliveries: DataFrame, *columns: str) -> DataFrame:
     """``delivery_id`` and ``columns`` of each delivery, however often and late it is repeated.
 
     There is no watermark because no delivery counts as too late. The state holds only the ids.
+    Streaming de-duplication has no step before its shuffle, so copies are first thinned out where
+    they are read; otherwise a storm of one delivery would all go to the same task.
     """
-    return deliveries.select("delivery_id", *columns).dropDuplicates(["delivery_id"])
+    rows = deliveries.select("delivery_id", *columns)
+    thinned = rows.mapInArrow(partial(first_rows, key="delivery_id"), rows.schema)
+    return thinned.dropDuplicates(["delivery_id"])
