@@ -48,6 +48,12 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.build())
 
 
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def tables(request: pytest.FixtureRequest) -> str:
+    """The sample tables and the odd ones in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return odd_tables.write(tmp_path_factory.mktemp("empty"), dict.fromkeys(odd_tables.build(), []))

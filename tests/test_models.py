@@ -10,6 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegressionModel
 
 from starsift.models import helpfulness, sentiment
+from starsift.models.recommender import recommend
 from starsift.models.topics import learn_topics
 from starsift.plans import predictions
 from starsift.plans.predictions import CUTOFF
@@ -36,6 +37,18 @@ def test_sentiment_separates_newer_reviews(spark, data_dir):
     assert (positive[:, None] > negative).mean() >= 0.85
 
 
+def test_sentiment_is_learned_from_clear_ratings_only(spark, lexicon):
+    lessons = [("lovely lamp", 5), ("lovely", 4), ("broken lamp", 1), ("broken", 2), (None, 5)]
+    unclear = [("broken", 9), ("broken", 3), ("lovely", 0), ("lovely", None)]
+    rows = [review(review_body=body, star_rating=stars) for body, stars in lessons + unclear * 5]
+    model = sentiment.train(reviews_table(spark, rows * 10), lexicon, n_features=256)
+
+    bodies = ["A LOVELY new kite", "a lovely, new kite!", "new kite, broken"]
+    unseen = reviews_table(spark, [review(review_id=body, review_body=body) for body in bodies])
+    chance = dict(sentiment.score(model, unseen, lexicon).collect())
+    assert chance[bodies[0]] == chance[bodies[1]] > 0.8 > 0.2 > chance[bodies[2]]
+
+
 def test_a_saved_sentiment_model_scores_any_text(spark, lexicon, tmp_path):
     reviews = reviews_table(spark, [review(review_body=body) for body in ("fine", "", None)])
     model = sentiment.train(reviews, lexicon, n_features=64)
@@ -60,6 +73,17 @@ def test_helpfulness_beats_the_mean(spark, data_dir):
     assert error(scored.predicted_share) <= 0.95 * error(mean_share)
 
 
+def test_helpfulness_is_learned_from_sound_votes_only(spark):
+    long, short = "word " * 200, "ok"
+    votes = [(long, 9, 10), (short, 2, 10), (long, 0, 4), (short, 50, 10), (long, -3, 10)]
+    rows = [review(review_body=b, helpful_votes=h, total_votes=t) for b, h, t in votes]
+    model = helpfulness.train(reviews_table(spark, rows * 50))
+
+    unseen = [review(review_id=body, review_body=body, total_votes=None) for body in (long, short)]
+    scored = helpfulness.score(model, reviews_table(spark, unseen)).drop("actual_share")
+    assert dict(scored.collect()) == pytest.approx({long: 0.9, short: 0.2}, abs=0.02)
+
+
 def test_a_saved_helpfulness_model_scores_odd_rows(spark, odd_dir, tmp_path):
     reviews = read_table(spark, odd_dir, "reviews")
     model = helpfulness.train(reviews)
@@ -108,6 +132,14 @@ def test_a_customer_who_knows_nearly_everything_gets_what_remains(spark, odd_dir
     assert min(map(len, checked_recommendations(spark, odd_dir).values())) < 10
 
 
+def test_a_familiar_category_outweighs_popularity(spark):
+    purchases = [("reader", "novel", "Books"), ("other", "poems", "Books"), (None, "x", "Books")]
+    purchases += [(f"fan{i}", "kite", "Toys") for i in range(3)] + [("fan0", "mystery", None)]
+    rows = [review(customer_id=c, product_parent=p, product_category=k) for c, p, k in purchases]
+    suggested = recommend(reviews_table(spark, rows * 2)).where("customer_id = 'reader'")
+    assert_rows(suggested.drop("customer_id"), [(1, "poems"), (2, "kite"), (3, "mystery")])
+
+
 def test_topics_recover_planted_themes_without_the_word_that_all_share(spark):
     rng = random.Random(6)
     themes = [range(0, 10), range(100, 110)]

@@ -5,9 +5,12 @@ from itertools import permutations
 import numpy as np
 import pytest
 
+from starsift.models.segments import cluster_products
 from starsift.operators.co_reviews import co_reviewed_products
 from starsift.operators.graph import connected_components
 from starsift.operators.neighbours import NeighbourSearch
+from starsift.operators.similarity import product_vectors
+from starsift.operators.vocabulary import Thresholds
 from starsift.plans import related_products
 from tests import brute_force
 from tests.builders import review, reviews_table
@@ -79,9 +82,8 @@ def test_the_index_finds_nine_in_ten_neighbours_of_a_large_group(spark):
     assert recall(found, vectors, groups) >= 0.9
 
 
-@pytest.fixture(scope="module")
-def sample_vectors(data_dir) -> tuple[dict, np.ndarray]:
-    """The row number of each product of the sample tables, and their unit TF-IDF vectors."""
+def exact_vectors(data_dir: str) -> tuple[dict, np.ndarray]:
+    """The row number of each product, and the matrix of their unit TF-IDF vectors."""
     reviews = brute_force.reviews_with_terms(data_dir)
     idf = brute_force.idf([row["terms"] for row in reviews], 500, 50)
     counts = defaultdict(Counter)
@@ -94,15 +96,15 @@ def sample_vectors(data_dir) -> tuple[dict, np.ndarray]:
     return rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def test_small_categories_are_searched_exactly(spark, data_dir, sample_vectors):
-    rows, vectors = sample_vectors
-    result = related_products.similar_products(spark, data_dir).collect()
+def test_small_categories_are_searched_exactly(spark, tables):
+    rows, vectors = exact_vectors(tables)
+    result = related_products.similar_products(spark, tables).collect()
     found = [(rows[group, a], rows[group, b], value) for group, a, b, value in result]
     assert recall(found, vectors, np.array([category for category, _ in rows])) == 1
 
 
-def test_clusters_are_tight_and_settled(spark, data_dir, sample_vectors):
-    rows, vectors = sample_vectors
+def test_clusters_are_tight_and_settled(spark, data_dir):
+    rows, vectors = exact_vectors(data_dir)
     result = related_products.product_clusters(spark, data_dir).collect()
     cluster_of = {(row.product_category, row.product_parent): row.cluster_id for row in result}
     assert len(result) == len(rows)
@@ -114,3 +116,17 @@ def test_clusters_are_tight_and_settled(spark, data_dir, sample_vectors):
     assert len(used) >= 15 and set(used) <= set(range(20))
     assert (own <= distances.min(axis=1) + 1e-12).mean() >= 0.9
     assert own.sum() <= 0.9 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
+
+
+def test_clusters_follow_the_words_and_not_the_categories(spark, lexicon):
+    bodies = ["plot story plot", "cable plug", "story plot", "plug plug cable", "", None]
+    rows = [
+        review(product_parent=str(i), product_category="AB"[i // 2 % 2], review_body=body)
+        for i, body in enumerate(bodies)
+    ]
+    reviews = reviews_table(spark, [*rows, review(product_parent=None, review_body="plot")])
+
+    clusters = cluster_products(product_vectors(reviews, lexicon, Thresholds(1, 1)), k=2).toPandas()
+
+    members = clusters.groupby("cluster_id").product_parent.agg(sorted)
+    assert sorted(members) == [["0", "2"], ["1", "3"]]

@@ -11,11 +11,6 @@ from tests.builders import review, reviews_table
 from tests.comparison import run_sql
 
 
-@pytest.fixture(params=["data_dir", "odd_dir"])
-def tables(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def test_reach_is_within_five_percent(spark, tables):
     groups = defaultdict(list)
     for row in brute_force.read_rows(tables, "reviews"):

@@ -115,6 +115,16 @@ def test_files_with_equal_labels_keep_their_own_outputs(spark, lexicon, tmp_path
         run(films)
 
 
+def test_each_category_and_rating_gets_a_folder(spark, lexicon, tmp_path):
+    rows = [review(review_body="lamp " * 4)] * 5 + [review(review_body="lamp", star_rating=9)]
+    word_cloud.make_category_clouds(reviews_table(spark, rows), f"{tmp_path}/out", lexicon)
+    home = tmp_path / "out" / "product_category=Home"
+    assert {folder.name: csv_lines(folder) for folder in home.iterdir()} == {
+        "rating=5": ["position,word,votes", "1,lamp,5"],
+        "rating=-1": ["position,word,votes", "1,lamp,6"],
+    }
+
+
 def test_extending_a_vocabulary_twice_changes_no_id(spark, documents, tmp_path):
     saved = spark.createDataFrame([("story", 7), ("unused", 2)], "word string, token_id bigint")
     first, second = WordCloudRun(spark, f"{tmp_path}/1"), WordCloudRun(spark, f"{tmp_path}/2")
