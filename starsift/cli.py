@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions.ratings import MIN_AVERAGE, PRIOR_WEIGHT
 from starsift.jobs import ingest, top_products, word_cloud
+from starsift.operators.documents import extract_documents
 from starsift.operators.keywords import CLOUD_WORDS
+from starsift.operators.morphology import learn_lemmas
 from starsift.operators.quality import load_summary
 from starsift.operators.rankings import SELECTED_FILES
-from starsift.operators.terms import Lexicon
+from starsift.operators.terms import Lexicon, tokenize
 from starsift.operators.vocabulary import DEFAULT_THRESHOLDS, Thresholds
 from starsift.plans.catalog import QUERIES
 from starsift.sources import filesystem, language
 from starsift.sources.csv_files import write_report
+from starsift.sources.review_files import read_lines
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -48,9 +51,7 @@ def _word_cloud(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the word-cloud stages on a file or folder."""
     if args.weights:
         filesystem.require_absent(spark, args.weights)
-    lexicon = Lexicon(
-        language.read_stop_words(spark, args.stop_words), language.read_lemmas(spark, args.lemmas)
-    )
+    lexicon = _lexicon(spark, args)
     thresholds = Thresholds(args.min_occurrences, args.min_documents)
     weights = args.job(spark, args.input, args.output, lexicon, args.rating, thresholds, args.words)
     if args.weights:
@@ -58,6 +59,14 @@ def _word_cloud(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return weights
 
 
+def _lexicon(spark: SparkSession, args: argparse.Namespace) -> Lexicon:
+    stop_words = language.read_stop_words(spark, args.stop_words)
+    if args.learn_lemmas:
+        words = tokenize(extract_documents(read_lines(spark, args.input)))
+        return Lexicon(stop_words, learn_lemmas(words, stop_words))
+    return Lexicon(stop_words, language.read_lemmas(spark, args.lemmas))
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add the review files that are new to a stored table."""
     return load_summary(ingest.load_review_files(spark, args.input, args.output))
@@ -107,9 +116,12 @@ def _add_word_cloud_options(parser: argparse.ArgumentParser) -> None:
     add("--min-documents", type=int, default=DEFAULT_THRESHOLDS.min_documents)
     add("--words", type=int, default=CLOUD_WORDS, help="words per cloud")
     add("--stop-words", help="Parquet or headerless CSV of words; default: Spark's English list")
-    add("--lemmas", help="Parquet or headerless CSV of form, lemma; default: irregular plurals")
     add("--weights", help="also write the final weights here, as one CSV file")
 
+    add = parser.add_mutually_exclusive_group().add_argument
+    add("--lemmas", help="Parquet or headerless CSV of form, lemma; default: irregular plurals")
+    add("--learn-lemmas", action="store_true", help="find base forms in the input itself")
+
     parser.set_defaults(job=word_cloud.make_word_cloud)
     mode = parser.add_mutually_exclusive_group()
     for flag, job, description in (

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from starsift.functions.ratings import is_favourable
 from starsift.functions.text import two_word_phrases
 from starsift.operators.documents import ALL_RATINGS
-from starsift.operators.keywords import CLOUD_WORDS, KeywordScorer, most_voted
+from starsift.operators.keywords import (
+    CLOUD_WORDS,
+    KEYWORDS_PER_DOCUMENT,
+    KeywordScorer,
+    most_voted,
+)
 from starsift.operators.nesting import unnest
 from starsift.operators.ordering import top_k
 from starsift.operators.rankings import top_products
@@ -38,9 +43,11 @@ def word_cloud(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     n: int = CLOUD_WORDS,
     by: Sequence[str] = (),
+    keywords_per_document: int = KEYWORDS_PER_DOCUMENT,
 ) -> DataFrame:
     """Word-cloud weights straight from documents, one cloud per group of ``by``."""
-    scorer = KeywordScorer(build_vocabulary(documents, thresholds, by), by=by)
+    vocabulary = build_vocabulary(documents, thresholds, by)
+    scorer = KeywordScorer(vocabulary, by=by, keywords_per_document=keywords_per_document)
     return most_voted(scorer.votes(documents, by), n, by)
 
 

@@ -34,7 +34,8 @@ def learn_lemmas(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
     )
     regular = first_per_group(attested, [F.desc("n_lemma"), "lemma"], ["form"])
     irregular = read_lemmas(documents.sparkSession)
-    return regular.join(irregular, "form", "left_anti").select("form", "lemma").union(irregular)
+    learned = regular.join(irregular, "form", "left_anti").select("form", "lemma")
+    return checkpoint(learned.unionByName(irregular))
 
 
 def linguistic_terms(
@@ -42,5 +43,5 @@ def linguistic_terms(
 ) -> DataFrame:
     """Like ``Lexicon.terms``, but with sentence-aware splitting and learned base forms."""
     documents = tokenize(reviews, keep, split_english)
-    lexicon = Lexicon(stop_words, checkpoint(learn_lemmas(documents, stop_words)))
+    lexicon = Lexicon(stop_words, learn_lemmas(documents, stop_words))
     return lexicon.remove_stop_words(lexicon.lemmatize(documents))

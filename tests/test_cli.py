@@ -28,6 +28,19 @@ def test_a_word_cloud_of_one_file_is_filed_under_its_label(files, tmp_path):
     assert (tmp_path / "out" / "Home" / "5" / "tf_idf" / "_SUCCESS").exists()
 
 
+def test_base_forms_can_be_learned_from_the_input(spark, tmp_path):
+    lines = [line(review_body="lamps mice"), line(review_body="lamp mouse")]
+    files = write_files(tmp_path / "in", {"a.tsv": lines})
+    options = "--min-occurrences 2 --min-documents 2 --learn-lemmas".split()
+    main(["word-cloud", files, f"{tmp_path}/out", "--weights", f"{tmp_path}/weights", *options])
+    assert csv_lines(tmp_path / "weights")[1:] == ["1,lamp,2", "2,mouse,2"]
+
+
+def test_a_missing_input_is_reported_in_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="Path does not exist"):
+        main(["load", f"{tmp_path}/missing", f"{tmp_path}/out"])
+
+
 def test_a_query_is_stored_as_parquet(spark, odd_dir, tmp_path):
     main(["query", "rating_priors", odd_dir, f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").where("scope = 'all'").count() == 1
