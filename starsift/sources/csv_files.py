@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starsift.sources.filesystem import MARK_SUCCESS
+
 # RFC 4180 quoting. Surrounding spaces are kept, because they distinguish products.
 _CSV_OPTIONS = {
     "escape": '"',
@@ -36,7 +38,7 @@ def write_parts(
     Fails if ``path`` exists, unless ``append`` is set; nothing is ever overwritten.
     """
     writer = rows.write.mode("append" if append else "errorifexists").partitionBy(*folders)
-    writer.options(header=header, **_CSV_OPTIONS).csv(path)
+    writer.options(header=header, **_CSV_OPTIONS, **MARK_SUCCESS).csv(path)
 
 
 def read_parts(

@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 # Spark writes this file into an output folder after every task has committed.
 SUCCESS_MARKER = "_SUCCESS"
 
+# Write options that ask for the marker even on a cluster that has it switched off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` that serves ``path``, and the path as a Hadoop ``Path``."""

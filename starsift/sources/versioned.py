@@ -38,7 +38,7 @@ class _VersionedTable:
         attempt = len(filesystem.glob(self._spark, f"{prefix}*"))
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         stamped = rows.select(*columns, F.lit(version).cast("bigint").alias(_VERSION))
-        stamped.write.parquet(f"{prefix}{attempt:04d}")
+        stamped.write.options(**filesystem.MARK_SUCCESS).parquet(f"{prefix}{attempt:04d}")
 
     def commits(self, as_of: int | None = None) -> dict[int, str]:
         """The folder of each finished version up to ``as_of``, oldest first."""

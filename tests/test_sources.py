@@ -121,6 +121,17 @@ def test_a_failed_commit_is_invisible_and_can_be_repeated(spark, tmp_path):
     assert_rows(table.read(as_of=0), [("a", 1)])
 
 
+def test_outputs_are_marked_finished_where_markers_are_switched_off(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    row = one_row(session, "a", 1)
+    row.write.parquet(f"{tmp_path}/plain")
+    write_parts(row, f"{tmp_path}/parts")
+    AppendTable(session, f"{tmp_path}/table", row.schema).commit(row)
+    marked = {marker.relative_to(tmp_path).parts[0] for marker in tmp_path.rglob("_SUCCESS")}
+    assert marked == {"parts", "table"}
+
+
 def test_a_repeated_version_counts_once(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "key string, n bigint")
     for version in (0, 1, 1):
