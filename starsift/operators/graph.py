@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.partitioning import shuffle_partitions
 from starsift.operators.skew import Salting, broadcast_join, fits_broadcast, salted_join
-from starsift.sources.scratch import stage
+from starsift.sources.scratch import Iterations
 
 
 class PartitionedEdges:
@@ -44,11 +44,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = stage(edges.where(F.col("high") != F.col("low")).distinct())
+    iterations = Iterations()
+    edges = iterations.stage(edges.where(F.col("high") != F.col("low")).distinct())
     # Neither step adds edges or nodes, so one measurement holds for all iterations.
     join = broadcast_join if fits_broadcast(edges) else salted_join
     while not _are_stars(edges):
-        edges = stage(_small_star(_large_star(edges, join), join))
+        edges = iterations.stage(_small_star(_large_star(edges, join), join))
     return edges.toDF("node", "component")
 
 

@@ -46,8 +46,12 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        files, location = filesystem.resolve(spark, folder)
-        files.delete(location, True)
+        _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    files, location = filesystem.resolve(spark, own_folder)
+    files.delete(location, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -72,6 +76,20 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written(rows, folder)
 
 
+class Iterations:
+    """Stages tables that are each computed from the one before, and keeps only the latest."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        previous, self._folder = self._folder, new_folder(rows.sparkSession, "iteration")
+        rows = _written(rows, self._folder)
+        if previous:
+            _remove(rows.sparkSession, previous)
+        return rows
+
+
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
