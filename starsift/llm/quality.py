@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from starsift.llm.batches import WHITE_SPACE, as_bytes, balanced
 from starsift.llm.columns import unused_name, with_fields
-from starsift.llm.vocabularies import Encoder, Vocabulary
+from starsift.llm.vocabularies import Encoder, Vocabulary, per_worker
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -136,12 +136,12 @@ def measure_text(text: Column | str, vocabulary: Vocabulary) -> Column:
       ``token_entropy`` (in bits). The three rates are null without tokens.
     * ``script``: the script of most letters.
     """
-    encoder, fallback_ids = Encoder(vocabulary), vocabulary.fallback_ids()
+    encoder, fallback_ids = per_worker(Encoder(vocabulary)), vocabulary.fallback_ids()
 
     @F.arrow_udf(from_arrow_type(_MEASURES))
     def text_measures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in balanced(batches):
-            ids, offsets = encoder.ids(texts)
+            ids, offsets = encoder().ids(texts)
             is_fallback = np.isin(np.arange(ids.max(initial=0) + 1), fallback_ids)
             rows = [
                 _measures(text.as_py(), ids[start:end], is_fallback)

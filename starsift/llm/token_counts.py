@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.batches import BATCH_BYTES
-from starsift.llm.vocabularies import SEGMENT_BYTES, Encoder, Vocabulary
+from starsift.llm.vocabularies import SEGMENT_BYTES, Encoder, Vocabulary, per_worker
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -31,11 +31,11 @@ def token_count(
     Texts over ``segment_bytes`` are split at safe boundaries, and the parts are encoded in batches
     of about ``batch_bytes``. Neither size changes a count. Only lengths return from Python.
     """
-    encoder = Encoder(vocabulary, batch_bytes, segment_bytes)
+    encoder = per_worker(Encoder(vocabulary, batch_bytes, segment_bytes))
 
     @F.arrow_udf("bigint")
     def token_lengths(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array(encoder.lengths(texts))
+            yield pa.array(encoder().lengths(texts))
 
     return token_lengths(F.make_valid_utf8(text))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.llm.batches import balanced_rows, with_end_marks
-from starsift.llm.vocabularies import Encoder, Vocabulary
+from starsift.llm.vocabularies import Encoder, Vocabulary, per_worker
 from starsift.sources import filesystem
 
 
@@ -62,7 +62,7 @@ class TokenStore:
         n_shards = [layout.n_shards] if layout.n_shards else []
         # Text is shuffled rather than ids, because it is the smaller of the two.
         ordered = docs.select("doc_id", "text").repartitionByRange(*n_shards, *order)
-        encoded = _encode(ordered.sortWithinPartitions(*order), Encoder(vocabulary), end_id)
+        encoded = _encode(ordered.sortWithinPartitions(*order), vocabulary, end_id)
         encoded.write.options(**layout.orc_options()).orc(f"{self.path}/tokens")
 
         shards = self._tokens().groupBy("shard")
@@ -98,13 +98,14 @@ class TokenStore:
         return self.spark.read.orc(f"{self.path}/tokens")
 
 
-def _encode(ordered: DataFrame, encoder: Encoder, end_id: int) -> DataFrame:
+def _encode(ordered: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataFrame:
     """Turn each partition into a shard, with every document's token ``offset`` in it."""
+    encoder = per_worker(Encoder(vocabulary))
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_written = 0
         for batch in balanced_rows(batches):
-            ids, offsets = with_end_marks(*encoder.ids(batch["text"]), end_id)
+            ids, offsets = with_end_marks(*encoder().ids(batch["text"]), end_id)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],

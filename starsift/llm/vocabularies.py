@@ -3,7 +3,7 @@
 No token of the supported vocabularies reaches across a *safe boundary*: a single space between two
 other characters. Text can therefore be cut there and encoded piece by piece, with exactly the ids
 that the library gives for the whole. Long texts are cut into segments so that batches have an even
-size, and segments into words so that a task asks the library about each distinct word only once.
+size, and segments into words so that the library is seldom asked about the same word twice.
 """
 
 import json
@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tokenizers
+from pyspark.sql import SparkSession
 
 from starsift.llm.batches import (
     BATCH_BYTES,
@@ -30,7 +31,7 @@ from starsift.llm.batches import (
 SEGMENT_BYTES = 64 * 1024
 
 _CALL_BYTES = 16 * 1024
-_MEMO_BYTES = 48 * 1024 * 1024
+_MEMO_BYTES = 32 * 1024 * 1024
 _SPACE = ord(" ")
 # How SentencePiece writes a space. It treats the same character in a text as one.
 _SPACE_MARK = "▁"
@@ -156,7 +157,7 @@ def safe_boundaries(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class Encoder:
     """Encodes texts without begin, end or padding tokens. Null is encoded as empty.
 
-    It is built with the job and copied to every task, where it loads the library on first use.
+    It is built with the job and copied to the executors, where it loads the library on first use.
     A stretch of text without a safe boundary goes to the library whole.
     """
 
@@ -169,7 +170,9 @@ class Encoder:
         self._vocabulary = vocabulary
         self._batch_bytes, self._segment_bytes = batch_bytes, segment_bytes
         self._library: BatchEncoder | None = None
-        self._forget()
+        self._words = pa.array([], pa.large_string())
+        self._ids = pa.array([], pa.large_list(pa.int32()))
+        self._n_lasting = 0
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text. Its sequence of ids is never put together."""
@@ -213,12 +216,14 @@ class Encoder:
     def _look_up(self, segments: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per batch of segments: each word's entry in the memo, and each segment's first word."""
         for batch in balanced([segments], self._batch_bytes):
-            if self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
-                self._forget()
+            self._trim()
             data, offsets = to_buffer(batch)
             words, first_words = self._cut(data, offsets, safe_boundaries(data, offsets))
             coded = words.dictionary_encode()
-            entries = positions_in(coded.dictionary, self._words)
+            # The batch has fewer words than the memo, so the hash table is built on its side.
+            in_batch = positions_in(self._words, coded.dictionary)
+            entries = np.full(len(coded.dictionary), -1)
+            entries[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
             is_new = entries < 0
             entries[is_new] = len(self._words) + np.arange(is_new.sum())
             self._learn(coded.dictionary.filter(is_new))
@@ -232,6 +237,17 @@ class Encoder:
             learned.append(pa.LargeListArray.from_arrays(offsets, ids))
         self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays(learned)
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.int32()))
+    def _trim(self) -> None:
+        """Common words turn up early, so a full memo keeps those and drops the newest."""
+        if self._words.nbytes + self._ids.nbytes <= _MEMO_BYTES:
+            self._n_lasting = len(self._words)
+        self._words, self._ids = self._words[: self._n_lasting], self._ids[: self._n_lasting]
+
+
+def per_worker(encoder: Encoder) -> Callable[[], Encoder]:
+    """Let the tasks that one Python worker runs in turn share an encoder, and so its memo.
+
+    A worker keeps its copy of a broadcast value for as long as its tasks use it.
+    """
+    slot = SparkSession.active().sparkContext.broadcast({})
+    return lambda: slot.value.setdefault("encoder", encoder)

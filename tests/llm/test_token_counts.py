@@ -18,7 +18,8 @@ TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 
 
 @pytest.mark.parametrize("kind", ["pieces", "byte_pairs"])
-def test_cutting_texts_never_changes_their_ids(request, kind, piece_library, byte_pair_ids):
+def test_cutting_never_changes_ids(request, monkeypatch, kind, piece_library, byte_pair_ids):
+    monkeypatch.setattr("starsift.llm.vocabularies._MEMO_BYTES", 10_000)
     whole = piece_library.encode if kind == "pieces" else byte_pair_ids
     encoder = Encoder(request.getfixturevalue(kind), batch_bytes=40, segment_bytes=8)
 
