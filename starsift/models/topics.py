@@ -1,59 +1,69 @@
-"""Topics of encoded reviews, each with the word weights for a cloud of its own."""
+"""Topics of encoded reviews, each with the word weights for a cloud of its own.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+The model is latent Dirichlet allocation (Blei et al., 2003), fitted by variational EM. Every pass
+reads every review and every vocabulary word. The topics are a table with one row per word, which
+the reviews consult through a ``Dictionary``, so the vocabulary may be of any size.
+"""
 
-from starsift.operators.vocabulary import decode_documents
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-_SCHEMA = "topic_id int, position int, word string, weight double"
+from starsift.functions.topics import EXPECTED_COUNTS_TYPE, expected_counts
+from starsift.operators.dictionary import Dictionary
+from starsift.operators.nesting import unnest
+from starsift.operators.ordering import top_k
+from starsift.operators.vocabulary import parse_documents
+from starsift.sources.scratch import Iterations, staged
 
-# The model is a topics-by-words matrix that every task holds, so its width is fixed.
-MAX_MODEL_WORDS = 1 << 18
+# Imaginary uses of every word in every topic, so that no word is shut out of one for good.
+_SMOOTHING = 0.01
 
 
 def learn_topics(
-    encoded: DataFrame,
-    vocabulary: DataFrame,
-    n_topics: int = 12,
-    words_per_topic: int = 50,
-    max_share: float = 0.1,
-    iterations: int = 12,
-    seed: int = 1,
+    encoded: DataFrame, vocabulary: DataFrame, n_topics: int = 12, words_per_topic: int = 50
 ) -> DataFrame:
-    """The heaviest words of each topic, by online latent Dirichlet allocation.
+    """The most relevant words of each topic; ``weight`` is a word's probability in the topic.
 
-    ``weight`` is the word's probability within the topic. Words in more than ``max_share`` of the
-    reviews would head every topic and are left out. A word counts once per review, so repeating it
-    gains nothing. The mini-batches (Hoffman et al., 2010) add up to three passes over the reviews.
+    Relevance (Sievert and Shirley, 2014) is that probability over the square root of the word's
+    overall count. It keeps words that all reviews use from heading every list.
     """
-    spark = encoded.sparkSession
-    documents = decode_documents(encoded, vocabulary)
-    counts = CountVectorizer(
-        inputCol="terms",
-        outputCol="features",
-        vocabSize=MAX_MODEL_WORDS,
-        maxDF=max(max_share * documents.count(), 1.0),
-        binary=True,
-    ).fit(documents)
-    if not counts.vocabulary:
-        return spark.createDataFrame([], _SCHEMA)
-
-    model = LDA(
-        k=n_topics,
-        maxIter=iterations,
-        subsamplingRate=min(3 / iterations, 1.0),
-        learningOffset=1.0,
-        seed=seed,
-    ).fit(counts.transform(documents))
-
-    entries = F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("at", "entry")
-    ranked = model.describeTopics(words_per_topic).select("topic", entries)
-    names = spark.createDataFrame(enumerate(counts.vocabulary), "index int, word string")
-    return ranked.join(names, F.col("entry.termIndices") == F.col("index")).select(
-        F.col("topic").alias("topic_id"),
-        (F.col("at") + 1).alias("position"),
-        "word",
-        F.col("entry.termWeights").alias("weight"),
+    counts = fit_topics(encoded, vocabulary, n_topics)
+    cells = counts.join(vocabulary, "token_id").select(
+        "word", "n_documents", F.posexplode(_weights(counts, n_topics)).alias("topic_id", "weight")
     )
+    relevance = F.col("weight") / F.sqrt("n_documents")
+    best = top_k(cells, [relevance.desc(), "word"], words_per_topic, ["topic_id"])
+    return best.select("topic_id", "position", "word", "weight")
+
+
+def fit_topics(
+    encoded: DataFrame, vocabulary: DataFrame, n_topics: int, passes: int = 12, seed: int = 1
+) -> DataFrame:
+    """For each used ``token_id``, its ``n_documents`` and their split over topics: ``counts``.
+
+    A word counts once per review, so repeating it gains nothing.
+    """
+    topics = range(n_topics)
+    draws = [F.pmod(F.xxhash64("token_id", F.lit(topic), F.lit(seed)), 1000) for topic in topics]
+    # Topics start nearly alike, so that the reviews set them apart rather than the random draw.
+    table, weights = vocabulary, F.array([1 + draw / 3000 for draw in draws])
+    counts = F.array([F.sum(F.col("counts")[topic]) for topic in topics]).alias("counts")
+    n_documents = F.sum("n_documents").alias("n_documents")
+
+    rarity, iterations = None, Iterations()
+    with staged(parse_documents(encoded).select(F.array_distinct("terms").alias("terms"))) as texts:
+        for _ in range(passes):
+            table = table.withColumn("weights", weights)
+            model = Dictionary(table, "token_id", "weights", rarity=rarity)
+            found = model.apply(texts, expected_counts, "found", EXPECTED_COUNTS_TYPE)
+            per_word = unnest(found, [], F.col("found")).groupBy("token_id")
+            table = iterations.stage(per_word.agg(counts, n_documents))
+            weights, rarity = _weights(table, n_topics), -F.col("n_documents")
+    return table
+
+
+def _weights(counts: DataFrame, n_topics: int) -> Column:
+    """A word's probability within each topic."""
+    smoothed = [F.col("counts")[topic] + _SMOOTHING for topic in range(n_topics)]
+    totals = counts.agg(*map(F.sum, smoothed)).first()
+    return F.array([count / F.lit(total) for count, total in zip(smoothed, totals)])

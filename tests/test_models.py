@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ from pyspark.ml.regression import LinearRegressionModel
 
 from starsift.models import helpfulness, sentiment
 from starsift.models.recommender import recommend
-from starsift.models.topics import learn_topics
+from starsift.models.topics import fit_topics, learn_topics
 from starsift.plans import predictions
 from starsift.plans.predictions import CUTOFF
 from starsift.schemas import ENCODED_SCHEMA, VOCABULARY_SCHEMA
@@ -140,7 +141,7 @@ def test_a_familiar_category_outweighs_popularity(spark):
     assert_rows(suggested.drop("customer_id"), [(1, "poems"), (2, "kite"), (3, "mystery")])
 
 
-def test_topics_recover_planted_themes_without_the_word_that_all_share(spark):
+def test_topics_recover_planted_themes_and_demote_the_word_that_all_share(spark):
     rng = random.Random(6)
     themes = [range(0, 10), range(100, 110)]
     texts = [" ".join(map(str, [50, *rng.choices(themes[i % 2], k=12)])) for i in range(300)]
@@ -148,8 +149,30 @@ def test_topics_recover_planted_themes_without_the_word_that_all_share(spark):
     words = [(f"w{i}", i) for i in [50, *themes[0], *themes[1]]]
     vocabulary = spark.createDataFrame(words, VOCABULARY_SCHEMA)
 
-    topics = learn_topics(encoded, vocabulary, 2, words_per_topic=10, max_share=0.6).toPandas()
+    topics = learn_topics(encoded, vocabulary, 2, words_per_topic=10).toPandas()
 
     found = sorted(sorted(topic.word) for _, topic in topics.groupby("topic_id"))
     assert found == [[f"w{i}" for i in theme] for theme in themes]
-    assert topics.weight.sum() == pytest.approx(2, abs=0.05)
+
+    n_documents = Counter(int(token) for text in texts for token in set(text.split()))
+    shared_word = n_documents[50] / n_documents.total()
+    assert topics.weight.sum() == pytest.approx(2 * (1 - shared_word), abs=0.05)
+    counts = fit_topics(encoded, vocabulary, 2, passes=1).collect()
+    assert {row.token_id: sum(row.counts) for row in counts} == pytest.approx(dict(n_documents))
+
+
+def test_the_words_of_a_sample_topic_occur_together(spark, data_dir):
+    encoded = brute_force.read_rows(data_dir, "encoded_reviews")
+    ids = {r["word"]: r["token_id"] for r in brute_force.read_rows(data_dir, "saved_vocabulary")}
+    texts = [set((row["token_ids"] or "").split()) for row in encoded]
+
+    def normalised_pmi(*words: str) -> float:
+        left, right = (np.array([str(ids[word]) in text for text in texts]) for word in words)
+        together = (left & right).mean() + 1e-9
+        return np.log(together / left.mean() / right.mean()) / -np.log(together)
+
+    topics = predictions.review_topics(spark, data_dir).toPandas()
+    assert topics.groupby("topic_id").size().tolist() == [50] * 12
+    leaders = topics[topics.position <= 10].groupby("topic_id").word.agg(list)
+    pairs = [pair for words in leaders for pair in combinations(words, 2)]
+    assert np.mean([normalised_pmi(*pair) for pair in pairs]) > 0.3
