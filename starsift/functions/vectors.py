@@ -1,5 +1,7 @@
 """Sparse vectors, held as the parallel array columns ``token_ids`` and ``weights``."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
@@ -28,8 +30,11 @@ def to_ml_vector(size: int, token_ids: Column, weights: Column) -> Column:
     return F.from_json(F.to_json(F.struct(fields.alias("vector"))), holder)["vector"]
 
 
-def best_matches(queries: pa.Table, targets: pa.Table, k: int) -> pa.Table:
-    """For each query, the ``k`` targets with the greatest dot product; ties go to the lower id."""
+def best_matches(queries: pa.Table, targets: pa.Table, k: int, keep: Sequence[str]) -> pa.Table:
+    """Each query's ``keep`` columns beside the ``k`` targets with the greatest dot product.
+
+    Ties go to the lower id.
+    """
     targets = targets.sort_by("id")
     products = _dot_products(queries, targets).round(_DECIMALS)
     k = min(k, targets.num_rows)
@@ -37,13 +42,8 @@ def best_matches(queries: pa.Table, targets: pa.Table, k: int) -> pa.Table:
     above, tied = products > cut, products == cut
     places_left = k - above.sum(axis=1, keepdims=True)
     rows, columns = np.nonzero(above | (tied & (tied.cumsum(axis=1) <= places_left)))
-    return pa.table(
-        {
-            "id": queries["id"].take(rows),
-            "match": targets["id"].take(columns),
-            "similarity": products[rows, columns],
-        }
-    )
+    found = queries.select(keep).take(rows).append_column("match", targets["id"].take(columns))
+    return found.append_column("similarity", pa.array(products[rows, columns]))
 
 
 def _dot_products(left: pa.Table, right: pa.Table) -> np.ndarray:

@@ -56,7 +56,7 @@ def similar_products(vectors: DataFrame, search: NeighbourSearch = DEFAULT_SEARC
     matches = search.run(numbered.withColumnRenamed("product_category", "group"))
     partners = numbered.select("id", "product_parent").toDF("match", "similar_parent")
     return (
-        join_lookup(stage(matches), partners, ["match"])
+        join_lookup(matches, partners, ["match"])
         .join(numbered, "id")
         .select(*PARENT_KEY, "similar_parent", "similarity")
     )
