@@ -1,104 +1,98 @@
 """Products that were reviewed by the same customers, counted exactly.
 
 Pairing up each customer's products costs the square of their number, which one prolific account
-makes unbearable. The most prolific customers are therefore never paired up. Each gets one bit, and
-a product's ``signature`` has the bits of those who reviewed it:
+makes unbearable. Products that have the very same prolific customers share a ``signature``, and a
+prolific customer pairs up signatures instead of products:
 
-* For a pair that an ordinary customer shares, the common bits are added to its count.
+* For a pair that an ordinary customer shares, the overlap of its signatures is added to its count.
 * A partner that only prolific customers share is described by its signature. Of the products with
   one signature, only the few with the smallest ids can make a list, so only those are tried.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.ordering import top_k
 from starsift.operators.scores import drop_incomplete
-from starsift.operators.skew import broadcast_join, join_lookup, tiled_join
+from starsift.operators.skew import Lookup, join_lookup, tiled_join
 from starsift.sources.scratch import checkpoint
 
 MIN_SHARED = 2
 
-_SIGNATURE_BITS = 63
-_PAIR = ("product_parent", "other_parent")
+_PAIR = ["product_parent", "other_parent"]
+_SIGNATURES = ["signature", "other_signature"]
+_AS_OTHER = dict([_PAIR, _SIGNATURES])
 
 
 def co_reviewed_products(reviews: DataFrame, k: int = 5, prolific_above: int = 500) -> DataFrame:
     """For each parent, the ``k`` others with most customers in common, at least two.
 
-    ``prolific_above`` is the number of products beyond which a customer may get a signature bit.
-    It affects speed only.
+    ``prolific_above`` is the number of products beyond which a customer is prolific. It affects
+    speed only, and any number of customers may be.
     """
-    key = ["customer_id", "product_parent"]
-    reviewed = checkpoint(drop_incomplete(reviews, key).select(*key).distinct())
-    prolific = checkpoint(_prolific_customers(reviewed, prolific_above))
-    signatures = (
-        broadcast_join(reviewed, prolific, ["customer_id"])
-        .groupBy("product_parent")
-        .agg(F.bit_or("bit").alias("signature"))
-    )
-
-    ordinary = broadcast_join(reviewed, prolific, ["customer_id"], "left_anti")
-    signed = join_lookup(ordinary, signatures, ["product_parent"], "left").fillna({"signature": 0})
-    pairs = _pairs_of_ordinary_customers(checkpoint(signed), prolific_above)
-    if prolific.count() >= MIN_SHARED:
-        pairs = (
-            pairs.unionByName(_pairs_by_signature(checkpoint(signatures), k, prolific_above))
-            .groupBy(*_PAIR)
-            .agg(F.max("n_shared").alias("n_shared"))
-        )
+    reviewed = checkpoint(_useful_reviews(reviews))
+    prolific = reviewed.where(F.col("n_products") > prolific_above).drop("n_products")
+    ordinary = reviewed.where(F.col("n_products") <= prolific_above).drop("n_products")
+    if prolific.isEmpty():
+        pairs = _both_ways(_shared_customers(ordinary, prolific_above))
+    else:
+        pairs = _pairs_with_signatures(ordinary, prolific, k, prolific_above)
     best = top_k(pairs, [F.desc("n_shared"), "other_parent"], k, ["product_parent"])
     return best.select("product_parent", "position", "other_parent", "n_shared")
 
 
-def _prolific_customers(reviewed: DataFrame, prolific_above: int) -> DataFrame:
-    """At most 63 customers, each with a bit; the more products, the lower the bit."""
-    counts = reviewed.groupBy("customer_id").count().where(F.col("count") > prolific_above)
-    ranked = top_k(counts, [F.desc("count"), "customer_id"], _SIGNATURE_BITS)
-    return ranked.select("customer_id", F.expr("shiftleft(1L, position - 1)").alias("bit"))
+def _useful_reviews(reviews: DataFrame) -> DataFrame:
+    """Who reviewed what, without the products and customers that cannot be part of any pair."""
+    key = ["customer_id", "product_parent"]
+    reviewed = checkpoint(drop_incomplete(reviews, key).select(*key).distinct())
+    popular = reviewed.groupBy("product_parent").count().where(F.col("count") >= MIN_SHARED)
+    reviewed = join_lookup(reviewed, popular.drop("count"), ["product_parent"])
+    customers = reviewed.groupBy("customer_id").agg(F.count("*").alias("n_products"))
+    return join_lookup(reviewed, customers.where(F.col("n_products") > 1), ["customer_id"])
 
 
-def _common_bits() -> Column:
-    return F.bit_count(F.col("signature").bitwiseAND(F.col("other_signature"))).cast("bigint")
+def _shared_customers(reviewed: DataFrame, tile_size: int) -> DataFrame:
+    """``n_shared`` of every pair with a common customer, the smaller parent first."""
+    pairs = tiled_join(reviewed, reviewed.withColumnsRenamed(_AS_OTHER), ["customer_id"], tile_size)
+    pairs = pairs.where(F.col("product_parent") < F.col("other_parent")).drop("customer_id")
+    return pairs.groupBy(pairs.columns).agg(F.count("*").alias("n_shared"))
 
 
-def _pairs_of_ordinary_customers(signed: DataFrame, tile_size: int) -> DataFrame:
-    others = signed.withColumnsRenamed(
-        {"product_parent": "other_parent", "signature": "other_signature"}
-    )
+def _both_ways(pairs: DataFrame) -> DataFrame:
     parent, other = map(F.col, _PAIR)
-    counts = (
-        tiled_join(signed, others, ["customer_id"], tile_size)
-        .where(parent < other)
-        .groupBy(parent, other)
-        .agg((F.count("*") + F.max(_common_bits())).alias("n_shared"))
-        .where(F.col("n_shared") >= MIN_SHARED)
+    mirrored = F.stack(F.lit(2), parent, other, other, parent).alias(*_PAIR)
+    return pairs.where(F.col("n_shared") >= MIN_SHARED).select(mirrored, "n_shared")
+
+
+def _pairs_with_signatures(
+    ordinary: DataFrame, prolific: DataFrame, k: int, tile_size: int
+) -> DataFrame:
+    # A 128-bit hash of the set of customers, built without gathering them.
+    halves = {half: F.bit_xor(F.xxhash64(F.lit(half), "customer_id")) for half in ("low", "high")}
+    signature = F.struct([value.alias(half) for half, value in halves.items()]).alias("signature")
+    signatures = checkpoint(prolific.groupBy("product_parent").agg(signature))
+    signing = Lookup(signatures, ["product_parent"])
+
+    members = checkpoint(signing.join(prolific).drop("product_parent").distinct())
+    met = tiled_join(members, members.withColumnsRenamed(_AS_OTHER), ["customer_id"], tile_size)
+    overlaps = checkpoint(met.groupBy(_SIGNATURES).agg(F.count("*").alias("overlap")))
+
+    counted = checkpoint(_shared_customers(checkpoint(signing.join(ordinary, "left")), tile_size))
+    counted = join_lookup(counted, overlaps, _SIGNATURES, "left")
+    return (
+        _both_ways(counted.withColumn("n_shared", F.col("n_shared") + F.zeroifnull("overlap")))
+        .unionByName(_best_by_signature(signatures, overlaps, k))
+        .groupBy(_PAIR)
+        .agg(F.max("n_shared").alias("n_shared"))
     )
-    return counts.select(F.stack(F.lit(2), parent, other, other, parent).alias(*_PAIR), "n_shared")
 
 
-def _pairs_by_signature(signatures: DataFrame, k: int, tile_size: int) -> DataFrame:
+def _best_by_signature(signatures: DataFrame, overlaps: DataFrame, k: int) -> DataFrame:
     """Each product's best partners if only prolific customers are counted."""
-    signatures = signatures.where(F.bit_count("signature") >= MIN_SHARED)
     # One more than k, because a product may find itself among them.
-    delegates = top_k(signatures, ["product_parent"], k + 1, ["signature"])
-    classes = _with_search_bits(delegates.where(F.col("position") == 1).select("signature"))
-    partners = _with_search_bits(delegates.drop("position")).withColumnsRenamed(
-        {"product_parent": "other_parent", "signature": "other_signature"}
-    )
-    matches = (
-        tiled_join(classes, partners, ["bit"], tile_size)
-        .select("signature", "other_parent", _common_bits().alias("n_shared"))
-        .where(F.col("n_shared") >= MIN_SHARED)
-        .distinct()
-    )
+    delegates = top_k(signatures, ["product_parent"], k + 1, ["signature"]).drop("position")
+    enough = overlaps.where(F.col("overlap") >= MIN_SHARED).withColumnRenamed("overlap", "n_shared")
+    matches = join_lookup(enough, delegates.withColumnsRenamed(_AS_OTHER), ["other_signature"])
     best = top_k(matches, [F.desc("n_shared"), "other_parent"], k + 1, ["signature"])
     pairs = join_lookup(signatures, best, ["signature"])
     return pairs.where(F.col("product_parent") != F.col("other_parent")).select(*_PAIR, "n_shared")
-
-
-def _with_search_bits(rows: DataFrame) -> DataFrame:
-    """One row per set ``bit`` but the lowest: of two common bits, the higher is never left out."""
-    signature = F.col("signature")
-    bits = rows.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_SIGNATURE_BITS - 1))))
-    return bits.where(F.getbit(signature.bitwiseAND(signature - 1), F.col("bit")) == 1)

@@ -20,7 +20,8 @@ from tests.comparison import assert_rows
 @pytest.mark.parametrize("prolific_above", [3, 25])
 def test_prolific_customers_count_exactly(spark, prolific_above):
     rng = random.Random(5)
-    sizes = [120, 110, 60, 30, *rng.choices(range(1, 7), k=150)]
+    sizes = [120, 110, 60, 30, *rng.choices(range(1, 7), k=450)]
+    assert sum(size > 3 for size in sizes) > 200
     baskets = [[str(parent) for parent in rng.sample(range(130), size)] for size in sizes]
     shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     partners = defaultdict(list)
@@ -77,7 +78,7 @@ def test_the_index_finds_nine_in_ten_neighbours_of_a_large_group(spark):
     ]
     schema = "id bigint, group string, token_ids array<int>, weights array<double>"
 
-    found = NeighbourSearch(tile_size=128).run(spark.createDataFrame(rows, schema)).collect()
+    found = NeighbourSearch(leaf_size=128).run(spark.createDataFrame(rows, schema)).collect()
 
     assert recall(found, vectors, groups) >= 0.9
 
