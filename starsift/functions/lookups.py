@@ -10,19 +10,35 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from starsift.functions.arrays import distinct_items, filter_items, row_of_items, with_items
+from starsift.functions.bloom import may_contain
 
 
 def find_values(
     entries: Mapping, value_type: pa.DataType, keys: pa.ListArray, groups: pa.Array | None = None
 ) -> pa.Array:
     """Look up each distinct key once. With ``groups``, an entry's key is ``(group, key)``."""
+    distinct, codes = _distinct_keys(keys, groups)
+    return pa.array(list(map(entries.get, distinct)), value_type).take(codes)
+
+
+def possible_keys(
+    entries: Mapping, others: np.ndarray, keys: pa.ListArray, groups: pa.Array | None = None
+) -> pa.ListArray:
+    """The keys that are not in ``entries`` but may be in the Bloom filter ``others``."""
+    distinct, codes = _distinct_keys(keys, groups)
+    texts = map(str, distinct) if groups is None else (f"{group}{key}" for group, key in distinct)
+    is_missing = np.array([key not in entries for key in distinct], bool)
+    return filter_items(keys, pa.array((is_missing & may_contain(others, texts))[codes]))
+
+
+def _distinct_keys(keys: pa.ListArray, groups: pa.Array | None) -> tuple[list, np.ndarray]:
     distinct, codes = distinct_items(keys.flatten())
     if groups is not None:
         names, group_codes = distinct_items(groups)
         combined = codes * len(names) + group_codes[row_of_items(keys)]
         pairs, codes = distinct_items(pa.array(combined))
         distinct = [(names[pair % len(names)], distinct[pair // len(names)]) for pair in pairs]
-    return pa.array(list(map(entries.get, distinct)), value_type).take(codes)
+    return distinct, codes
 
 
 def found_values(keys: pa.ListArray, values: pa.Array) -> pa.ListArray:

@@ -2,18 +2,20 @@
 
 Exploding documents into words, joining and regrouping would shuffle the whole corpus. A dictionary
 broadcasts its most used entries, up to a fixed number, and resolves those inside the row. If it has
-more, the terms that miss go through a join; being the rare ones, they are few and evenly spread.
+more, a Bloom filter of the others tells which documents may hold one. Only those documents are
+stored and shuffled, and only the terms that passed the filter go through a join.
 """
 
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from starsift.functions.arrays import vectorized, with_items
-from starsift.functions.lookups import find_values
+from starsift.functions.bloom import build_filter
+from starsift.functions.lookups import find_values, possible_keys
 from starsift.operators.skew import salted_join
 from starsift.settings import DICTIONARY_ENTRIES
 from starsift.sources.scratch import stage
@@ -46,28 +48,31 @@ class Dictionary:
         entry = (*self._group, F.col(key).alias("_term"), F.col(value).alias("_value"))
         limit = DICTIONARY_ENTRIES.get(spark)
         head = table.select(*entry).take(limit + 1)
-        self._entries = None
+        self._tail = None
         if len(head) > limit:
             ranked = stage(table.select(*entry, rarity.alias("_rarity")).distinct())
-            self._entries = ranked.drop("_rarity")
-            head = _most_used(ranked, limit)
+            is_common = _most_used(ranked, limit)
+            head = ranked.where(is_common).drop("_rarity").collect()
+            self._tail = ranked.where(~is_common).drop("_rarity")
+            text = F.concat_ws("", *self._tail.drop("_value").columns)
+            self._tail_filter = spark.sparkContext.broadcast(build_filter(self._tail, text))
         self._head = spark.sparkContext.broadcast(
             {(row[:-1] if by else row[0]): row[-1] for row in head}
         )
 
     def apply(self, documents: DataFrame, kernel: Kernel, name: str, returns: str) -> DataFrame:
         """Replace ``terms`` by the column ``name``: what ``kernel`` makes of terms and values."""
-        if self._entries is None:
-            result = self._with_head(kernel, returns)
-        else:
-            values_type = f"array<{self._value_type.simpleString()}>"
-            documents = self._fill_misses(
-                documents.withColumn("_values", self._with_head(with_items, values_type))
-            )
-            finish = vectorized(lambda terms, values: kernel(terms, values.flatten()), returns)
-            result = finish("terms", "_values")
-        others = [column for column in documents.columns if column not in ("terms", "_values")]
-        return documents.select(*others, result.alias(name))
+        others = documents.drop("terms").columns
+        by_head = self._with_head(kernel, returns).alias(name)
+        if self._tail is None:
+            return documents.select(*others, by_head)
+
+        documents = documents.withColumn("_wanted", self._possible_tail_terms())
+        needs_join = F.size("_wanted") > 0
+        finish = vectorized(lambda terms, values: kernel(terms, values.flatten()), returns)
+        joined = self._join_tail(documents.where(needs_join))
+        joined = joined.select(*others, finish("terms", "_values").alias(name))
+        return documents.where(~needs_join).select(*others, by_head).unionByName(joined)
 
     def _with_head(self, kernel: Kernel, returns: str) -> Column:
         head, value_type = self._head, to_arrow_type(self._value_type)
@@ -77,30 +82,53 @@ class Dictionary:
 
         return vectorized(look_up, returns)("terms", *self._group)
 
-    def _fill_misses(self, documents: DataFrame) -> DataFrame:
+    def _possible_tail_terms(self) -> Column:
+        head, tail_filter = self._head, self._tail_filter
+
+        def screen(terms: pa.ListArray, *group: pa.Array) -> pa.ListArray:
+            return possible_keys(head.value, tail_filter.value, terms, *group)
+
+        return vectorized(screen, self._array_of("_term"))("terms", *self._group)
+
+    def _join_tail(self, documents: DataFrame) -> DataFrame:
+        """Add ``_values``, with those of the ``_wanted`` terms taken from the tail."""
         # Row numbers are only stable once they are stored.
         numbered = stage(documents.withColumn("_row", F.monotonically_increasing_id()))
-        has_miss = F.exists("_values", lambda value: value.isNull())
-        unsettled = numbered.where(has_miss)
-
-        missed = F.zip_with("terms", "_values", lambda term, value: F.when(value.isNull(), term))
-        term = F.explode(F.array_distinct(F.array_compact(missed))).alias("_term")
-        wanted = unsettled.select("_row", *self._group, term)
+        term = F.explode(F.array_distinct("_wanted")).alias("_term")
+        wanted = numbered.select("_row", *self._group, term)
         found = (
-            salted_join(wanted, self._entries, wanted.drop("_row").columns)
+            salted_join(wanted, self._tail, wanted.drop("_row").columns)
             .groupBy("_row")
             .agg(F.map_from_entries(F.collect_list(F.struct("_term", "_value"))).alias("_found"))
         )
         values = F.zip_with(
             "terms",
-            "_values",
+            self._with_head(with_items, self._array_of("_value")),
             lambda term, value: F.coalesce(value, F.try_element_at("_found", term)),
         )
-        settled = unsettled.join(found, "_row", "left").withColumn("_values", values)
-        return numbered.where(~has_miss).unionByName(settled.drop("_found")).drop("_row")
+        return numbered.join(found, "_row", "left").withColumn("_values", values)
 
+    def _array_of(self, column: str) -> str:
+        return f"array<{self._tail.schema[column].dataType.simpleString()}>"
 
-def _most_used(entries: DataFrame, n: int) -> list[Row]:
-    """Up to ``n`` entries of low rarity. A quantile finds them without sorting in one place."""
-    cut = entries.agg(F.percentile_approx("_rarity", min(n / entries.count(), 1.0))).scalar()
-    return entries.where(F.col("_rarity") < cut).drop("_rarity").take(n)
+
+def _most_used(entries: DataFrame, n: int) -> Column:
+    """A condition that holds for at most ``n`` entries, those of lowest rarity.
+
+    A quantile finds them without sorting in one place, and a hash of the key divides the entries
+    that are tied at it. Quantiles are estimates, so the outcome is counted.
+    """
+    rarity = F.col("_rarity")
+    draw = F.hash(*entries.drop("_value", "_rarity").columns)
+    share = n / max(entries.count(), n, 1)
+    while share < 1:
+        cut = entries.agg(F.percentile_approx(rarity, share)).first()[0]
+        sides = [F.avg(side.cast("int")) for side in (rarity < cut, rarity == cut)]
+        below, tied = entries.agg(*sides).first()
+        last_draw = F.percentile_approx(draw, min(max((share - below) / tied, 0.0), 1.0))
+        last_draw = entries.where(rarity == cut).agg(last_draw).first()[0]
+        is_common = (rarity < cut) | ((rarity == cut) & (draw < last_draw))
+        if entries.where(is_common).count() <= n:
+            return is_common
+        share *= 0.9
+    return F.lit(True)
