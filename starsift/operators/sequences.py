@@ -15,7 +15,7 @@ SESSION_GAP = "30 minutes"
 MAX_LOW_RATING = 2
 MIN_RUN_LENGTH = 3
 
-_RUN_SLOT = "1 hour"
+_RUN_SLOT = "5 minutes"
 
 
 def _slot(length: str) -> Column:

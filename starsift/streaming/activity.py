@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starsift.operators import sequences
-from starsift.operators.skew import Lookup, join_lookup
+from starsift.operators.skew import join_lookup
 from starsift.sources.scratch import cached
-from starsift.sources.versioned import AppendTable, KeyedTable, SnapshotTable, newest_per
+from starsift.sources.versioned import KeyedTable, SnapshotTable, newest_per
 from starsift.streaming.job import StreamJob, once_each
 
 
@@ -68,8 +68,10 @@ class CustomerSessions(StreamJob):
 class LowRatingAlerts(StreamJob):
     """A table of the runs of low ratings that products have had.
 
-    A late row can extend or split a run, so the ratings are logged. A batch re-reads only the time
-    slots that it falls into, and replaces only the alerts of its own products.
+    A late row can extend or split a run, so the ratings are logged, in a folder per day. A batch
+    opens only the days that it falls into, and commits only the stretches of low ratings of its own
+    products and time slots. Joining these up into the stored alerts is the one step that needs the
+    whole history, so it is left until ``current`` is called.
     """
 
     _SLOT_KEY = ("product_parent", "slot")
@@ -90,7 +92,7 @@ class LowRatingAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         merge = newest_per(*self._SLOT_KEY)
-        self._events = AppendTable(spark, f"{folder}/events", self._EVENTS)
+        self._events = f"{folder}/events"
         self._stretches = KeyedTable(spark, f"{folder}/stretches", self._STRETCHES, merge)
         self._alerts = SnapshotTable(spark, f"{folder}/alerts", self._ALERTS)
 
@@ -99,23 +101,21 @@ class LowRatingAlerts(StreamJob):
         return sequences.rating_events(deliveries).writeStream.foreachBatch(self._publish)
 
     def _publish(self, events: DataFrame, batch_id: int) -> None:
-        with cached(events):
-            self._events.commit(events, batch_id)
-            self._redo_slots(events, batch_id)
-            self._redo_alerts(events, batch_id)
-
-    def _redo_slots(self, events: DataFrame, batch_id: int) -> None:
-        earliest = events.agg(F.min("slot")).scalar()
-        recent = self._events.read(batch_id).where(F.col("slot") >= earliest)
-        slots = events.select(*self._SLOT_KEY).distinct()
-        affected = join_lookup(recent, slots, self._SLOT_KEY, "left_semi")
-        self._stretches.commit(sequences.low_stretches(affected), batch_id)
-
-    def _redo_alerts(self, events: DataFrame, batch_id: int) -> None:
-        products = Lookup(events.select("product_parent").distinct(), ["product_parent"])
-        stretches = products.join(self._stretches.read(batch_id), "left_semi")
-        unchanged = products.join(self._alerts.read(batch_id - 1), "left_anti")
-        self._alerts.commit(unchanged.unionByName(sequences.low_rating_runs(stretches)), batch_id)
+        with cached(events.withColumn("day", F.unix_date(F.to_date("slot")))) as events:
+            days = events.select("day").distinct().collect()
+            if not days:
+                return
+            events.hint("rebalance", "day").write.parquet(self._events, "append", partitionBy="day")
+            folders = [f"{self._events}/day={row.day}" for row in days]
+            logged = self.spark.read.schema(self._EVENTS).parquet(*folders)
+            slots = events.select(*self._SLOT_KEY).distinct()
+            # A batch that is repeated after a stop has logged its rows twice.
+            affected = join_lookup(logged, slots, self._SLOT_KEY, "left_semi").distinct()
+            self._stretches.commit(sequences.low_stretches(affected), batch_id)
 
     def current(self) -> DataFrame:
+        """Bring the stored alerts up to the last finished batch, and return them."""
+        version = self._stretches.latest_version()
+        if self._alerts.latest_version() < version:
+            self._alerts.commit(sequences.low_rating_runs(self._stretches.read(version)), version)
         return self._alerts.read()

@@ -138,3 +138,16 @@ def test_a_repeated_delivery_votes_once(spark, feed, lexicon):
     job = KeywordVotes(spark, feed.folder, lexicon, scorer)
     feed.send(job, delivery(1, 0))
     assert_rows(feed.send_and_repeat(job, delivery(1, 0), delivery(2, 0)), [("Home", "lamp", 2)])
+
+
+def test_a_batch_of_alerts_touches_only_its_own_days(spark, feed, tmp_path):
+    job, day = LowRatingAlerts(spark, feed.folder), 24 * 60
+    feed.send(job, *(delivery(n, n * day, star_rating=1) for n in range(25)))
+    # The log of every day but the fourth is corrupted on purpose, so opening one would fail.
+    folders = sorted(tmp_path.glob("job/events/day=*"))
+    for folder in folders[:3] + folders[4:]:
+        next(folder.glob("*.parquet")).write_text("unreadable")
+
+    alerts = feed.send(job, delivery(99, 3 * day + 1))
+    assert_rows(alerts.select("first_delivery_id", "n_low"), [(0, 4), (4, 21)])
+    assert pq.read_table(max(tmp_path.glob("job/stretches/changes/*"))).num_rows == 2
