@@ -8,8 +8,10 @@ from starsift.functions.lines import is_blank, is_document, line_fault
 from starsift.functions.ratings import all_present
 from starsift.operators.rankings import SELECTED_FILES
 from starsift.operators.scores import drop_incomplete
+from starsift.operators.skew import broadcast_join, fits_broadcast, salted_join
 from starsift.schemas import RATED_COLUMNS, REQUIRED_COLUMNS, REVIEW_COLUMNS
 from starsift.sources.review_files import parse_review
+from starsift.sources.scratch import checkpoint
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -93,19 +95,21 @@ def completeness(reviews: DataFrame, file_column: str = "source_file") -> DataFr
 def repeated_review_ids(reviews: DataFrame, file_column: str = "source_file") -> DataFrame:
     """Review ids that occur more than once, and how far their copies disagree.
 
-    Copies are compared by their SHA-256 digest, so review texts are never shuffled.
+    The ids are counted on their own first. Only the rows of repeated ones are then compared, by
+    their SHA-256 digest, so review texts are never shuffled.
     """
+    counts = drop_incomplete(reviews, ["review_id"]).groupBy("review_id").count()
+    repeated = checkpoint(counts.where(F.col("count") > 1).select("review_id"))
     digest = F.unhex(F.sha2(F.to_json(F.struct(*REVIEW_COLUMNS)), 256))
-    return (
-        drop_incomplete(reviews, ["review_id"])
-        .select("review_id", file_column, "star_rating", digest.alias("digest"))
-        .groupBy("review_id")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("digest").alias("n_versions"),
-            F.count_distinct(file_column).alias("n_files"),
-            F.min("star_rating").alias("min_rating"),
-            F.max("star_rating").alias("max_rating"),
-        )
-        .where(F.col("n_rows") > 1)
+    version = ["review_id", file_column, "star_rating", digest.alias("digest")]
+    if fits_broadcast(repeated):
+        copies = broadcast_join(reviews, repeated, ["review_id"]).groupBy(version).count()
+    else:
+        copies = salted_join(checkpoint(reviews.groupBy(version).count()), repeated, ["review_id"])
+    return copies.groupBy("review_id").agg(
+        F.sum("count").alias("n_rows"),
+        F.count_distinct("digest").alias("n_versions"),
+        F.count_distinct(file_column).alias("n_files"),
+        F.min("star_rating").alias("min_rating"),
+        F.max("star_rating").alias("max_rating"),
     )

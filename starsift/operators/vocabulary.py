@@ -133,9 +133,10 @@ def decode_documents(
 
 def token_idf(documents: DataFrame) -> DataFrame:
     """``n_documents`` and ``idf`` of every ``token_id`` in the result of ``parse_documents``."""
-    counts = (
-        documents.select(F.explode(F.array_distinct("terms")).alias("token_id"))
-        .groupBy("token_id")
-        .agg(F.count("*").alias("n_documents"))
-    )
-    return with_idf(counts, documents)
+    # Every document also gets a null token, whose count is then the size of the corpus.
+    tokens = F.explode(F.array_append(F.array_distinct("terms"), F.lit(None).cast("bigint")))
+    counts = documents.select(tokens.alias("token_id")).groupBy("token_id")
+    counts = checkpoint(counts.agg(F.count("*").alias("n_documents")))
+    corpus_size = counts.agg(F.max("n_documents")).scalar()
+    idf = inverse_document_frequency(F.col("n_documents"), corpus_size)
+    return counts.where(F.col("token_id").isNotNull()).withColumn("idf", idf)

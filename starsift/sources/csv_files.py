@@ -1,8 +1,9 @@
 """Comma-separated outputs: one-file reports and the multi-part outputs of job stages."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.sources.filesystem import MARK_SUCCESS
@@ -15,6 +16,10 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A headerless file has one line per row, so that Spark can split it when reading. Line breaks in
+# values are therefore percent-encoded.
+_ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
+
 
 def write_report(rows: DataFrame, path: str) -> None:
     """Write a short result as one sorted CSV file with a header. Fails if ``path`` exists.
@@ -37,6 +42,8 @@ def write_parts(
 
     Fails if ``path`` exists, unless ``append`` is set; nothing is ever overwritten.
     """
+    if not header:
+        rows = _replace_in_text(rows, _ESCAPES, skip=folders)
     writer = rows.write.mode("append" if append else "errorifexists").partitionBy(*folders)
     writer.options(header=header, **_CSV_OPTIONS, **MARK_SUCCESS).csv(path)
 
@@ -46,5 +53,15 @@ def read_parts(
 ) -> DataFrame:
     """Read back exactly what ``write_parts`` or ``write_report`` wrote."""
     # By default a quoted empty string is read as null too. Naming a non-character prevents that.
-    options = {"header": header, "multiLine": True, "nullValue": "\uffff", **_CSV_OPTIONS}
-    return spark.read.schema(schema).options(**options).csv(path)
+    options = {"header": header, "multiLine": header, "nullValue": "\uffff", **_CSV_OPTIONS}
+    rows = spark.read.schema(schema).options(**options).csv(path)
+    return rows if header else _replace_in_text(rows, [pair[::-1] for pair in reversed(_ESCAPES)])
+
+
+def _replace_in_text(
+    rows: DataFrame, replacements: Iterable[tuple[str, str]], skip: Sequence[str] = ()
+) -> DataFrame:
+    texts = {name: F.col(name) for name, kind in rows.drop(*skip).dtypes if kind == "string"}
+    for old, new in replacements:
+        texts = {name: F.replace(text, F.lit(old), F.lit(new)) for name, text in texts.items()}
+    return rows.withColumns(texts)
