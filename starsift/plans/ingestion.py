@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.ratings import all_present
 from starsift.jobs.ingest import load_review_files, quarantine_lines
 from starsift.jobs.line_archive import restored_files
+from starsift.jobs.repair import repair_reviews
 from starsift.jobs.review_store import ReviewStore
 from starsift.jobs.score_store import ScoreStore
 from starsift.operators import quality
 from starsift.operators.documents import extract_documents
 from starsift.plans.inputs import stored_deliveries, stored_reviews
-from starsift.schemas import REVIEW_COLUMNS
+from starsift.schemas import REQUIRED_COLUMNS, REVIEW_COLUMNS
 from starsift.sources.scratch import new_folder
 from starsift.sources.tables import read_table
 
@@ -70,3 +72,11 @@ def _earlier_and_later(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
     median = deliveries.agg(F.percentile_approx("delivery_id", 0.5, 100)).first()[0]
     is_earlier = F.col("delivery_id") <= F.lit(median)
     return deliveries.where(is_earlier), deliveries.where(~is_earlier)
+
+
+def reviews_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored reviews with missing parents, titles and categories filled in where known."""
+    repaired = repair_reviews(stored_reviews(spark, data_dir), new_folder(spark, "repaired"))
+    product = ["product_id", "product_parent", "product_title", "product_category"]
+    complete = all_present(REQUIRED_COLUMNS).alias("complete")
+    return repaired.select("source_file", "review_id", *product, "n_filled", complete)

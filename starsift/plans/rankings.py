@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.functions.ratings import MIN_AVERAGE
 from starsift.jobs.line_archive import restored_files
 from starsift.jobs.top_products import rank_categories, rank_files
-from starsift.operators import bias, history, rankings, scores
+from starsift.operators import bias, history, rankings, reliability, scores
 from starsift.plans.inputs import stored_reviews
 from starsift.sources.scratch import new_folder
 
@@ -96,3 +96,13 @@ def category_leader_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's running score and twelve-month average, month by month."""
     return history.score_history(stored_reviews(spark, data_dir))
+
+
+def ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well earlier Bayesian averages, plain averages and the prior predict each year."""
+    return reliability.backtest(stored_reviews(spark, data_dir))
+
+
+def winner_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's chance of truly being the best of its category."""
+    return reliability.winning_chances(stored_reviews(spark, data_dir))

@@ -7,7 +7,15 @@ from starsift.plans.catalog import QUERIES
 from tests.comparison import assert_matches_sql
 
 # Between them, these take every path that is meant for tables too large to broadcast.
-LARGE_TABLE_SAMPLE = ["category_leaderboard", "encoded_tfidf", "word_clouds_by_category_rating"]
+LARGE_TABLE_SAMPLE = [
+    "category_leaderboard",
+    "encoded_tfidf",
+    "phrase_cloud",
+    "repeated_review_ids",
+    "reviews_repair",
+    "word_cloud_five_star_per_file",
+    "word_clouds_by_category_rating",
+]
 
 
 def swept(names, always=()):
