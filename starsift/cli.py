@@ -7,11 +7,13 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.functions.english import split_english
 from starsift.functions.ratings import MIN_AVERAGE, PRIOR_WEIGHT
-from starsift.jobs import ingest, top_products, word_cloud
+from starsift.functions.text import split_words
+from starsift.jobs import ingest, models, top_products, word_cloud
 from starsift.operators.documents import extract_documents
 from starsift.operators.keywords import CLOUD_WORDS
-from starsift.operators.morphology import learn_lemmas
+from starsift.operators.morphology import dictionary_lemmas, learn_lemmas
 from starsift.operators.quality import load_summary
 from starsift.operators.rankings import SELECTED_FILES
 from starsift.operators.terms import Lexicon, tokenize
@@ -19,10 +21,12 @@ from starsift.operators.vocabulary import DEFAULT_THRESHOLDS, Thresholds
 from starsift.plans.catalog import QUERIES
 from starsift.sources import filesystem, language
 from starsift.sources.csv_files import write_report
-from starsift.sources.review_files import read_lines
+from starsift.sources.review_files import read_lines, read_reviews
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
+_SPLITTERS = {"sentences": split_english, "plain": split_words}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
@@ -51,7 +55,7 @@ def _word_cloud(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the word-cloud stages on a file or folder."""
     if args.weights:
         filesystem.require_absent(spark, args.weights)
-    lexicon = _lexicon(spark, args)
+    lexicon = _lexicon(spark, args, learn=filesystem.exists(spark, args.input))
     thresholds = Thresholds(args.min_occurrences, args.min_documents)
     weights = args.job(spark, args.input, args.output, lexicon, args.rating, thresholds, args.words)
     if args.weights:
@@ -59,12 +63,42 @@ def _word_cloud(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return weights
 
 
-def _lexicon(spark: SparkSession, args: argparse.Namespace) -> Lexicon:
-    stop_words = language.read_stop_words(spark, args.stop_words)
-    if args.learn_lemmas:
-        words = tokenize(extract_documents(read_lines(spark, args.input)))
-        return Lexicon(stop_words, learn_lemmas(words, stop_words))
-    return Lexicon(stop_words, language.read_lemmas(spark, args.lemmas))
+def _lexicon(spark: SparkSession, args: argparse.Namespace, learn: bool = False) -> Lexicon:
+    """With ``learn``, base forms that the options don't supply are found in the input itself."""
+    stop_words, split = language.read_stop_words(spark, args.stop_words), _SPLITTERS[args.splitter]
+    if args.nouns:
+        lemmas = dictionary_lemmas(language.read_nouns(spark, args.nouns), stop_words)
+    elif learn and not args.lemmas:
+        words = tokenize(extract_documents(read_lines(spark, args.input)), split=split)
+        lemmas = learn_lemmas(words, stop_words)
+    else:
+        lemmas = language.read_lemmas(spark, args.lemmas)
+    if args.save_lemmas:
+        language.write_lemmas(lemmas, args.save_lemmas)
+    return Lexicon(stop_words, lemmas, split=split)
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Train a model on review files and save it; shows its scores for some of those reviews."""
+    reviews = read_reviews(spark, args.input)
+    if args.kind == "helpfulness":
+        models.train_helpfulness(reviews, args.output)
+        return models.score_helpfulness(reviews, args.output)
+    lexicon = _lexicon(spark, args)
+    models.train_sentiment(reviews, args.output, lexicon)
+    return models.score_sentiment(reviews, args.output, lexicon)
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Score review files with a saved model and store the scores as Parquet."""
+    filesystem.require_absent(spark, args.output)
+    reviews = read_reviews(spark, args.input)
+    if args.kind == "helpfulness":
+        scores = models.score_helpfulness(reviews, args.model)
+    else:
+        scores = models.score_sentiment(reviews, args.model, _lexicon(spark, args))
+    scores.write.parquet(args.output)
+    return spark.read.parquet(args.output)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -88,6 +122,9 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         if command is _query:
             subparser.add_argument("query", choices=sorted(QUERIES), metavar="query")
+        if command in (_train, _score):
+            subparser.add_argument("kind", choices=["sentiment", "helpfulness"])
+            _add_language_options(subparser)
         subparser.add_argument("input", help="file or folder to read")
         subparser.add_argument("output", help="where to write")
         subparser.add_argument("--show", type=int, default=20, help="rows of the result to print")
@@ -99,6 +136,8 @@ def _parser() -> argparse.ArgumentParser:
     per_file.add_argument("--name-contains", default=SELECTED_FILES, help="read only such files")
     _add_word_cloud_options(add("word-cloud", _word_cloud))
     add("load", _load)
+    add("train", _train)
+    add("score", _score).add_argument("--model", required=True, help="output of the train command")
     add("query", _query)
     return parser
 
@@ -109,18 +148,25 @@ def _add_ranking_options(parser: argparse.ArgumentParser, min_average: float | N
     add("--min-average", type=float, default=min_average, help="floor on the plain average")
 
 
+def _add_language_options(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--splitter", choices=_SPLITTERS, default="sentences", help="how text is cut into words")
+    add("--stop-words", help="Parquet or headerless CSV of words; default: Spark's English list")
+    add("--save-lemmas", help="write the base forms that were used here, for a later --lemmas")
+
+    add = parser.add_mutually_exclusive_group().add_argument
+    add("--lemmas", help="base forms as Parquet or headerless CSV of form, lemma")
+    add("--nouns", help="a dictionary as Parquet or headerless CSV of noun, irregular form")
+
+
 def _add_word_cloud_options(parser: argparse.ArgumentParser) -> None:
     add = parser.add_argument
     add("--rating", type=int, default=word_cloud.DEFAULT_RATING, help="star rating; -1 for all")
     add("--min-occurrences", type=int, default=DEFAULT_THRESHOLDS.min_occurrences)
     add("--min-documents", type=int, default=DEFAULT_THRESHOLDS.min_documents)
     add("--words", type=int, default=CLOUD_WORDS, help="words per cloud")
-    add("--stop-words", help="Parquet or headerless CSV of words; default: Spark's English list")
     add("--weights", help="also write the final weights here, as one CSV file")
-
-    add = parser.add_mutually_exclusive_group().add_argument
-    add("--lemmas", help="Parquet or headerless CSV of form, lemma; default: irregular plurals")
-    add("--learn-lemmas", action="store_true", help="find base forms in the input itself")
+    _add_language_options(parser)
 
     parser.set_defaults(job=word_cloud.make_word_cloud)
     mode = parser.add_mutually_exclusive_group()

@@ -3,6 +3,8 @@
 import html
 import re
 import unicodedata
+from collections.abc import Set
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,12 +14,15 @@ from pyspark.sql import functions as F
 from starsift.functions.arrays import vectorized
 from starsift.functions.text import expand_pieces
 
-# After these, a full stop marks a shortened word and not the end of a sentence.
+# Within a sentence, a full stop after one of these marks a shortened word.
 ABBREVIATIONS = frozenset(
     "approx ave corp dept dr est etc fig ft hr hrs inc jr lb lbs ltd min misc mr mrs ms oz pcs "
     "prof qty sr st tbsp tsp vol vs yr yrs".split()
 )
 
+# Abbreviations that stand before a name, so a capital after them does not start a sentence.
+_BEFORE_NAMES = frozenset("dr mr mrs ms prof st vs".split())
+
 # Single pieces of text that stand for two words.
 FUSED_WORDS = {
     "ain't": "is not",
@@ -66,24 +71,36 @@ _APOSTROPHES = str.maketrans("‘’ʼ", "'''")
 _GAP = re.compile(r"[^\w'./@\-]|--+|\.{2,}")
 # A sentence end without a space: it tells "old.Great" from "shop.com".
 _TIGHT_STOP = re.compile(r"(?<=[^\W\d_]{2}\.)(?=[A-Z])")
+# What follows the last full stop of a sentence: a capital or nothing, after any quotes or spaces.
+_SENTENCE_GAP = r"[^\pL\pN,;:]*(?:\p{Lu}|$)"
 _CLITICS = re.compile(r"(?:n't|'s|'m|'d|'ll|'re|'ve)+\Z")
 
 
-def split_english(text: Column) -> Column:
-    """The case-folded words of a text, minding markup, abbreviations and typographic marks."""
+def split_english(text: Column, abbreviations: Set[str] = ABBREVIATIONS) -> Column:
+    """The case-folded words of a text, minding markup, abbreviations and typographic marks.
+
+    Abbreviations are dropped, and what follows the full stop tells whether there is one:
+    ``see fig. 3`` has an abbreviation, while ``I ate a fig. It was ripe`` has a sentence end.
+    """
+    words = "|".join(map(re.escape, sorted(abbreviations - _BEFORE_NAMES)))
+    final_word = rf"\b((?i:{words}))\.({_SENTENCE_GAP})"
+    words_of = partial(_words_of_piece, abbreviations=abbreviations)
 
     def english_words(texts: pa.Array) -> pa.ListArray:
-        return expand_pieces(pc.replace_substring_regex(texts, _MARKUP_TAG, " "), _words_of_piece)
+        texts = pc.replace_substring_regex(texts, _MARKUP_TAG, " ")
+        if words:
+            texts = pc.replace_substring_regex(texts, final_word, r"\1 \2")
+        return expand_pieces(texts, words_of)
 
     return vectorized(english_words, "array<string>")(text)
 
 
-def _words_of_piece(piece: str) -> list[str]:
+def _words_of_piece(piece: str, abbreviations: Set[str]) -> list[str]:
     piece = unicodedata.normalize("NFKC", html.unescape(piece)).translate(_APOSTROPHES)
     words = []
     for token in _GAP.sub(" ", _TIGHT_STOP.sub(" ", piece)).casefold().split():
         bare = token.strip("'.")
-        if token.endswith(".") and bare in ABBREVIATIONS:
+        if token.endswith(".") and bare in abbreviations:
             continue
         words += FUSED_WORDS.get(bare, _CLITICS.sub("", bare)).split()
     return [word for word in words if word.isalpha()]
@@ -91,11 +108,14 @@ def _words_of_piece(piece: str) -> list[str]:
 
 def singular_candidates(word: Column) -> Column:
     """What the singular of ``word`` could be, by its ending alone; nulls where a rule fails."""
-    candidates = [
-        F.when(
-            word.endswith(plural),
-            F.concat(F.left(word, F.length(word) - len(plural)), F.lit(singular)),
-        )
-        for plural, singular in PLURAL_ENDINGS
-    ]
+    candidates = [_swap_ending(word, plural, singular) for plural, singular in PLURAL_ENDINGS]
     return F.when(~word.rlike(_NOT_A_PLURAL), F.array(*candidates))
+
+
+def plural_candidates(noun: Column) -> Column:
+    """The forms that the regular endings make of ``noun``; nulls where a rule fails."""
+    return F.array([_swap_ending(noun, singular, plural) for plural, singular in PLURAL_ENDINGS])
+
+
+def _swap_ending(word: Column, old: str, new: str) -> Column:
+    return F.when(word.endswith(old), F.concat(F.left(word, F.length(word) - len(old)), F.lit(new)))

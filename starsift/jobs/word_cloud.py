@@ -164,13 +164,12 @@ def read_documents(
 
 
 def run_folder(spark: SparkSession, input_path: str, output_root: str, rating: int) -> str:
-    """``<output_root>/<label>/<rating>``, with the label of a ``.tsv`` file and otherwise ``ALL``.
+    """``<output_root>/<label>/<rating>``, with the label in the input's name, or else ``ALL``.
 
     It depends on the name alone, so a run can be found again after its input is gone.
     """
-    name, label = filesystem.base_name(input_path), None
-    if ".tsv" in name:
-        label = spark.range(1, numPartitions=1).select(corpus_label(F.lit(name))).first()[0]
+    name = F.lit(filesystem.base_name(input_path))
+    label = spark.range(1, numPartitions=1).select(corpus_label(name)).first()[0]
     return f"{output_root}/{label or ALL}/{rating}"
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starsift.functions.ratings import is_favourable
 from starsift.operators.scores import drop_incomplete
 from starsift.operators.terms import Lexicon
-from starsift.sources.scratch import stage
+from starsift.sources.scratch import staged
 
 
 def train(reviews: DataFrame, lexicon: Lexicon, n_features: int = 1 << 17) -> PipelineModel:
@@ -22,7 +22,7 @@ def train(reviews: DataFrame, lexicon: Lexicon, n_features: int = 1 << 17) -> Pi
     method, and get it back with ``PipelineModel.load``.
     """
     labelled = reviews.withColumn("label", is_favourable().cast("double"))
-    examples = stage(lexicon.terms(drop_incomplete(labelled, ["label"]), ["label"]))
+    examples = lexicon.terms(drop_incomplete(labelled, ["label"]), ["label"])
     # One wordless example per class keeps the odds finite if the reviews are all of one kind.
     smoothing = reviews.sparkSession.range(2, numPartitions=1).select(
         F.col("id").cast("double").alias("label"), F.array().cast("array<string>").alias("terms")
@@ -31,7 +31,8 @@ def train(reviews: DataFrame, lexicon: Lexicon, n_features: int = 1 << 17) -> Pi
         HashingTF(inputCol="terms", outputCol="features", numFeatures=n_features, binary=True),
         LogisticRegression(maxIter=20, regParam=0.02),
     ]
-    return Pipeline(stages=stages).fit(examples.unionByName(smoothing))
+    with staged(examples) as examples:
+        return Pipeline(stages=stages).fit(examples.unionByName(smoothing))
 
 
 def score(

@@ -1,14 +1,14 @@
-"""Terms for English reviews when there is no dictionary of base forms at hand."""
+"""Base forms of English nouns, from a dictionary or learned from the reviews themselves."""
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.english import singular_candidates, split_english
+from starsift.functions.english import plural_candidates, singular_candidates, split_english
 from starsift.operators.nesting import unnest
 from starsift.operators.ordering import first_per_group
-from starsift.operators.terms import MIN_TERM_LENGTH, Lexicon, tokenize
+from starsift.operators.terms import MIN_TERM_LENGTH, Lexicon, Splitter
 from starsift.operators.vocabulary import term_counts
 from starsift.sources.language import read_lemmas
 from starsift.sources.scratch import checkpoint
@@ -38,10 +38,30 @@ def learn_lemmas(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
     return checkpoint(learned.unionByName(irregular))
 
 
-def linguistic_terms(
-    reviews: DataFrame, stop_words: DataFrame, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Like ``Lexicon.terms``, but with sentence-aware splitting and learned base forms."""
-    documents = tokenize(reviews, keep, split_english)
-    lexicon = Lexicon(stop_words, learn_lemmas(documents, stop_words))
-    return lexicon.remove_stop_words(lexicon.lemmatize(documents))
+def dictionary_lemmas(dictionary: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """A ``(form, lemma)`` table from a dictionary of ``noun`` and ``irregular_form``.
+
+    A listed irregular form comes first. Otherwise a word that is a noun itself stays, like
+    ``glass``, and any other goes to a noun of which it is a regular plural. A plain ``s`` is tried
+    first, so ``caves`` is ``cave`` and not ``cafe``. Stop words stay as they are.
+    """
+    noun = F.col("noun")
+    forms = F.concat(F.array("irregular_form", noun), plural_candidates(noun))
+    candidates = dictionary.select(noun, F.posexplode(forms).alias("rule", "form")).dropna()
+    chosen = first_per_group(candidates, ["rule", noun], ["form"]).where(F.col("form") != noun)
+    changed = chosen.join(stop_words.select(F.col("word").alias("form")), "form", "left_anti")
+    return checkpoint(changed.select("form", noun.alias("lemma")))
+
+
+def sentence_splitter(abbreviations: DataFrame) -> Splitter:
+    """``split_english`` for a language's short list of ``abbreviation``, written with stops."""
+    listed = frozenset(row.abbreviation.rstrip(".") for row in abbreviations.collect())
+    return partial(split_english, abbreviations=listed)
+
+
+def english_lexicon(
+    stop_words: DataFrame, dictionary: DataFrame, abbreviations: DataFrame
+) -> Lexicon:
+    """Sentence-aware splitting and dictionary base forms. A review's terms depend on it alone."""
+    lemmas = dictionary_lemmas(dictionary, stop_words)
+    return Lexicon(stop_words, lemmas, split=sentence_splitter(abbreviations))

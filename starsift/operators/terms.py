@@ -13,9 +13,12 @@ from starsift.operators.partitioning import spread
 
 MIN_TERM_LENGTH = 3
 
+# Turns a column of texts into a column of word lists.
+Splitter = Callable[[Column], Column]
+
 
 def tokenize(
-    reviews: DataFrame, keep: Sequence[str] = (), split: Callable[[Column], Column] = split_words
+    reviews: DataFrame, keep: Sequence[str] = (), split: Splitter = split_words
 ) -> DataFrame:
     """The ``keep`` columns of each review, and the words of its body as ``terms``."""
     texts = spread(reviews.select(*keep, "review_body"))
@@ -28,7 +31,14 @@ class Lexicon:
     ``stop_words`` has the column ``word``; ``lemmas`` has ``form``, which is unique, and ``lemma``.
     """
 
-    def __init__(self, stop_words: DataFrame, lemmas: DataFrame, min_length: int = MIN_TERM_LENGTH):
+    def __init__(
+        self,
+        stop_words: DataFrame,
+        lemmas: DataFrame,
+        min_length: int = MIN_TERM_LENGTH,
+        split: Splitter = split_words,
+    ):
+        self._split = split
         self._stop_words = Dictionary(stop_words.withColumn("stop", F.lit(True)), "word", "stop")
         self._lemmas = Dictionary(lemmas, "form", "lemma")
         self._min_length = min_length
@@ -47,4 +57,4 @@ class Lexicon:
 
         The stop list applies to lemmas, so a stop word survives if its lemma is not listed.
         """
-        return self.remove_stop_words(self.lemmatize(tokenize(reviews, keep)))
+        return self.remove_stop_words(self.lemmatize(tokenize(reviews, keep, self._split)))

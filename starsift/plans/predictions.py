@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.models import helpfulness, sentiment
+from starsift.jobs import models
 from starsift.models.recommender import recommend
 from starsift.models.topics import learn_topics
 from starsift.plans.inputs import stored_lexicon, stored_reviews
@@ -19,18 +19,17 @@ CUTOFF = date(2023, 1, 1)
 def sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each newer review is favourable, from its text alone."""
     older, newer = _split_at_cutoff(stored_reviews(spark, data_dir))
-    lexicon = stored_lexicon(spark, data_dir)
-    model = sentiment.train(older, lexicon)
-    model.save(new_folder(spark, "sentiment-model"))
-    return sentiment.score(model, newer, lexicon, ["review_id", "star_rating"])
+    lexicon, path = stored_lexicon(spark, data_dir), new_folder(spark, "sentiment-model")
+    models.train_sentiment(older, path, lexicon)
+    return models.score_sentiment(newer, path, lexicon, ["review_id", "star_rating"])
 
 
 def helpfulness_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of readers expected to find each newer review helpful."""
     older, newer = _split_at_cutoff(stored_reviews(spark, data_dir))
-    model = helpfulness.train(older)
-    model.save(new_folder(spark, "helpfulness-model"))
-    return helpfulness.score(model, newer)
+    path = new_folder(spark, "helpfulness-model")
+    models.train_helpfulness(older, path)
+    return models.score_helpfulness(newer, path)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from starsift.operators import term_reports
 from starsift.operators.centrality import word_centrality
 from starsift.operators.distributions import frequent_terms
 from starsift.operators.keyword_reports import KeywordReports
-from starsift.operators.morphology import linguistic_terms
+from starsift.operators.morphology import english_lexicon
 from starsift.operators.vocabulary import DEFAULT_THRESHOLDS, term_counts
 from starsift.plans.inputs import stored_documents, stored_lexicon, stored_reviews
 from starsift.sources.tables import read_table
@@ -19,9 +19,10 @@ def review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_terms_linguistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each review's terms, with sentence-aware splitting and base forms learned from the text."""
-    reviews, stop_words = stored_reviews(spark, data_dir), read_table(spark, data_dir, "stop_words")
-    return _joined_terms(linguistic_terms(reviews, stop_words, ["review_id"]))
+    """Each review's terms, with sentence-aware splitting and dictionary base forms."""
+    tables = ("stop_words", "noun_dictionary", "abbreviations")
+    lexicon = english_lexicon(*(read_table(spark, data_dir, name) for name in tables))
+    return _joined_terms(lexicon.terms(stored_reviews(spark, data_dir), ["review_id"]))
 
 
 def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

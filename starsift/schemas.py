@@ -80,6 +80,8 @@ SCORE_COLUMNS = tuple(SCORE_SCHEMA.names)
 ARCHIVED_LINE_SCHEMA = _schema(file_name=StringType(), line_no=LongType(), line=StringType())
 STOP_WORD_SCHEMA = _schema(word=StringType())
 LEMMA_SCHEMA = _schema(form=StringType(), lemma=StringType())
+NOUN_SCHEMA = _schema(noun=StringType(), irregular_form=StringType())
+ABBREVIATION_SCHEMA = _schema(abbreviation=StringType())
 
 # The outputs of the word-cloud stages.
 VOCABULARY_SCHEMA = _schema(word=StringType(), token_id=LongType())

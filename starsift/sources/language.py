@@ -11,7 +11,7 @@ from starsift.sources.tables import TABLE_SCHEMAS
 def read_stop_words(spark: SparkSession, path: str | None = None) -> DataFrame:
     """A table of ``word``; without a path, the English stop list that ships with Spark."""
     if path:
-        return _read_word_list(spark, path, TABLE_SCHEMAS["stop_words"])
+        return _read_word_list(spark, path, "stop_words").dropna()
     words = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
     return spark.tvf.explode(words).toDF("word")
 
@@ -19,11 +19,24 @@ def read_stop_words(spark: SparkSession, path: str | None = None) -> DataFrame:
 def read_lemmas(spark: SparkSession, path: str | None = None) -> DataFrame:
     """A table of ``form`` and ``lemma``; without a path, the common irregular plurals."""
     if path:
-        return _read_word_list(spark, path, TABLE_SCHEMAS["noun_lemmas"])
+        return _read_word_list(spark, path, "noun_lemmas").dropna()
     forms, lemmas = F.lit(list(IRREGULAR_PLURALS)), F.lit(list(IRREGULAR_PLURALS.values()))
     return spark.tvf.explode(F.map_from_arrays(forms, lemmas)).toDF("form", "lemma")
 
 
-def _read_word_list(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    file_format = "parquet" if path.rstrip("/").endswith(".parquet") else "csv"
-    return spark.read.schema(schema).format(file_format).load(path).dropna()
+def read_nouns(spark: SparkSession, path: str) -> DataFrame:
+    """A dictionary of ``noun`` and ``irregular_form``, which is null for a regular noun."""
+    return _read_word_list(spark, path, "noun_dictionary")
+
+
+def write_lemmas(lemmas: DataFrame, path: str) -> None:
+    """Save a lemma table so that ``read_lemmas`` gives it back. Fails if ``path`` exists."""
+    lemmas.select("form", "lemma").write.save(path, _format_of(path))
+
+
+def _read_word_list(spark: SparkSession, path: str, table: str) -> DataFrame:
+    return spark.read.load(path, _format_of(path), TABLE_SCHEMAS[table])
+
+
+def _format_of(path: str) -> str:
+    return "parquet" if path.rstrip("/").endswith(".parquet") else "csv"

@@ -12,6 +12,8 @@ TABLE_SCHEMAS = {
     "saved_vocabulary": schemas.VOCABULARY_SCHEMA,
     "noun_lemmas": schemas.LEMMA_SCHEMA,
     "stop_words": schemas.STOP_WORD_SCHEMA,
+    "noun_dictionary": schemas.NOUN_SCHEMA,
+    "abbreviations": schemas.ABBREVIATION_SCHEMA,
 }
 
 

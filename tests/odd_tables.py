@@ -51,6 +51,8 @@ def build() -> dict[str, list[dict]]:
         "saved_vocabulary": [{"word": word, "token_id": i} for word, i in saved.items()],
         "noun_lemmas": [{"form": form, "lemma": lemma} for form, lemma in lemmas.items()],
         "stop_words": [{"word": word} for word in ("the", "the", "does", "what", "isn't", "")],
+        "noun_dictionary": [{"noun": "book"}, {"noun": "ax", "irregular_form": "axes"}] * 2,
+        "abbreviations": [{"abbreviation": word} for word in ("e.g.", "book.", "book.", "c++.")],
     }
 
 

@@ -28,12 +28,34 @@ def test_a_word_cloud_of_one_file_is_filed_under_its_label(files, tmp_path):
     assert (tmp_path / "out" / "Home" / "5" / "tf_idf" / "_SUCCESS").exists()
 
 
-def test_base_forms_can_be_learned_from_the_input(spark, tmp_path):
-    lines = [line(review_body="lamps mice"), line(review_body="lamp mouse")]
-    files = write_files(tmp_path / "in", {"a.tsv": lines})
-    options = "--min-occurrences 2 --min-documents 2 --learn-lemmas".split()
-    main(["word-cloud", files, f"{tmp_path}/out", "--weights", f"{tmp_path}/weights", *options])
-    assert csv_lines(tmp_path / "weights")[1:] == ["1,lamp,2", "2,mouse,2"]
+def test_base_forms_are_learned_by_default_and_can_be_reused(spark, tmp_path):
+    def cloud(name, bodies, lemma_option):
+        files = write_files(tmp_path / name, {"a.tsv": [line(review_body=body) for body in bodies]})
+        options = f"--min-occurrences 2 --min-documents 2 {lemma_option} {tmp_path}/lemmas".split()
+        weights = tmp_path / f"{name}-weights"
+        main(["word-cloud", files, f"{files}-out", "--weights", str(weights), *options])
+        return csv_lines(weights)[1:]
+
+    expected = ["1,lamp,2", "2,mouse,2"]
+    assert cloud("first", ["lamps mice", "lamp mouse"], "--save-lemmas") == expected
+    assert cloud("second", ["lamps mice", "lamps mice"], "--lemmas") == expected
+
+
+def test_a_file_of_any_ending_gets_its_label(spark, tmp_path):
+    name = "shop_reviews_us_Toys_v1_00.txt"
+    folder = write_files(tmp_path / "in", {name: [line()]})
+    main(["word-cloud", f"{folder}/{name}", f"{tmp_path}/out"])
+    assert (tmp_path / "out" / "Toys" / "5").exists()
+
+
+def test_scoring_uses_the_saved_model(spark, tmp_path):
+    examples = [line(review_body="lovely"), line(review_body="awful", star_rating=1)] * 10
+    training = write_files(tmp_path / "old", {"a.tsv": examples})
+    complaint = line(review_body="awful", star_rating=None)
+    unrated = write_files(tmp_path / "new", {"a.tsv": [complaint]})
+    main(["train", "sentiment", training, f"{tmp_path}/model"])
+    main(["score", "sentiment", unrated, f"{tmp_path}/scores", "--model", f"{tmp_path}/model"])
+    assert spark.read.parquet(f"{tmp_path}/scores").first().p_positive < 0.2
 
 
 def test_a_missing_input_is_reported_in_one_line(spark, tmp_path):

@@ -10,7 +10,10 @@ from starsift.functions.english import split_english
 from starsift.functions.text import split_words, two_word_phrases
 from starsift.functions.tfidf import best_terms, score_terms
 from starsift.functions.token_ids import format_token_ids, parse_token_ids
-from starsift.operators.morphology import linguistic_terms
+from starsift.operators.morphology import english_lexicon, learn_lemmas
+from starsift.operators.terms import Lexicon, tokenize
+from starsift.plans.text import review_terms_linguistic
+from starsift.schemas import ABBREVIATION_SCHEMA, NOUN_SCHEMA
 from starsift.sources.language import read_stop_words
 from tests import brute_force
 from tests.builders import review, reviews_table
@@ -94,6 +97,9 @@ def test_sentence_aware_splitting(spark):
         "“Deluxe” ‘soft’ dog’s bed—nice👍": "deluxe soft dog bed nice",
         "one.<br /><br />Two &amp; cafe\u0301 &quot;ﬁne&quot;": "one two café fine",
         "well-made mp3 black/white": "",
+        "I ate a fig.": "i ate a fig",
+        "See fig. 3 or Fig. four": "see or four",
+        "“A fig.”<br />Dr. Hill agreed": "a fig hill agreed",
         None: "",
     }
     assert applied(spark, split_english, cases) == [words.split() for words in cases.values()]
@@ -105,5 +111,26 @@ def test_base_forms_are_learned_from_the_corpus(spark):
         "plural": "Knives does batteries, boxes; news glasses lens children unicorns",
     }
     reviews = reviews_table(spark, [review(review_id=i, review_body=b) for i, b in bodies.items()])
-    terms = dict(linguistic_terms(reviews, read_stop_words(spark), ["review_id"]).collect())
+    stop_words = read_stop_words(spark)
+    lexicon = Lexicon(stop_words, learn_lemmas(tokenize(reviews), stop_words))
+    terms = dict(lexicon.terms(reviews, ["review_id"]).collect())
     assert terms["plural"] == "knife battery box news glass lens child unicorns".split()
+
+
+def test_dictionary_base_forms_need_no_other_review(spark):
+    regular = "battery cave cafe doe glass glas new news fig leave".split()
+    nouns = [*((noun, None) for noun in regular), ("leaf", "leaves"), ("child", "children")]
+    lexicon = english_lexicon(
+        read_stop_words(spark),
+        spark.createDataFrame(nouns * 2, NOUN_SCHEMA),
+        spark.createDataFrame([("fig.",)], ABBREVIATION_SCHEMA),
+    )
+    body = "Batteries does caves (fig. 2), glass, news, leaves, children, unicorns and a fig."
+    terms = lexicon.terms(reviews_table(spark, [review(review_body=body)])).first().terms
+    assert terms == "battery cave glass news leaf child unicorns fig".split()
+
+
+def test_linguistic_terms_keep_every_odd_review(spark, odd_dir):
+    rows = review_terms_linguistic(spark, odd_dir).collect()
+    assert len(rows) == len(brute_force.read_rows(odd_dir, "reviews"))
+    assert all(row.n_terms == len(row.terms.split()) for row in rows)
