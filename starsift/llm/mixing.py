@@ -128,7 +128,7 @@ def _budgets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     leaves = checkpoint(sizes.groupBy("leaf").agg(*totals).withColumn("supply", supply))
 
     wanted = F.ifnull(F.lit(recipe.total_tokens), F.floor(F.sum("n_tokens") * recipe.corpus_share))
-    budgets = leaves.agg(F.array().cast("array<string>"), F.least(wanted, F.sum("supply")))
+    total = leaves.agg(F.least(wanted, F.sum("supply"))).first()[0] or 0
     for depth, weight in enumerate(weights):
         nodes = (
             leaves.where(F.col("supply") > 0)
@@ -136,7 +136,10 @@ def _budgets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
             .agg(F.sum("supply").alias("supply"), F.max(weight).alias("weight"))
             .withColumn("parent", F.slice("node", 1, depth))
         )
-        budgets = _share_out(nodes.join(budgets.toDF("parent", "available"), "parent"))
+        if depth == 0:
+            budgets = _share_out(nodes.withColumn("available", F.lit(total)))
+        else:
+            budgets = _share_out(nodes.join(budgets.toDF("parent", "available"), "parent"))
     return leaves.join(budgets.toDF("leaf", "budget"), "leaf", "left").fillna(0, ["budget"])
 
 
