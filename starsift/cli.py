@@ -3,6 +3,7 @@
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +58,11 @@ def _word_cloud(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         filesystem.require_absent(spark, args.weights)
     lexicon = _lexicon(spark, args, learn=filesystem.exists(spark, args.input))
     thresholds = Thresholds(args.min_occurrences, args.min_documents)
-    weights = args.job(spark, args.input, args.output, lexicon, args.rating, thresholds, args.words)
+    if args.per_file:
+        job = partial(word_cloud.make_word_clouds_per_file, resume=args.resume)
+    else:
+        job = word_cloud.resume_word_cloud if args.resume else word_cloud.make_word_cloud
+    weights = job(spark, args.input, args.output, lexicon, args.rating, thresholds, args.words)
     if args.weights:
         write_report(weights, args.weights)
     return weights
@@ -166,12 +171,6 @@ def _add_word_cloud_options(parser: argparse.ArgumentParser) -> None:
     add("--min-documents", type=int, default=DEFAULT_THRESHOLDS.min_documents)
     add("--words", type=int, default=CLOUD_WORDS, help="words per cloud")
     add("--weights", help="also write the final weights here, as one CSV file")
+    add("--per-file", action="store_true", help="one cloud for each file")
+    add("--resume", action="store_true", help="finish a run that was stopped")
     _add_language_options(parser)
-
-    parser.set_defaults(job=word_cloud.make_word_cloud)
-    mode = parser.add_mutually_exclusive_group()
-    for flag, job, description in (
-        ("--per-file", word_cloud.make_word_clouds_per_file, "one cloud for each file"),
-        ("--resume", word_cloud.resume_word_cloud, "finish a run that was stopped"),
-    ):
-        mode.add_argument(flag, dest="job", action="store_const", const=job, help=description)

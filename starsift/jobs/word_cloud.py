@@ -10,6 +10,7 @@
 A run that stops can be finished from the stages that it completed.
 """
 
+import hashlib
 import uuid
 from collections.abc import Sequence
 
@@ -151,6 +152,46 @@ class WordCloudRun:
         return decode_votes(self.score_encoded(), self.read(VOCABULARY), n)
 
 
+class PerFileRun(WordCloudRun):
+    """A run that adds one corpus per file to stage folders which other runs share.
+
+    Spark's completion marker in such a folder may be another run's. This run therefore records its
+    finished stages under ``_runs``, in a folder named by a digest of its input files and rating.
+    """
+
+    def __init__(self, documents: DataFrame, folder: str, rating: int):
+        labels = {"corpus_label": corpus_label(F.col("file_name")), "rating": F.lit(rating)}
+        super().__init__(documents.sparkSession, folder, ["file_name"], **labels)
+        self._documents, self._rating = documents, rating
+        digest = hashlib.sha256(repr((sorted(documents.inputFiles()), rating)).encode())
+        self._record = f"{folder}/_runs/{digest.hexdigest()}"
+
+    def is_finished(self, stage: str) -> bool:
+        return filesystem.exists(self._spark, f"{self._record}/{stage}")
+
+    def write(self, stage: str, rows: DataFrame) -> None:
+        if not self.is_finished(stage):
+            super().write(stage, rows)
+            filesystem.touch(self._spark, f"{self._record}/{stage}")
+
+    def outputs(self, stage: str) -> list[str]:
+        """The folders of ``stage`` that exist for any of this run's files."""
+        pattern = f"{self.path(stage)}/corpus_label=*/rating={self._rating}"
+        written = filesystem.partition_folders(self._spark, pattern, "file_name")
+        own = self._documents.select("file_name").where(F.col("file_name").isin(list(written)))
+        return [written[row.file_name] for row in own.distinct().collect()]
+
+    def require_new(self) -> None:
+        filesystem.require_absent(self._spark, *self.outputs("*"), self._record)
+
+    def set_aside_unfinished(self) -> None:
+        """Hide what a stopped stage left, under names that readers of the stage skip."""
+        for stage in STAGES:
+            for folder in [] if self.is_finished(stage) else self.outputs(stage):
+                hidden = f"{folder.rpartition('/')[0]}/_partial-{uuid.uuid4().hex}"
+                filesystem.rename(self._spark, folder, hidden)
+
+
 def read_documents(
     spark: SparkSession,
     input_path: str,
@@ -215,18 +256,23 @@ def make_word_clouds_per_file(
     rating: int = DEFAULT_RATING,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     n: int = CLOUD_WORDS,
+    resume: bool = False,
 ) -> DataFrame:
     """One cloud for each file of a folder, or for a single file, all in the same passes.
 
     Outputs go to ``<output_root>/<stage>/corpus_label=../rating=../file_name=..``, so files with
-    equal labels stay apart. Fails if one of the files already has outputs for this rating.
+    equal labels stay apart. Fails if one of the files already has outputs for this rating, unless
+    ``resume`` is set: then a stopped run's finished stages stay, and the others are written.
     """
     documents = read_documents(spark, input_path, lexicon, rating, ["file_name", "review_id"])
-    _require_new_corpora(spark, documents, f"{output_root}/*/corpus_label=*/rating={rating}")
-    label = corpus_label(F.col("file_name"))
-    run = WordCloudRun(spark, output_root, ["file_name"], corpus_label=label, rating=F.lit(rating))
+    run = PerFileRun(documents, output_root, rating)
+    if resume:
+        run.set_aside_unfinished()
+    else:
+        run.require_new()
+    label = corpus_label(F.col("file_name")).alias("corpus_label")
     clouds = run.run_all(documents, thresholds, n)
-    return clouds.select("file_name", label.alias("corpus_label"), "position", "word", "votes")
+    return clouds.select("file_name", label, "position", "word", "votes")
 
 
 def make_category_clouds(reviews: DataFrame, output_path: str, lexicon: Lexicon) -> DataFrame:
@@ -237,11 +283,3 @@ def make_category_clouds(reviews: DataFrame, output_path: str, lexicon: Lexicon)
     grouped = clouds.repartition(shuffle_partitions(clouds.sparkSession), *corpus)
     write_parts(grouped.sortWithinPartitions(*corpus, "position"), output_path, corpus, header=True)
     return clouds
-
-
-def _require_new_corpora(spark: SparkSession, documents: DataFrame, pattern: str) -> None:
-    written = filesystem.partition_values(spark, pattern, "file_name")
-    if written:
-        clash = documents.select("file_name").where(F.col("file_name").isin(written)).first()
-        if clash:
-            raise FileExistsError(f"output already exists for {clash.file_name}")

@@ -55,7 +55,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def partition_values(spark: SparkSession, pattern: str, column: str) -> set[str]:
-    """The values of the ``column=value`` subfolders of all folders that match ``pattern``."""
+def touch(spark: SparkSession, path: str) -> None:
+    files, location = resolve(spark, path)
+    files.createNewFile(location)
+
+
+def partition_folders(spark: SparkSession, pattern: str, column: str) -> dict[str, str]:
+    """By value, the ``column=value`` subfolders of all folders that match ``pattern``."""
     folders = glob(spark, f"{pattern}/{column}=*")
-    return {unquote(base_name(folder).removeprefix(f"{column}=")) for folder in folders}
+    return {unquote(base_name(folder).removeprefix(f"{column}=")): folder for folder in folders}

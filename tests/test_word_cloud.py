@@ -115,6 +115,19 @@ def test_files_with_equal_labels_keep_their_own_outputs(spark, lexicon, tmp_path
         run(films)
 
 
+def test_a_stopped_run_per_file_is_finished_without_doubling_rows(spark, lexicon, tmp_path):
+    folder = write_files(tmp_path / "in", {"a.tsv": LINES, "b.tsv": LINES})
+    output, arguments = tmp_path / "out", (spark, folder, f"{tmp_path}/out", lexicon, 5, TWICE)
+    clouds = word_cloud.make_word_clouds_per_file(*arguments).collect()
+    # As if the job had died while writing its last stage.
+    next(output.glob(f"_runs/*/{VOTES}")).unlink()
+    encoded = file_stamps(output / ENCODED)
+
+    assert_rows(word_cloud.make_word_clouds_per_file(*arguments, resume=True), clouds)
+    assert file_stamps(output / ENCODED) == encoded
+    assert spark.read.csv(str(output / VOTES)).count() == 2 * len(WEIGHTS)
+
+
 def test_each_category_and_rating_gets_a_folder(spark, lexicon, tmp_path):
     rows = [review(review_body="lamp " * 4)] * 5 + [review(review_body="lamp", star_rating=9)]
     word_cloud.make_category_clouds(reviews_table(spark, rows), f"{tmp_path}/out", lexicon)
