@@ -48,7 +48,8 @@ class Salting:
         """Give each row of a hot key one of the salts."""
         if self._is_hot is None:
             return rows
-        salt = F.pmod(F.hash(*rows.columns), F.lit(self._n_salts))
+        hashable = [name.replace("`", "``") for name, kind in rows.dtypes if "map<" not in kind]
+        salt = F.pmod(F.hash(*(f"`{name}`" for name in hashable)), F.lit(self._n_salts))
         return rows.withColumn(_SALT, F.when(self._is_hot, salt).otherwise(0))
 
     def join(self, split_rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
