@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.operators.ordering import with_index
+from starsift.operators.skew import join_lookup
 from starsift.sources.scratch import stage
 
 TURNS_PER_PART = 1024
@@ -59,10 +60,12 @@ def format_conversations(
         text.alias("text"),
     )
     placed = _place_turns(turns, turns_per_part)
-    kept = placed.join(_maximal_parts(placed), _PART).join(turns.dropDuplicates(_TURN), _TURN)
-    in_order = F.array_sort(F.collect_list(F.struct("position", "role", "text")))
-    parts = kept.groupBy(*_PART, "n_copies").agg(in_order.alias("turns"))
-    return parts.select(
+    # Only very long conversations have later parts, so texts are seldom shuffled to learn theirs.
+    later_parts = placed.where(F.col("part") > 0).select(*_TURN, "part")
+    parted = join_lookup(turns, later_parts, _TURN, "left").fillna(0, ["part"])
+    in_order = F.sort_array(F.collect_set(F.struct("turn", F.hex("digest"), "role", "text")))
+    parts = parted.groupBy(_PART).agg(in_order.alias("turns"))
+    return parts.join(_maximal_parts(placed), _PART).select(
         "conversation.conv_id",
         "part",
         F.size("turns").alias("n_turns"),
