@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import row_of_items, to_lists
@@ -52,6 +52,10 @@ class Settings:
         if self.smoothing <= 0:
             raise ValueError("the smoothing must be positive")
 
+    @property
+    def shape(self) -> tuple[int, ...]:
+        return (self.clustering.n_classes,) * self.order
+
 
 @dataclass(frozen=True)
 class ClassModel:
@@ -61,6 +65,22 @@ class ClassModel:
     ngrams: np.ndarray
     settings: Settings
 
+    def save(self, path: str) -> None:
+        """Write both kinds of counts as Parquet under a new ``path``."""
+        self.words.write.parquet(f"{path}/words")
+        cells = np.argwhere(self.ngrams)
+        rows = zip(cells.tolist(), self.ngrams[tuple(cells.T)].astype(int).tolist())
+        ngrams = self.words.sparkSession.createDataFrame(rows, "classes array<int>, n bigint")
+        ngrams.write.parquet(f"{path}/ngrams")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, settings: Settings = Settings()) -> "ClassModel":
+        """Read a saved model. ``settings`` must have the order and classes it was fitted with."""
+        ngrams = np.zeros(settings.shape)
+        for classes, n in spark.read.parquet(f"{path}/ngrams").collect():
+            ngrams.flat[np.ravel_multi_index(classes, settings.shape)] = n
+        return cls(spark.read.parquet(f"{path}/words"), ngrams, settings)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Score further documents, with the columns of ``fit_and_score`` except ``held_out``."""
         return self._scores(_tag(docs.select("doc_id", "text"), self.words, self.settings))
@@ -124,14 +144,13 @@ def fit_and_score(
     texts = docs.select("doc_id", F.ifnull(held_out, F.lit(False)).alias("held_out"), "text")
     words = stage(cluster_words(texts.where(~F.col("held_out")), settings.clustering))
     tagged = _tag(texts, words, settings)
-    shape = (settings.clustering.n_classes,) * settings.order
 
     def ngram_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for classes in balanced((batch["classes"] for batch in batches), _CLASSES_PER_STEP):
-            yield _ngrams(classes, shape)[0]
+            yield _ngrams(classes, settings.shape)[0]
 
     training = tagged.where(~F.col("held_out")).select("classes")
-    model = ClassModel(words, count_cells(training, ngram_cells, shape), settings)
+    model = ClassModel(words, count_cells(training, ngram_cells, settings.shape), settings)
     return model, model._scores(tagged)
 
 

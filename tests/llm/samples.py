@@ -11,7 +11,8 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _WORDS = """the of and to in that was with for on as by at from they which were river morning garden
 window letter village market winter mountain teacher kitchen evening station bridge harbor forest
 walked opened carried found watched built followed painted crossed remembered quiet narrow bright
-old small heavy green early distant warm people children horses stories houses boats roads""".split()
+old small heavy green early distant warm people children horses stories houses boats
+roads""".split()
 
 
 def prose(seed: int, n_words: int = 120) -> str:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.llm import queries
-from starsift.llm.language_model import Settings, fit_and_score
+from starsift.llm.language_model import ClassModel, Settings, fit_and_score
 from starsift.llm.word_classes import BOUNDARY, RARE, Clustering, class_bigrams, exchange
 from tests.comparison import assert_rows
 from tests.llm.samples import documents, odd_rows, words_of
@@ -50,7 +50,7 @@ def test_exchange_ends_where_no_single_move_helps():
     assert max(map(likelihood, moves)) == pytest.approx(likelihood(classes))
 
 
-def test_classes_and_scores_of_a_known_grammar(spark):
+def test_classes_and_scores_of_a_known_grammar(spark, tmp_path):
     rows = cyclic_rows()
     docs = documents(spark, rows).repartition(3)
     # Most words go through the join, and a word's rows are spread over several batches.
@@ -86,7 +86,8 @@ def test_classes_and_scores_of_a_known_grammar(spark):
 
     expected = [(doc_id, score(text)) for doc_id, text in rows]
     assert_rows(scores.select("doc_id", "score"), expected)
-    all_broadcast = replace(model, settings=SMALL)
+    model.save(f"{tmp_path}/model")
+    all_broadcast = ClassModel.load(spark, f"{tmp_path}/model", SMALL)
     assert_rows(all_broadcast.score(docs).select("doc_id", "score"), expected)
 
 
