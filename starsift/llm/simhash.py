@@ -60,14 +60,17 @@ def drop_near_duplicates(
     text and then by the other columns, so the choice does not depend on the order of the rows.
     """
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
-    keyed = docs.withColumn(key, document_key())
-    prints = keyed.select(key, fingerprint("text", shingle_words).alias("fingerprint"))
+    prints = docs.select(document_key(), fingerprint("text", shingle_words))
+    prints = prints.toDF(key, "fingerprint")
     copies = _with_groups(prints.groupBy("fingerprint").agg(F.min(key).alias(key)), radius)
-    keepers = copies.groupBy("group").agg(F.min(key).alias(key))
+    keepers = copies.groupBy("group").agg(F.min(key).alias(key)).drop("group")
 
+    # The window and the join share one shuffle of the texts, provided that the keys have the very
+    # same type and that it is no semi-join, which Spark would move below the window.
+    keyed = docs.withColumn(key, document_key().cast(keepers.schema[key].dataType))
     repeats = Window.partitionBy(key).orderBy(F.xxhash64(F.struct("*").cast("string")))
     distinct = keyed.withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1)
-    return distinct.join(keepers, key, "left_semi").drop(key, place)
+    return distinct.join(keepers, key).drop(key, place)
 
 
 def _with_groups(copies: DataFrame, radius: int) -> DataFrame:
