@@ -6,7 +6,6 @@ filler uses the same few tokens again and again. What counts as ordinary depends
 so each language or script has its own band.
 """
 
-import math
 import string
 from collections import Counter
 from collections.abc import Iterator, Mapping

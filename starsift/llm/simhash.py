@@ -4,7 +4,6 @@ Similar texts get fingerprints that differ in few bits. Documents whose fingerpr
 radius are linked, and all documents that links connect form a group.
 """
 
-from collections.abc import Iterator
 from itertools import islice, repeat
 
 import numpy as np
