@@ -1,13 +1,15 @@
 """Public tokenizer vocabularies, applied to batches of text with bounded memory.
 
-No token of the supported vocabularies reaches across a *safe boundary*: a single space between two
-other characters. Text can therefore be cut there and encoded piece by piece, with exactly the ids
-that the library gives for the whole. Long texts are cut into segments so that batches have an even
-size, and segments into words so that the library is seldom asked about the same word twice.
+No token of the supported vocabularies reaches across a *safe boundary*: the place between a visible
+character and a space or line feed. Text can therefore be cut there and encoded piece by piece, with
+exactly the ids that the library gives for the whole. Long texts are cut into segments so that
+batches have an even size, and segments into words so that the library is seldom asked about the
+same word twice. Text in a script without spaces is cut into lines.
 """
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import chain
@@ -32,11 +34,17 @@ SEGMENT_BYTES = 64 * 1024
 
 _CALL_BYTES = 16 * 1024
 _MEMO_BYTES = 32 * 1024 * 1024
-_SPACE = ord(" ")
+_SPACE, _LINE_FEED = b" \n"
 # How SentencePiece writes a space. It treats the same character in a text as one.
 _SPACE_MARK = "▁"
-# By first UTF-8 byte: whether a character may be a control character or Unicode white space.
-_MAY_BE_BLANK = np.isin(np.arange(256), [*range(_SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
+# The protocol buffer "normalizer_spec { add_dummy_prefix: false }", to be appended to a model.
+_NO_ADDED_SPACE = b"\x1a\x02\x18\x00"
+# What a library may take for white space beyond ASCII, as UTF-8 read into one number each.
+_WIDE_BLANKS = [
+    int.from_bytes(char.encode(), "big")
+    for char in map(chr, range(0x80, 0x3001))
+    if char.isspace() or char in (_SPACE_MARK, "\N{MONGOLIAN VOWEL SEPARATOR}")
+]
 
 # The token ids of some texts end to end, and the offsets that delimit the texts.
 Encoded = tuple[np.ndarray, np.ndarray]
@@ -48,17 +56,20 @@ class SentencePieces:
     """A ``.model`` file of the sentencepiece library."""
 
     content: bytes = field(repr=False)
-    restores_space = True
 
     def __post_init__(self) -> None:
-        processor = self._processor()
+        processor, probe = self._processor(), "a  b\n c "
         pieces = processor.id_to_piece(list(range(len(processor))))
-        marks_start = processor.encode("a", out_type=str)[0].startswith(_SPACE_MARK)
-        if not marks_start or any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces):
-            raise ValueError("expected a model that marks word starts and has no multi-word pieces")
+        spans_words = re.compile(rf"[^\s{_SPACE_MARK}][\n{_SPACE_MARK}]").search
+        if processor.decode(processor.encode(probe)) != probe or any(map(spans_words, pieces)):
+            raise ValueError("expected a model that keeps white space and has no multi-word pieces")
+
+    def adds_space(self) -> bool:
+        """Whether the library puts a space before each text. ``encoder`` leaves that out."""
+        return self._processor().encode("a", out_type=str)[0].startswith(_SPACE_MARK)
 
     def encoder(self) -> BatchEncoder:
-        processor = self._processor()
+        processor = self._processor(_NO_ADDED_SPACE)
         return lambda texts: _flatten(processor.encode(_strings(texts), num_threads=1))
 
     def fallback_ids(self) -> list[int]:
@@ -67,8 +78,8 @@ class SentencePieces:
         pieces = [f"<0x{byte:02X}>" for byte in range(256) if not bytes([byte]).isspace()]
         return [processor.unk_id(), *processor.piece_to_id(pieces)]
 
-    def _processor(self) -> sentencepiece.SentencePieceProcessor:
-        return sentencepiece.SentencePieceProcessor(model_proto=self.content)
+    def _processor(self, overrides: bytes = b"") -> sentencepiece.SentencePieceProcessor:
+        return sentencepiece.SentencePieceProcessor(model_proto=self.content + overrides)
 
 
 @dataclass(frozen=True)
@@ -76,7 +87,6 @@ class BytePairs:
     """A ``.json`` file of the tokenizers library that holds a byte-level vocabulary."""
 
     content: bytes = field(repr=False)
-    restores_space = False
 
     def __post_init__(self) -> None:
         settings = json.loads(self.content)
@@ -84,12 +94,15 @@ class BytePairs:
         splits_bytes = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
         changes_text = settings["normalizer"] or splitter.get("add_prefix_space")
         takes_spaces = any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
+            re.search(r"\s", token["content"]) or token["lstrip"] or token["rstrip"]
             for token in settings["added_tokens"]
         )
         if not splits_bytes or changes_text or takes_spaces:
             raise ValueError("expected a byte-level vocabulary whose tokens spell the text exactly")
 
+    def adds_space(self) -> bool:
+        return False
+
     def encoder(self) -> BatchEncoder:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -106,7 +119,7 @@ class BytePairs:
             # encoded as one, and told apart again by the number of bytes in each token.
             data, offsets = to_buffer(texts)
             seams = safe_boundaries(data, offsets[[0, -1]])
-            joined = from_buffer(data, np.setdiff1d(offsets, np.setdiff1d(seams, offsets - 1)))
+            joined = from_buffer(data, np.setdiff1d(offsets, seams))
             encodings = tokenizer.encode_batch_fast(_strings(joined), add_special_tokens=False)
             ids, _ = _flatten([encoding.ids for encoding in encodings])
             return ids, np.searchsorted(offsets_of(widths[ids]), offsets)
@@ -145,13 +158,23 @@ def _flatten(lists: list[list[int]]) -> Encoded:
 
 
 def safe_boundaries(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The byte positions of spaces at which the texts of a buffer may be cut."""
-    is_space = np.append(data == _SPACE, False)
-    is_space[offsets] = is_space[offsets - 1] = False
-    spaces = np.flatnonzero(is_space)
-    before, mark = data[spaces - 1], _SPACE_MARK.encode()
-    follows_mark = (before == mark[-1]) & (data[spaces - 2] == mark[-2])
-    return spaces[(before != _SPACE) & ~follows_mark & ~_MAY_BE_BLANK[data[spaces + 1]]]
+    """The byte positions inside the texts of a buffer at which they may be cut."""
+    is_cut = np.append((data == _SPACE) | (data == _LINE_FEED), False)
+    is_cut[1:] &= data > _SPACE
+    is_cut[offsets] = False
+    after_wide = 1 + np.flatnonzero(is_cut[1:] & (data >= 0x80))
+    last_bytes = np.zeros_like(after_wide)
+    for back in range(3):
+        last_bytes += data.take(after_wide - 1 - back, mode="clip").astype(int) << (8 * back)
+        is_cut[after_wide[np.isin(last_bytes, _WIDE_BLANKS)]] = False
+    return np.flatnonzero(is_cut)
+
+
+def _cut(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The pieces between ``cuts``, and the offsets of each text's pieces."""
+    cuts_before = np.searchsorted(cuts, offsets)
+    pieces = from_buffer(data, np.insert(cuts, cuts_before, offsets))
+    return pieces, cuts_before + np.arange(len(offsets))
 
 
 class Encoder:
@@ -167,7 +190,7 @@ class Encoder:
         batch_bytes: int = BATCH_BYTES,
         segment_bytes: int = SEGMENT_BYTES,
     ):
-        self._vocabulary = vocabulary
+        self._vocabulary, self._adds_space = vocabulary, vocabulary.adds_space()
         self._batch_bytes, self._segment_bytes = batch_bytes, segment_bytes
         self._library: BatchEncoder | None = None
         self._words = pa.array([], pa.large_string())
@@ -195,30 +218,23 @@ class Encoder:
     def _segments(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Cut each long text at the first safe boundary after every so many bytes."""
         data, offsets = to_buffer(texts)
+        if self._adds_space:
+            has_text = np.diff(offsets) > 0
+            data = np.insert(data, offsets[:-1][has_text], _SPACE)
+            offsets = offsets + offsets_of(has_text)
         cuts = [np.zeros(0, np.int64)]
         for text in np.flatnonzero(np.diff(offsets) > self._segment_bytes):
             start, end = offsets[text : text + 2]
             safe = safe_boundaries(data[start:end], np.array([0, end - start]))
             cuts.append(start + safe[np.diff(safe // self._segment_bytes, prepend=0) > 0])
-        return self._cut(data, offsets, np.concatenate(cuts))
-
-    def _cut(
-        self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray
-    ) -> tuple[pa.Array, np.ndarray]:
-        """Pieces that can be encoded on their own, and the offsets of each text's pieces."""
-        cuts_before = np.searchsorted(cuts, offsets)
-        if self._vocabulary.restores_space:
-            data, offsets = np.delete(data, cuts), offsets - cuts_before
-            cuts = cuts - np.arange(len(cuts))
-        pieces = from_buffer(data, np.insert(cuts, cuts_before, offsets))
-        return pieces, cuts_before + np.arange(len(offsets))
+        return _cut(data, offsets, np.concatenate(cuts))
 
     def _look_up(self, segments: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per batch of segments: each word's entry in the memo, and each segment's first word."""
         for batch in balanced([segments], self._batch_bytes):
             self._trim()
             data, offsets = to_buffer(batch)
-            words, first_words = self._cut(data, offsets, safe_boundaries(data, offsets))
+            words, first_words = _cut(data, offsets, safe_boundaries(data, offsets))
             coded = words.dictionary_encode()
             # The batch has fewer words than the memo, so the hash table is built on its side.
             in_batch = positions_in(self._words, coded.dictionary)

@@ -7,13 +7,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starsift.llm import queries
-from starsift.llm.batches import even_ranges
+from starsift.llm.batches import even_ranges, to_buffer
 from starsift.llm.token_counts import count_tokens
-from starsift.llm.vocabularies import Encoder, read_vocabulary
+from starsift.llm.vocabularies import Encoder, read_vocabulary, safe_boundaries
 from tests.comparison import assert_rows
 from tests.llm.samples import documents, odd_rows
 
 FRAGMENTS = [*" " * 5, *"\n\r\t  　\x85▁aé1.'日😀", "the", "'s", "<|endoftext|>"]
+FRAGMENTS += [*"\n\n\x1c\x00\u180e\u2028。;", "<s>"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 
 
@@ -35,6 +36,11 @@ def test_cutting_never_changes_ids(request, monkeypatch, kind, piece_library, by
     check()
 
 
+def test_text_without_spaces_is_cut_into_lines():
+    data, offsets = to_buffer(pa.array(["日本。\n\n語\u3000\nx\n", "\ny"]))
+    assert safe_boundaries(data, offsets).tolist() == [9, 19]
+
+
 @given(st.lists(st.integers(0, 50)), st.integers(1, 100))
 def test_batches_cover_all_rows_and_stay_near_the_limit(sizes, limit):
     ranges = list(even_ranges(np.array(sizes, int), limit))
