@@ -7,6 +7,7 @@ batches have an even size, and segments into words so that the library is seldom
 same word twice. Text in a script without spaces is cut into lines.
 """
 
+import base64
 import json
 import os
 import re
@@ -18,6 +19,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 import tokenizers
 from pyspark.sql import SparkSession
 
@@ -39,6 +41,8 @@ _SPACE, _LINE_FEED = b" \n"
 _SPACE_MARK = "▁"
 # The protocol buffer "normalizer_spec { add_dummy_prefix: false }", to be appended to a model.
 _NO_ADDED_SPACE = b"\x1a\x02\x18\x00"
+# How GPT-2 splits text before merging bytes. Rank files don't hold their pattern.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # What a library may take for white space beyond ASCII, as UTF-8 read into one number each.
 _WIDE_BLANKS = [
     int.from_bytes(char.encode(), "big")
@@ -133,7 +137,32 @@ class BytePairs:
         return [token for token in ids if "\N{REPLACEMENT CHARACTER}" in tokenizer.decode([token])]
 
 
-Vocabulary = SentencePieces | BytePairs
+@dataclass(frozen=True)
+class ByteRanks:
+    """A ``.tiktoken`` rank file made for GPT-2's split pattern. It has no special tokens."""
+
+    content: bytes = field(repr=False)
+
+    def adds_space(self) -> bool:
+        return False
+
+    def encoder(self) -> BatchEncoder:
+        encoding = tiktoken.Encoding(
+            "ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=self._ranks(), special_tokens={}
+        )
+        return lambda texts: _flatten(list(map(encoding.encode_ordinary, _strings(texts))))
+
+    def fallback_ids(self) -> list[int]:
+        """The tokens that hold only part of a character."""
+        texts = {rank: token.decode(errors="replace") for token, rank in self._ranks().items()}
+        return [rank for rank, text in texts.items() if "\N{REPLACEMENT CHARACTER}" in text]
+
+    def _ranks(self) -> dict[bytes, int]:
+        lines = map(bytes.split, self.content.splitlines())
+        return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
+Vocabulary = SentencePieces | BytePairs | ByteRanks
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
@@ -142,9 +171,9 @@ def read_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
     The content travels with the job, so executors need no copy of the file.
     """
     path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), name)
-    kinds = {".model": SentencePieces, ".json": BytePairs}
+    kinds = {".model": SentencePieces, ".json": BytePairs, ".tiktoken": ByteRanks}
     if path.suffix not in kinds:
-        raise ValueError(f"expected a .model or .json tokenizer file: {path}")
+        raise ValueError(f"expected a .model, .json or .tiktoken tokenizer file: {path}")
     return kinds[path.suffix](path.read_bytes())
 
 

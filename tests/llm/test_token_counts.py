@@ -36,6 +36,15 @@ def test_cutting_never_changes_ids(request, monkeypatch, kind, piece_library, by
     check()
 
 
+def test_a_rank_file_gives_the_ids_of_the_same_vocabulary(tokenizer_dir, byte_pairs, byte_pair_ids):
+    ranks = read_vocabulary("byte_bpe_50k.tiktoken", tokenizer_dir)
+    texts = [(text or "").replace("<|endoftext|>", "") for _, text in odd_rows()]
+    ids, offsets = Encoder(ranks).ids(pa.array(texts))
+    expected = list(map(byte_pair_ids, texts))
+    assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
+    assert ranks.fallback_ids() == byte_pairs.fallback_ids()
+
+
 def test_text_without_spaces_is_cut_into_lines():
     data, offsets = to_buffer(pa.array(["日本。\n\n語\u3000\nx\n", "\ny"]))
     assert safe_boundaries(data, offsets).tolist() == [9, 19]
