@@ -44,20 +44,22 @@ def judge_pages(
     ``pages`` has a ``url`` and ``html``. The longest fitting rule decides, and of equally long ones
     the first. If none fits, ``rule`` is null and the verdict is that of ``judge_hosts`` on the
     links between the hosts. ``seeds`` has the columns ``domain`` and ``is_trusted``. A seed covers
-    its subdomains; the longest wins, and a domain listed both ways is blocked.
+    its subdomains; the longest wins, and a domain listed both ways is blocked. Rules see the host
+    as it is written, whereas seeds and links ignore a user name, a port and a final dot.
 
     A null url, or one without ``://``, has an empty host and path and no score, and is allowed.
     Null html has no links. Repeated pages add no weight and get the same verdict, and an empty
     table stays empty.
     """
     pages = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
-    judged = unused_name(pages, "judged")
+    server, judged = unused_name(pages, "server"), unused_name(pages, "judged")
+    pages = pages.withColumn(server, _server(F.col("host")))
     with staged(host_links(pages)) as links:
-        names = pages.select("host").union(links.select("target")).where(F.col("host") != "")
-        with staged(_with_seed_labels(names.distinct(), seeds)) as hosts:
+        names = pages.select(server).union(links.select("target")).toDF("host").distinct()
+        with staged(_with_seed_labels(names.where(F.col("host") != ""), seeds)) as hosts:
             scores = judge_hosts(hosts, links, settings)
-            scores = scores.select("host", F.struct("trust", "distrust", "blocked").alias(judged))
-            pages = join_lookup(pages, scores, ["host"], "left")
+            scores = scores.select("host", F.struct("trust", "distrust", "blocked"))
+            pages = join_lookup(pages, scores.toDF(server, judged), [server], "left")
 
     rule, host = _longest_rule(rules, F.col("host"), F.col("path")), F.col(judged)
     results = {
@@ -66,7 +68,7 @@ def judge_pages(
         "trust": F.zeroifnull(host["trust"]),
         "distrust": F.zeroifnull(host["distrust"]),
     }
-    return pages.withColumns(results).drop(judged)
+    return pages.withColumns(results).drop(server, judged)
 
 
 def url_host(url: Column) -> Column:
@@ -82,14 +84,21 @@ def url_path(url: Column) -> Column:
 def host_links(pages: DataFrame) -> DataFrame:
     """The distinct ``(source, target)`` pairs of different hosts that an anchor connects."""
     targets = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST), 1))
+    source, target = F.col("source"), F.col("target")
     return (
-        pages.select(url_host(F.col("url")).alias("source"), F.explode(targets).alias("target"))
-        .withColumn("target", _lower_ascii(F.col("target")))
-        .where((F.col("source") != "") & (F.col("source") != F.col("target")))
+        pages.select(_server(url_host(F.col("url"))).alias("source"), targets.alias("targets"))
+        .select(source, F.explode_outer("targets").alias("target"))
+        .withColumn("target", _server(_lower_ascii(target)))
+        .where((source != "") & (target != "") & (source != target))
         .distinct()
     )
 
 
+def _server(host: Column) -> Column:
+    """``host`` without the parts that would let one server appear under many names."""
+    return F.regexp_replace(host, r"^.*@|\.?:\d*$|\.$", "")
+
+
 def _lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 

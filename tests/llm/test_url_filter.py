@@ -68,6 +68,17 @@ def test_distrust_reaches_those_who_link_to_spam_and_not_its_targets(spark):
     assert {row.host for row in judged if row.trust > 0} == {"good", "friend"}
 
 
+def test_a_port_user_or_final_dot_does_not_hide_a_host(spark):
+    spellings = ["spam.net:8080", "good.net@spam.net", "spam.net.", "me:pw@www.spam.net.:80"]
+    links = [(host, host) for host in [*spellings, "spam.net@good.net"]]
+    pages = pages_of(spark, [*links, ("farm:81", "spam.net:443"), ("farm", ":80")])
+    assert_rows(host_links(pages), [("farm", "spam.net")])
+
+    seeds = spark.createDataFrame([("spam.net", False)], SEEDS)
+    judged = judge_pages(pages, seeds, settings=Propagation(tolerance=0.1)).collect()
+    assert {row.host for row in judged if row.verdict == "block"} == {*spellings, "farm:81", "farm"}
+
+
 def test_scores_solve_the_pagerank_equations_around_a_hub(spark, nothing_fits):
     noise, hosts = random.Random(0), [f"h{n}" for n in range(30)]
     links = {tuple(noise.sample(hosts, 2)) for _ in range(90)} | {(h, "h0") for h in hosts[5:]}
