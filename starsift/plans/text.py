@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starsift.operators import term_reports
 from starsift.operators.centrality import word_centrality
 from starsift.operators.distributions import frequent_terms
+from starsift.operators.examples import example_reviews
 from starsift.operators.keyword_reports import KeywordReports
 from starsift.operators.morphology import english_lexicon
 from starsift.operators.vocabulary import DEFAULT_THRESHOLDS, term_counts
@@ -87,7 +88,7 @@ def keyword_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_example_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each word and category, the three reviews in which the word scores highest."""
-    return _keyword_reports(spark, data_dir).examples()
+    return example_reviews(stored_reviews(spark, data_dir), stored_lexicon(spark, data_dir))
 
 
 def keyword_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
