@@ -111,6 +111,12 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load_summary(ingest.load_review_files(spark, args.input, args.output))
 
 
+def _reach(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add sketches of new review files to a table; shows the distinct customers and products."""
+    reach = ingest.sketch_review_files(spark, args.input, args.output)
+    return reach.orderBy(reach["level"] != "total", "level", "product_category", "review_year")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a folder of Parquet tables and store its result as Parquet."""
     filesystem.require_absent(spark, args.output)
@@ -141,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     per_file.add_argument("--name-contains", default=SELECTED_FILES, help="read only such files")
     _add_word_cloud_options(add("word-cloud", _word_cloud))
     add("load", _load)
+    add("reach", _reach)
     add("train", _train)
     add("score", _score).add_argument("--model", required=True, help="output of the train command")
     add("query", _query)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.operators.distributions import estimate_reach, reach_sketches
 from starsift.operators.quality import check_lines
 from starsift.schemas import LOADED_REVIEW_SCHEMA
 from starsift.sources.review_files import read_reviews
@@ -10,6 +11,11 @@ from starsift.sources.versioned import NO_VERSION, AppendTable
 
 CLEAN, QUARANTINE = "clean", "quarantine"
 
+_SKETCH_SCHEMA = """
+    file_name string, product_category string, review_year int, n_reviews bigint,
+    customers binary, products binary
+"""
+
 
 def load_review_files(spark: SparkSession, input_path: str, table_path: str) -> DataFrame:
     """Append the typed rows of the files that the table doesn't hold yet, and return the table.
@@ -18,15 +24,30 @@ def load_review_files(spark: SparkSession, input_path: str, table_path: str) ->
     adds nothing. Files are told apart by name.
     """
     table = AppendTable(spark, table_path, LOADED_REVIEW_SCHEMA)
-    reviews = read_reviews(spark, input_path)
-    if table.latest_version() != NO_VERSION:
-        # Unlike a join, a list lets Spark skip these files unopened. It is as long as a listing.
-        loaded = [row.file_name for row in table.read().select("file_name").distinct().collect()]
-        reviews = reviews.where(~F.col("file_name").isin(loaded))
-    table.commit(reviews)
+    table.commit(_from_new_files(read_reviews(spark, input_path), table))
     return table.read()
 
 
+def sketch_review_files(spark: SparkSession, input_path: str, table_path: str) -> DataFrame:
+    """Store sketches of the files that the table lacks, and estimate the reach of all its files.
+
+    Only the sketches are read for that, so earlier files need not be kept. As with a load, files
+    are told apart by name and running the job again adds nothing.
+    """
+    table = AppendTable(spark, table_path, _SKETCH_SCHEMA)
+    reviews = _from_new_files(read_reviews(spark, input_path), table)
+    table.commit(reach_sketches(reviews, by=["file_name"]))
+    return estimate_reach(table.read())
+
+
+def _from_new_files(reviews: DataFrame, table: AppendTable) -> DataFrame:
+    if table.latest_version() == NO_VERSION:
+        return reviews
+    # Unlike a join, a list lets Spark skip these files unopened. It is as long as a listing.
+    known = [row.file_name for row in table.read().select("file_name").distinct().collect()]
+    return reviews.where(~F.col("file_name").isin(known))
+
+
 def quarantine_lines(lines: DataFrame, output_path: str) -> DataFrame:
     """Sort archived lines into ``status=clean`` and ``status=quarantine``; return the latter.
 

@@ -41,8 +41,8 @@ def rating_distribution(reviews: DataFrame) -> DataFrame:
     )
 
 
-def reach_sketches(reviews: DataFrame) -> DataFrame:
-    """HyperLogLog sketches of the customers and products of each category and year."""
+def reach_sketches(reviews: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """HyperLogLog sketches of the customers and products of each group, category and year."""
 
     def sketch(column: str) -> Column:
         # The sketch would skip an empty string, but not its hash.
@@ -52,6 +52,7 @@ def reach_sketches(reviews: DataFrame) -> DataFrame:
         reviews,
         sketch("customer_id").alias("customers"),
         sketch("product_parent").alias("products"),
+        by=by,
     )
 
 
@@ -67,10 +68,12 @@ def estimate_reach(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _by_category_and_year(reviews: DataFrame, *measures: Column) -> DataFrame:
+def _by_category_and_year(
+    reviews: DataFrame, *measures: Column, by: Sequence[str] = ()
+) -> DataFrame:
     return (
         drop_incomplete(reviews, ["product_category", "review_date"])
-        .groupBy("product_category", F.year("review_date").alias("review_year"))
+        .groupBy(*by, "product_category", F.year("review_date").alias("review_year"))
         .agg(F.count("*").alias("n_reviews"), *measures)
     )
 

@@ -58,6 +58,17 @@ def test_scoring_uses_the_saved_model(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/scores").first().p_positive < 0.2
 
 
+def test_reach_counts_each_file_once_and_remembers_earlier_ones(spark, tmp_path, capsys):
+    def total(name, files):
+        main(["reach", write_files(tmp_path / name, files), f"{tmp_path}/sketches", "--show", "1"])
+        return capsys.readouterr().out.replace(" ", "")
+
+    first, second = ([line(customer_id=name) for name in names] for names in ("ab", "bc"))
+    assert "|total|ALL|-1|2|2|1|" in total("monday", {"a.tsv": first})
+    assert "|total|ALL|-1|4|3|1|" in total("tuesday", {"b.tsv": second})
+    assert "|total|ALL|-1|4|3|1|" in total("again", {"a.tsv": first, "b.tsv": second})
+
+
 def test_a_missing_input_is_reported_in_one_line(spark, tmp_path):
     with pytest.raises(SystemExit, match="Path does not exist"):
         main(["load", f"{tmp_path}/missing", f"{tmp_path}/out"])
