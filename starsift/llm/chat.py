@@ -52,20 +52,19 @@ def format_conversations(
     """
     role = F.ifnull(F.col("role"), F.lit(template.missing_role))
     text = F.ifnull(F.col("text"), F.lit(""))
+    digest = F.struct([F.xxhash64(F.lit(name), role, text).alias(name) for name in _HASHES])
     turns = turns.select(
         F.struct("conv_id").alias("conversation"),
         F.struct(F.col("turn").isNull().alias("is_missing"), "turn").alias("turn"),
-        F.unhex(F.md5(F.concat(F.md5(role), text))).alias("digest"),
+        digest.alias("digest"),
         role.alias("role"),
         text.alias("text"),
     )
-    placed = _place_turns(turns, turns_per_part)
     # Only very long conversations have later parts, so texts are seldom shuffled to learn theirs.
-    later_parts = placed.where(F.col("part") > 0).select(*_TURN, "part")
+    later_parts = _later_parts(turns.select(_TURN), turns_per_part)
     parted = join_lookup(turns, later_parts, _TURN, "left").fillna(0, ["part"])
-    in_order = F.sort_array(F.collect_set(F.struct("turn", F.hex("digest"), "role", "text")))
-    parts = parted.groupBy(_PART).agg(in_order.alias("turns"))
-    return parts.join(_maximal_parts(placed), _PART).select(
+    parts = parted.groupBy(_PART).agg(_in_order("role", "text").alias("turns"))
+    return parts.join(_maximal_parts(_prefixes(parted, turns_per_part)), _PART).select(
         "conversation.conv_id",
         "part",
         F.size("turns").alias("n_turns"),
@@ -75,42 +74,64 @@ def format_conversations(
     )
 
 
-def _place_turns(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Number the turns of each conversation, and hash each together with its position."""
-    placed = with_index(turns.select(_TURN).distinct(), _TURN[1:], "position", ["conversation"])
-    hashes = {name: F.xxhash64(F.lit(name), "position", "digest") for name in _HASHES}
-    return placed.withColumns({"part": F.floor(F.col("position") / turns_per_part), **hashes})
+def _later_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The ``part`` of each turn beyond a first part. Only long conversations are sorted for it."""
+    long = turns.groupBy("conversation").count().where(F.col("count") > turns_per_part)
+    long_turns = join_lookup(turns, long, ["conversation"], "left_semi").distinct()
+    placed = with_index(long_turns, _TURN[1:], "position", ["conversation"])
+    part = F.floor(F.col("position") / turns_per_part)
+    return placed.where(part > 0).select(*_TURN, part.alias("part"))
 
 
-def _maximal_parts(placed: DataFrame) -> DataFrame:
-    """The parts of the conversations that stay.
+def _in_order(*fields: str) -> Column:
+    return F.sort_array(F.collect_set(F.struct("turn", "digest", *fields)))
 
-    The hash of a prefix is the exclusive-or of its turns' hashes. It rolls on within each part and
-    from part to part, so no task has to see all turns of a conversation.
+
+def _prefixes(parted: DataFrame, turns_per_part: int) -> DataFrame:
+    """For every turn, the hash of its conversation so far, and whether that ``is_whole``.
+
+    Each turn is hashed with its position, and a prefix is the exclusive-or of its turns. That rolls
+    on within each part and from part to part, so no task has to see all turns of a conversation.
     """
-    combined = [F.bit_xor(name).alias(name) for name in _HASHES]
-    parts = stage(placed.groupBy(_PART).agg(*combined))
-
-    def rolled(rows: DataFrame, by: list[str], order: str) -> DataFrame:
-        earlier = Window.partitionBy(by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        hashes = [F.zeroifnull(F.bit_xor(name).over(earlier)).alias(name) for name in _HASHES]
-        return rows.select(*_PART, *hashes)
-
-    within = rolled(placed, _PART, "position").alias("within")
-    before = rolled(parts, ["conversation"], "part").alias("before")
-    proper_prefixes = within.join(before, _PART).select(
-        [F.expr(f"within.{name} ^ before.{name}").alias(name) for name in _HASHES]
+    position = F.col("part") * turns_per_part + F.col("place")
+    so_far = Window.partitionBy(_PART).orderBy("place")
+    rolled = {
+        name: F.bit_xor(F.xxhash64(position, f"digest.{name}")).over(so_far) for name in _HASHES
+    }
+    within = stage(
+        parted.groupBy(_PART)
+        .agg(_in_order()["digest"].alias("digests"))
+        .select(*_PART, F.size("digests"), F.posexplode("digests"))
+        .toDF(*_PART, "n_turns", "place", "digest")
+        .withColumns({**rolled, "ends_part": F.col("place") == F.col("n_turns") - 1})
+        .select(*_PART, *_HASHES, "ends_part")
+    )
+
+    by_part = Window.partitionBy("conversation").orderBy("part")
+    earlier = by_part.rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct([F.bit_xor(name).over(earlier).alias(name) for name in _HASHES])
+    seams = (
+        within.where("ends_part")
+        .select(*_PART, carried.alias("carried"), F.lead("part").over(by_part).alias("next_part"))
+        .where((F.col("part") > 0) | F.col("next_part").isNotNull())
     )
+    hashes = {name: F.col(name).bitwiseXOR(F.zeroifnull(f"carried.{name}")) for name in _HASHES}
+    is_whole = F.col("ends_part") & F.col("next_part").isNull()
+    return join_lookup(within, seams, _PART, "left").withColumns({**hashes, "is_whole": is_whole})
+
+
+def _maximal_parts(prefixes: DataFrame) -> DataFrame:
+    """The parts of one copy of each conversation that is no proper prefix of another."""
+    proper_prefixes = prefixes.where(~F.col("is_whole")).select(*_HASHES).distinct()
     return (
-        parts.groupBy("conversation")
-        .agg(*combined, F.max("part").alias("last_part"))
+        prefixes.where("is_whole")
         .groupBy(*_HASHES)
         .agg(
             F.struct(F.min("conversation.conv_id").alias("conv_id")).alias("conversation"),
-            F.max("last_part").alias("last_part"),
+            F.max("part").alias("last_part"),
             F.count("*").alias("n_copies"),
         )
-        .join(proper_prefixes.distinct(), list(_HASHES), "left_anti")
+        .join(proper_prefixes, list(_HASHES), "left_anti")
         .withColumn("part", F.explode(F.sequence(F.lit(0), "last_part")))
         .select(*_PART, "n_copies")
     )
