@@ -151,3 +151,18 @@ def test_a_batch_of_alerts_touches_only_its_own_days(spark, feed, tmp_path):
     alerts = feed.send(job, delivery(99, 3 * day + 1))
     assert_rows(alerts.select("first_delivery_id", "n_low"), [(0, 4), (4, 21)])
     assert pq.read_table(max(tmp_path.glob("job/stretches/changes/*"))).num_rows == 2
+
+
+@pytest.mark.exhaustive
+def test_the_work_of_an_alert_batch_does_not_grow_with_the_history(spark, feed, tmp_path):
+    job, day = LowRatingAlerts(spark, feed.folder), 24 * 60
+    for n in range(20):
+        feed.send(job, delivery(n, n * day, star_rating=1))
+        # Each day's log but the fourth is corrupted on purpose, so opening it again would fail.
+        if n != 3:
+            next(max(tmp_path.glob("job/events/day=*")).glob("*.parquet")).write_text("unreadable")
+
+    alerts = feed.send(job, delivery(99, 3 * day + 1))
+    assert_rows(alerts.select("first_delivery_id", "n_low"), [(0, 4), (4, 16)])
+    commits = sorted(tmp_path.glob("job/stretches/changes/*"))
+    assert [pq.read_table(commit).num_rows for commit in commits] == [1] * 20 + [2]
