@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
+from starsift.functions.names import quoted, unused_name
 from starsift.operators.partitioning import shuffle_partitions
 from starsift.settings import BROADCAST_BYTES
 from starsift.sources.scratch import checkpoint
 
-_SALT = "_salt"
 _MAX_HOT_KEYS = 1000
 _BYTES_PER_VALUE = 16
 
@@ -42,22 +42,23 @@ class Salting:
         fair_share = counts.agg(F.sum("count")).scalar() / min(4 * self._n_salts, _MAX_HOT_KEYS)
         hot = [row.key_hash for row in counts.where(F.col("count") > fair_share).collect()]
         self._is_hot = key_hash.isin(hot) if hot else None
-        self.keys = [*on, _SALT] if hot else list(on)
+        self._salt = unused_name(rows, "_salt")
+        self.keys = [*on, self._salt] if hot else list(on)
 
     def split(self, rows: DataFrame) -> DataFrame:
         """Give each row of a hot key one of the salts."""
         if self._is_hot is None:
             return rows
-        hashable = [name.replace("`", "``") for name, kind in rows.dtypes if "map<" not in kind]
-        salt = F.pmod(F.hash(*(f"`{name}`" for name in hashable)), F.lit(self._n_salts))
-        return rows.withColumn(_SALT, F.when(self._is_hot, salt).otherwise(0))
+        hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
+        salt = F.pmod(F.hash(*hashable), F.lit(self._n_salts))
+        return rows.withColumn(self._salt, F.when(self._is_hot, salt).otherwise(0))
 
     def join(self, split_rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join the result of ``split`` with ``lookup``, whose hot keys are copied to every salt."""
         if self._is_hot is not None:
             last_salt = F.when(self._is_hot, self._n_salts - 1).otherwise(0)
-            lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-        return split_rows.join(lookup, self.keys, how).drop(_SALT)
+            lookup = lookup.withColumn(self._salt, F.explode(F.sequence(F.lit(0), last_salt)))
+        return split_rows.join(lookup, self.keys, how).drop(self._salt)
 
 
 def salted_join(

@@ -42,6 +42,12 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, nothing_fits, how):
     assert_rows(joined, skewed.join(lookup, "key", how).collect())
 
 
+def test_a_salted_join_passes_on_columns_of_any_name(spark, skewed, nothing_fits):
+    rows = skewed.withColumns(dict.fromkeys(["_Salt", "a.b", "c`d"], F.lit("mine")))
+    lookup = spark.range(5).toDF("key")
+    assert_rows(join_lookup(rows, lookup, ["key"]), rows.where("key < 5").collect())
+
+
 def test_salting_splits_a_hot_key(skewed):
     salting = Salting(skewed, ["key"])
     sizes = salting.split(skewed).groupBy(*salting.keys).count()
