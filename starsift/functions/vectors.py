@@ -4,10 +4,8 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from starsift.functions.arrays import row_of_items
 
@@ -18,16 +16,14 @@ _DENSE_WIDTH = 4096
 _DECIMALS = 13
 
 
-def to_ml_vector(size: int, token_ids: Column, weights: Column) -> Column:
-    """An MLlib sparse vector. SQL has no constructor for one, but it can read one from JSON."""
-    fields = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
+def ml_vector_fields(size: Column, token_ids: Column, weights: Column) -> Column:
+    """The struct that MLlib stores a sparse vector as; Parquet reads it back as a vector."""
+    return F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        size.cast("int").alias("size"),
         token_ids.alias("indices"),
         weights.alias("values"),
     )
-    holder = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), holder)["vector"]
 
 
 def best_matches(queries: pa.Table, targets: pa.Table, k: int, keep: Sequence[str]) -> pa.Table:

@@ -1,22 +1,30 @@
 """Product segments by what their reviews talk about."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from starsift.functions.vectors import to_ml_vector
+from starsift.functions.vectors import ml_vector_fields
 from starsift.operators.similarity import PARENT_KEY
-from starsift.sources.scratch import stage
+from starsift.sources.scratch import new_folder
 
 
 def cluster_products(vectors: DataFrame, k: int = 20, seed: int = 1) -> DataFrame:
     """A k-means ``cluster_id`` for each of the ``product_vectors``."""
-    vectors = stage(vectors)
-    last_id = vectors.agg(F.max(F.array_max("token_ids"))).first()[0]
-    if last_id is None:
-        return vectors.select(*PARENT_KEY, F.lit(0).alias("cluster_id"))
-
-    features = to_ml_vector(last_id + 1, F.col("token_ids"), F.col("weights"))
-    points = stage(vectors.select(*PARENT_KEY, features.alias("features")))
+    points = _stored_points(vectors)
+    if points.isEmpty():
+        return points.select(*PARENT_KEY, F.lit(0).alias("cluster_id"))
     model = KMeans(k=k, seed=seed, maxIter=20, tol=0.01, predictionCol="cluster_id").fit(points)
     return model.transform(points).drop("features")
+
+
+def _stored_points(vectors: DataFrame) -> DataFrame:
+    """Store the vectors, and read them back as the MLlib ``features`` that SQL cannot construct."""
+    spark = vectors.sparkSession
+    folder = new_folder(spark, "points")
+    features = ml_vector_fields(F.col("n_words"), F.col("token_ids"), F.col("weights"))
+    vectors.select(*PARENT_KEY, features.alias("features")).write.parquet(folder)
+    schema = StructType([*vectors.select(*PARENT_KEY).schema, StructField("features", VectorUDT())])
+    return spark.read.schema(schema).parquet(folder)

@@ -27,8 +27,8 @@ def product_vectors(
 ) -> DataFrame:
     """Each product's word occurrences times IDF, as ``token_ids`` and ``weights`` of length 1.
 
-    A vector has at most one entry per vocabulary word, however many reviews stand behind it.
-    Products whose vector would be all zero are left out.
+    A vector has at most one entry for each of the vocabulary's ``n_words``, however many reviews
+    stand behind it. Products whose vector would be all zero are left out.
     """
     usage = stage(term_counts(lexicon.terms(reviews, PARENT_KEY), PARENT_KEY))
     words = with_idf(pooled_counts(usage).where(thresholds.are_met()), reviews)
@@ -45,6 +45,7 @@ def product_vectors(
     )
     return vectors.select(
         *PARENT_KEY,
+        vocabulary.agg(F.count("*")).scalar().alias("n_words"),
         F.col("entries.token_id").cast("array<int>").alias("token_ids"),
         F.transform("entries.weight", lambda value: value / F.col("length")).alias("weights"),
     )
@@ -52,7 +53,7 @@ def product_vectors(
 
 def similar_products(vectors: DataFrame, search: NeighbourSearch = DEFAULT_SEARCH) -> DataFrame:
     """For each of the ``product_vectors``, the most similar other products of its category."""
-    numbered = stage(vectors.withColumn("id", F.monotonically_increasing_id()))
+    numbered = stage(vectors.drop("n_words").withColumn("id", F.monotonically_increasing_id()))
     matches = search.run(numbered.withColumnRenamed("product_category", "group"))
     partners = numbered.select("id", "product_parent").toDF("match", "similar_parent")
     return (
