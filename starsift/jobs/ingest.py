@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from starsift.operators.distributions import estimate_reach, reach_sketches
 from starsift.operators.quality import check_lines
+from starsift.operators.skew import fits_broadcast, salted_join
 from starsift.schemas import LOADED_REVIEW_SCHEMA
 from starsift.sources.review_files import read_reviews
+from starsift.sources.scratch import checkpoint
 from starsift.sources.versioned import NO_VERSION, AppendTable
 
 CLEAN, QUARANTINE = "clean", "quarantine"
@@ -43,9 +45,11 @@ def sketch_review_files(spark: SparkSession, input_path: str, table_path: str) -
 def _from_new_files(reviews: DataFrame, table: AppendTable) -> DataFrame:
     if table.latest_version() == NO_VERSION:
         return reviews
-    # Unlike a join, a list lets Spark skip these files unopened. It is as long as a listing.
-    known = [row.file_name for row in table.read().select("file_name").distinct().collect()]
-    return reviews.where(~F.col("file_name").isin(known))
+    known = checkpoint(table.read().select("file_name").distinct())
+    if not fits_broadcast(known):
+        return salted_join(reviews, known, ["file_name"], "left_anti")
+    # Unlike a join, a list lets Spark skip these files unopened.
+    return reviews.where(~F.col("file_name").isin([row.file_name for row in known.collect()]))
 
 
 def quarantine_lines(lines: DataFrame, output_path: str) -> DataFrame:

@@ -81,6 +81,15 @@ def test_loading_again_adds_only_new_files(spark, tmp_path):
     assert_rows(loaded.groupBy("file_name").count(), [("a.tsv", 2), ("b.tsv", 1)])
 
 
+def test_loading_again_when_the_known_names_are_too_many_to_list(spark, tmp_path, nothing_fits):
+    files, table = write_files(tmp_path / "in", {"a.tsv": [line()] * 2}), str(tmp_path / "table")
+    load_review_files(spark, files, table)
+
+    write_files(tmp_path / "in", {"b.tsv": [line()] * 3})
+    loaded = load_review_files(spark, files, table)
+    assert_rows(loaded.groupBy("file_name").count(), [("a.tsv", 2), ("b.tsv", 3)])
+
+
 def test_each_checked_line_is_either_clean_or_quarantined(spark, odd_dir, tmp_path):
     lines, output = read_table(spark, odd_dir, "review_lines"), tmp_path / "checked"
     failing = quarantine_lines(lines, str(output))
