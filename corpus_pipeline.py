@@ -8,8 +8,8 @@ Nulls, repeated rows and empty tables are treated as the operator of each stage
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.names import unused_name
 from starsift.llm import presets
-from starsift.llm.columns import unused_name
 from starsift.llm.decontamination import drop_contaminated
 from starsift.llm.mixing import mix_sources
 from starsift.llm.quality import keep_quality

@@ -3,13 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    """``name``, with as many underscores before it as set it apart from the columns of ``rows``."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
+from starsift.functions.names import unused_name
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:

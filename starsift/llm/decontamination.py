@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import to_lists
+from starsift.functions.names import unused_name
 from starsift.llm.batches import BATCH_BYTES, Words, balanced, positions_in, with_end_marks
-from starsift.llm.columns import unused_name
 from starsift.llm.suffix_array import NO_WORD, SuffixArray
 from starsift.sources.scratch import Iterations
 

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from starsift.functions.names import unused_name
 from starsift.llm.batches import as_bytes
-from starsift.llm.columns import document_key, unused_name, with_fields
+from starsift.llm.columns import document_key, with_fields
 
 WINDOW_LINES = 3
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.llm.columns import unused_name
+from starsift.functions.names import unused_name
 from starsift.operators.skew import Lookup, join_lookup
 from starsift.sources.scratch import checkpoint, staged
 

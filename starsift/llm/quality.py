@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from starsift.functions.names import unused_name
 from starsift.llm.batches import WHITE_SPACE, as_bytes, balanced
-from starsift.llm.columns import unused_name, with_fields
+from starsift.llm.columns import with_fields
 from starsift.llm.vocabularies import Encoder, Vocabulary, per_worker
 
 MIN_WORDS = 10

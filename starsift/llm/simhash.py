@@ -12,8 +12,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.functions.names import unused_name
 from starsift.llm.batches import as_bytes
-from starsift.llm.columns import document_key, unused_name
+from starsift.llm.columns import document_key
 from starsift.llm.hamming import hamming_links
 from starsift.operators.graph import connected_components
 from starsift.operators.skew import join_lookup

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.columns import unused_name
+from starsift.functions.names import unused_name
 from starsift.llm.link_graph import Propagation, judge_hosts
 from starsift.operators.skew import join_lookup
 from starsift.sources.scratch import staged
