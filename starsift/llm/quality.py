@@ -67,8 +67,12 @@ DEFAULT_BANDS = {
     "de": Band(2.45),
     "fr": Band(2.2),
     "es": Band(2.15),
+    "vi": Band(1.15, 4.0, 0.15),
     "latin": Band(1.6, max_fallback_share=0.1),
     "cyrillic": Band(1.4, 5.0, 0.1),
+    "greek": Band(0.7, 3.0, 0.25, 0.4),
+    "hebrew": Band(0.7, 3.0, 0.25, 0.4),
+    "arabic": Band(0.7, 3.0, 0.25, 0.4),
     "cjk": Band(0.5, 3.0, 0.6),
     "brahmic": Band(0.3, 3.0, 1.0, 0.35),
     "other": Band(0.3, 3.0, 0.9, 0.4),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starsift.llm import queries
 from starsift.llm.quality import DEFAULT_BANDS, Band, judge_quality, keep_quality
 from tests.comparison import assert_rows
+from tests.llm.languages import STORIES
 from tests.llm.samples import documents, odd_rows, prose
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -71,6 +72,21 @@ def test_each_measure_rejects_its_kind_of_junk(spark, pieces):
     assert [row.script for row in judged[1:3]] == ["latin", "cyrillic"]
 
 
+def test_ordinary_prose_is_inside_the_band_of_its_language(spark, pieces):
+    # Repeating a story keeps its rates, but takes away the slack that short texts get.
+    rows = [(text * n, lang) for lang, (_, text) in STORIES.items() for n in (1, 200)]
+    judged = judge_quality(spark.createDataFrame(rows, "text string, lang string"), pieces)
+    expected = [(lang, STORIES[lang][0], None) for _, lang in rows]
+    assert_rows(judged.select("lang", "script", "outside_band"), expected)
+
+
+def test_damage_shows_in_scripts_that_are_encoded_letter_by_letter(spark, pieces):
+    # The damage is made up: about every fifth character becomes one for private use.
+    texts = [re.sub(r"(.{4})\w", "\\1\ue000", STORIES[lang][1]) for lang in ("el", "he", "ar")]
+    docs = spark.createDataFrame([(text * 200, None) for text in texts], "text string, lang string")
+    assert_rows(judge_quality(docs, pieces).select("outside_band"), [("fallback_share",)] * 3)
+
+
 def test_base_rules_at_their_limits(spark, pieces):
     def with_repeat(n_words):
         return " ".join(["a b c d e", *map(str, range(n_words - 10)), "a b c d e"])
