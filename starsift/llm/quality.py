@@ -30,6 +30,8 @@ SYMBOLS = b"#*$%&|<>"
 
 # Entropy is judged against that of as many different tokens as the text has, up to this number.
 _ENTROPY_TOKENS = 256
+# How many tokens of names, numbers and the like may take an ordinary text outside its band.
+_ODD_TOKENS = 20
 
 # The first UTF-8 bytes of each script's letters.
 _SCRIPTS = {
@@ -116,8 +118,9 @@ def _breach(bands: Mapping[str, Band]) -> Column:
         own = [F.try_element_at(by_key, F.col(key)) for key in ("lang", "script")]
         return F.coalesce(*own, F.lit(getattr(bands["other"], name)))
 
-    # Rates of short texts scatter more, so the band widens with their standard error.
-    slack = 2 / F.sqrt("n_tokens")
+    # Rates of short texts scatter more, so the band widens with their standard error, but never
+    # by more than a few odd tokens can explain.
+    slack = F.least(2 / F.sqrt("n_tokens"), _ODD_TOKENS / F.col("n_tokens"))
     density, entropy = F.col("chars_per_token"), F.col("token_entropy")
     top_entropy = F.log2(F.least("n_tokens", F.lit(_ENTROPY_TOKENS)))
     return (

@@ -3,6 +3,7 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import cycle
 
 from pyspark.sql import functions as F
 
@@ -72,6 +73,25 @@ def test_each_measure_rejects_its_kind_of_junk(spark, pieces):
     assert [row.script for row in judged[1:3]] == ["latin", "cyrillic"]
 
 
+def test_menus_and_symbol_soup_under_the_floor_are_rejected(spark, pieces, piece_library):
+    # The menu and the symbol soup are made up: prose is marked until it falls under the floor.
+    def marked(marks, n_words, share_of_floor):
+        words, floor = prose(7, n_words).split(), DEFAULT_BANDS["en"].min_chars_per_token
+        for place, mark in zip(range(n_words), cycle(marks)):
+            words[place] += mark
+            text = " ".join(words)
+            if len(text) / len(piece_library.encode(text)) < share_of_floor * floor:
+                return text
+
+    menu, soup = [f" ({n}) |" for n in range(97)], ["%&$#", "&%#$", "#&%*", "$%<&"]
+    short_soup = " ".join(f"{n}%&" for n in range(10))
+    texts = [marked(menu, 300, 0.96), marked(soup, 600, 0.97), short_soup]
+    docs = spark.createDataFrame([(text, "en") for text in texts], "text string, lang string")
+    judged = judge_quality(docs, pieces).select("base_failed", "outside_band", "kept")
+    assert_rows(judged, [(False, "chars_per_token", False)] * 3)
+    assert keep_quality(docs, pieces).collect() == []
+
+
 def test_ordinary_prose_is_inside_the_band_of_its_language(spark, pieces):
     # Repeating a story keeps its rates, but takes away the slack that short texts get.
     rows = [(text * n, lang) for lang, (_, text) in STORIES.items() for n in (1, 200)]
