@@ -142,7 +142,7 @@ def fit_and_score(
     Scores are finite even without training rows, and an empty table gives no rows.
     """
     texts = docs.select("doc_id", F.ifnull(held_out, F.lit(False)).alias("held_out"), "text")
-    words = stage(cluster_words(texts.where(~F.col("held_out")), settings.clustering))
+    words = cluster_words(texts.where(~F.col("held_out")), settings.clustering)
     tagged = _tag(texts, words, settings)
 
     def ngram_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:

@@ -1,47 +1,46 @@
 """Word classes by exchange clustering (Kneser and Ney, 1993).
 
 An exchange takes a word out of its class and puts it into the one under which a class bigram model
-gives the training text the highest likelihood. As in Brown et al. (1992), the commonest words shape
-the classes and the others are then added to them:
+gives the training text the highest likelihood.
 
-1. Spark counts the bigrams of the *core* words over all text. That is a matrix of fixed size, on
-   which the core words are exchanged one by one until none moves.
-2. Spark counts, for every other word, the classes seen before and after it. All these words are
-   then exchanged in parallel. No list of them is collected or broadcast.
+1. The commonest words, the *core*, give the classes a first shape. Their bigrams are a matrix of
+   fixed size, on which they are exchanged one by one. All other words are then added.
+2. Spark sweeps over all words, in parallel as in Uszkoreit and Brants (2008). Each sweep counts the
+   contexts and class bigrams anew, with the current class of every neighbour. Only the classes
+   are collected and broadcast, at one byte a word.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.batches import BATCH_BYTES, Words, balanced, count_cells, positions_in, to_buffer
+from starsift.llm.word_bigrams import BOUNDARY, N_FIXED, RARE, Bigrams, Block, stored_bigrams
+from starsift.sources.scratch import stage
 
-# Two classes are fixed: the boundary between texts, and words too rare to place or never seen.
-BOUNDARY, RARE = 0, 1
-N_FIXED = 2
-
-_WORD_TABLE = "word string, count bigint, word_class int"
-# A class before a word (0 to n - 1) or after it (n to 2n - 1), and how often it was seen there.
-_CONTEXT = np.dtype([("context", "<u2"), ("count", "<u4")])
-# Counting takes larger batches than usual, since each sends one row per distinct word.
-_COUNTING_BYTES = 3 * BATCH_BYTES // 2
-_LONGEST_CORE_WORD = 1000
 _WORDS_PER_STEP = 256
+# A gain below this share of the terms that make up the likelihood is a rounding error.
+_ROUNDING = 1e-14
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """``n_classes`` includes the fixed two. Words seen under ``min_count`` times stay ``RARE``."""
+    """``n_classes`` includes the fixed two. Words seen under ``min_count`` times stay ``RARE``.
+
+    The core, and then all words, are swept until none moves or ``max_sweeps`` times. A task holds
+    the bigrams of ``block_words`` words at a time, which does not limit the words exchanged.
+    """
 
     n_classes: int = 64
     core_words: int = 1024
     min_count: int = 3
     max_sweeps: int = 10
+    block_words: int = 8192
 
     def __post_init__(self) -> None:
         if not N_FIXED < self.n_classes <= 256:
@@ -49,31 +48,19 @@ class Clustering:
 
 
 def cluster_words(docs: DataFrame, settings: Clustering = Clustering()) -> DataFrame:
-    """Every ``word`` of the texts, with its ``count`` and ``word_class``.
+    """A stored table of every ``word`` of the texts, with its ``count`` and ``word_class``.
 
-    Words are split at ASCII white space, with A to Z lower-cased; a null text has none. Equally
-    good classes go to the lowest number, so the result does not depend on partitioning.
+    Words are split at ASCII white space, with A to Z lower-cased; a null text has none. Words are
+    exchanged in a fixed order on exact counts, so the result does not depend on partitioning.
     """
-    texts, n_classes = docs.select("text"), settings.n_classes
-    core = _commonest_words(texts, settings)
-    core_words = core["word"].combine_chunks()
-    bigrams = _core_bigrams(texts, core_words)
-    classes = exchange(bigrams, n_classes, settings.max_sweeps)
-    pairs = class_bigrams(bigrams, classes, n_classes)
-
-    def count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in _split(batches):
-            yield _contexts(words, classes[_core_ids(words, core_words)], n_classes)
+    with stored_bigrams(docs, settings.min_count, settings.block_words) as bigrams:
+        classes = _exchange_all(bigrams, _core_classes(bigrams, settings), settings)
 
-    def place_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, contexts in _sum_contexts(batches, n_classes):
-            yield _place(words, contexts, pairs, settings.min_count)
+        @F.arrow_udf("int")
+        def class_of(ids: pa.Array) -> pa.Array:
+            return pa.array(classes[ids.to_numpy()], pa.int32())
 
-    contexts = texts.mapInArrow(count_contexts, "word string, contexts binary")
-    by_word = contexts.repartition("word").sortWithinPartitions(F.xxhash64("word"), "word")
-    core = core.append_column("word_class", pa.array(classes[N_FIXED:], pa.int32()))
-    placed_core = docs.sparkSession.createDataFrame(core, _WORD_TABLE)
-    return by_word.mapInArrow(place_words, _WORD_TABLE).union(placed_core)
+        return stage(bigrams.words.select("word", "count", class_of("id").alias("word_class")))
 
 
 def exchange(bigrams: np.ndarray, n_classes: int, max_sweeps: int) -> np.ndarray:
@@ -97,7 +84,8 @@ def exchange(bigrams: np.ndarray, n_classes: int, max_sweeps: int) -> np.ndarray
             contexts = np.array([np.bincount(classes, side, n_classes) for side in sides])
             contexts[:, classes[word]] -= own
             move(classes[word], -1, *contexts, own)
-            (classes[word],) = _best_classes(contexts.reshape(1, -1), pairs, sizes, own)
+            (gains,) = _gains(contexts.reshape(1, -1), pairs, sizes, own)
+            classes[word] = N_FIXED + gains[N_FIXED:].argmax()
             move(classes[word], +1, *contexts, own)
         if np.array_equal(classes, previous):
             break
@@ -109,115 +97,158 @@ def class_bigrams(bigrams: np.ndarray, classes: np.ndarray, n_classes: int) -> n
     return members.T @ bigrams @ members
 
 
-def _best_classes(
-    contexts: np.ndarray, pairs: np.ndarray, sizes: np.ndarray, own: float = 0
+def _core_classes(bigrams: Bigrams, settings: Clustering) -> np.ndarray:
+    """The class of each id, with all words outside the core still ``RARE``."""
+    n_ids = bigrams.layout.n_ids
+    size = min(n_ids, N_FIXED + settings.core_words)
+    rows = np.full(n_ids, RARE, np.min_scalar_type(size))
+    rows[:size] = np.arange(size)
+    classes = exchange(_count_pairs(bigrams, rows, size), settings.n_classes, settings.max_sweeps)
+    return classes.astype(np.uint8)[rows]
+
+
+def _exchange_all(bigrams: Bigrams, classes: np.ndarray, settings: Clustering) -> np.ndarray:
+    """Place the words that have no class yet, and then sweep over all of them."""
+    n_classes = settings.n_classes
+    classes = _sweep(bigrams, classes, _count_pairs(bigrams, classes, n_classes))
+    pairs = _count_pairs(bigrams, classes, n_classes)
+    for sweep in range(settings.max_sweeps):
+        best = _sweep(bigrams, classes, pairs)
+        moving = np.random.default_rng(sweep).permutation(np.flatnonzero(best != classes))
+        # Each move helps by itself. If together they do harm, half wait for the next sweep.
+        while len(moving):
+            moved = classes.copy()
+            moved[moving] = best[moving]
+            moved_pairs = _count_pairs(bigrams, moved, n_classes)
+            if _likelihood(moved_pairs) > _likelihood(pairs):
+                classes, pairs = moved, moved_pairs
+                break
+            moving = moving[: len(moving) // 2]
+        if not len(moving):
+            break
+    return classes
+
+
+def _count_pairs(bigrams: Bigrams, classes: np.ndarray, n_classes: int) -> np.ndarray:
+    """The class bigrams of all text."""
+    layout, n_cells = bigrams.layout, n_classes**2
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(2 * n_cells)
+        for block in layout.read(batches):
+            first_cells = shared.value[block.ids, None] * np.int64(n_classes) + [n_cells, 0]
+            cells = first_cells.take(block.slots) + shared.value.take(block.neighbours)
+            sums += np.bincount(cells, block.counts, len(sums))
+        # Every bigram is stored with both its words, so one side is enough.
+        seen = np.flatnonzero(sums[:n_cells])
+        yield pa.record_batch({"cell": seen, "n": sums[seen]})
+
+    with _broadcast(bigrams, classes) as shared:
+        counts = bigrams.blocks.mapInArrow(count, "cell bigint, n double")
+        totals = counts.groupBy("cell").sum("n").toArrow()
+    pairs = np.zeros(n_cells)
+    pairs[totals[0].to_numpy()] = totals[1].to_numpy()
+    return pairs.reshape(n_classes, n_classes)
+
+
+def _sweep(bigrams: Bigrams, classes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The best class for each id, if all others stay where they are."""
+    layout, best = bigrams.layout, classes.copy()
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in layout.read(batches):
+            chosen = _best_classes(block, shared.value, pairs)
+            yield pa.record_batch({"block": block.ids[:1], "classes": [chosen.tobytes()]})
+
+    with _broadcast(bigrams, classes) as shared:
+        for row in bigrams.blocks.mapInArrow(choose, "block bigint, classes binary").collect():
+            best[row.block :: layout.n_blocks] = np.frombuffer(row.classes, np.uint8)
+    return best
+
+
+@contextmanager
+def _broadcast(bigrams: Bigrams, classes: np.ndarray) -> Iterator[Broadcast]:
+    shared = bigrams.blocks.sparkSession.sparkContext.broadcast(classes)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
+def _best_classes(block: Block, classes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The best class for each word of a block. A word stays unless another class is better."""
+    n_words, n_classes = len(block.ids), len(pairs)
+    cells = block.slots * n_classes + classes.take(block.neighbours)
+    contexts = np.bincount(cells, block.counts, n_words * 2 * n_classes).reshape(n_words, 2, -1)
+    is_own = np.repeat(block.ids, 2).take(block.slots) == block.neighbours
+    own = np.bincount(block.slots[is_own], block.counts[is_own], 2 * n_words)[::2, None]
+    best = classes[block.ids]
+    contexts[np.arange(n_words), :, best] -= own
+
+    movable = np.flatnonzero(block.ids >= N_FIXED)
+    for start in range(0, len(movable), _WORDS_PER_STEP):
+        some = movable[start : start + _WORDS_PER_STEP]
+        gains = _exchange_gains(contexts[some].reshape(len(some), -1), pairs, own[some], best[some])
+        best[some] = N_FIXED + gains[:, N_FIXED:].argmax(axis=1)
+    return best
+
+
+def _exchange_gains(
+    contexts: np.ndarray, pairs: np.ndarray, own: np.ndarray, current: np.ndarray
+) -> np.ndarray:
+    """Like ``_gains``, for words that ``pairs`` still counts in their ``current`` classes."""
+    sizes, (before, after) = pairs.sum(axis=0), np.hsplit(contexts, 2)
+    gains, home = _gains(contexts, pairs, sizes, own), (np.arange(len(contexts)), current)
+    staying = _loss(pairs[current, current], before[home] + after[home] + own[:, 0])
+    staying -= 2 * _loss(sizes[current], before.sum(axis=1) + own[:, 0])
+
+    # Leaving shrinks the pairs of the old class with each other one, to which entering then adds.
+    for side, other_side, table in ((before, after, pairs.T), (after, before, pairs)):
+        words, to = np.nonzero((side > 0) & (np.arange(len(pairs)) != current[:, None]))
+        cells, taken, added = table[current[words], to], side[words, to], other_side[home][words]
+        lost = _loss(cells, taken)
+        staying += np.bincount(words, lost, len(contexts))
+        gains[words, to] += lost - _loss(cells + added, taken)
+    gains[home] = staying + _ROUNDING * _n_log_n(sizes.sum())
+    return gains
+
+
+def _gains(
+    contexts: np.ndarray, pairs: np.ndarray, sizes: np.ndarray, own: np.ndarray | float
 ) -> np.ndarray:
-    """For each row of context counts, the class in which that word adds most likelihood.
+    """For each row of context counts, the likelihood which that word adds in each class.
 
-    Up to a constant, the log-likelihood is the sum of ``n log n`` over the class ``pairs``, less
-    twice that sum over the class ``sizes``. ``own`` is how often the word follows itself.
+    A row counts the classes before the word and then those after it. ``own`` is how often the word
+    follows itself.
     """
-    words, context = np.nonzero(contexts)
+    # Many words have the same count in the same context, so each such case is worked out once.
+    words, context = np.nonzero(contexts > 0)
+    cases = contexts[words, context].astype(np.int64) * contexts.shape[1] + context
+    cases, case_of = np.unique(cases, return_inverse=True)
+    has_case = np.zeros((len(contexts), len(cases)))
+    has_case[words, case_of] = 1
+    counts, context = np.divmod(cases, contexts.shape[1])
     cells = np.vstack([pairs, pairs.T])
-    added = _n_log_n(cells[context] + contexts[words, context, None]) - _n_log_n(cells)[context]
-    gains = np.add.reduceat(added, np.searchsorted(words, np.arange(len(contexts))))
+    gains = has_case @ (_n_log_n(cells[context] + counts[:, None]) - _n_log_n(cells)[context])
 
     # The pair of a class with itself grows from both sides at once.
-    (before, after), inner = np.hsplit(contexts, 2), np.diag(pairs)
-    gains += _n_log_n(inner + before + after + own) + _n_log_n(inner)
-    gains -= _n_log_n(inner + before) + _n_log_n(inner + after)
-    gains -= 2 * (_n_log_n(sizes + before.sum(axis=1, keepdims=True) + own) - _n_log_n(sizes))
-    return N_FIXED + gains[:, N_FIXED:].argmax(axis=1)
+    before, after = np.hsplit(contexts, 2)
+    totals, total_of = np.unique(before.sum(axis=1) + np.ravel(own), return_inverse=True)
+    both = np.nonzero(before * after + own > 0)
+    inner, own = np.diag(pairs)[both[1]], np.ravel(own)[both[0]]
+    before, after = before[both], after[both]
+    gains[both] += _loss(inner + before + after + own, after + own) - _loss(inner + after, after)
+    return gains - 2 * (_n_log_n(sizes + totals[:, None]) - _n_log_n(sizes))[total_of]
 
 
-def _n_log_n(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
+def _likelihood(pairs: np.ndarray) -> float:
+    """The log-likelihood of the text that has these class bigrams, up to a constant."""
+    return _n_log_n(pairs).sum() - 2 * _n_log_n(pairs.sum(axis=0)).sum()
 
 
-def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
-    return map(Words.split, balanced((batch["text"] for batch in batches), _COUNTING_BYTES))
-
-
-def _commonest_words(texts: DataFrame, settings: Clustering) -> pa.Table:
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in _split(batches):
-            counts = np.bincount(words.codes)
-            yield pa.record_batch({"word": words.distinct.cast(pa.string()), "count": counts})
-
-    is_short = F.octet_length("word") <= _LONGEST_CORE_WORD
-    return (
-        texts.mapInArrow(count_words, "word string, count bigint")
-        .groupBy("word")
-        .agg(F.sum("count").alias("count"))
-        .where((F.col("count") >= settings.min_count) & is_short)
-        .orderBy(F.desc("count"), "word")
-        .limit(settings.core_words)
-        .toArrow()
-    )
-
-
-def _core_ids(words: Words, core_words: pa.Array) -> np.ndarray:
-    """The texts as rows of the core's bigram matrix, with a boundary before and after each."""
-    ids = N_FIXED + positions_in(words.distinct, core_words, missing=RARE - N_FIXED)
-    return np.insert(ids[words.codes], words.offsets, BOUNDARY)
-
-
-def _core_bigrams(texts: DataFrame, core_words: pa.Array) -> np.ndarray:
-    size = N_FIXED + len(core_words)
-
-    def bigram_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for words in _split(batches):
-            ids = _core_ids(words, core_words)
-            yield ids[:-1] * size + ids[1:]
-
-    return count_cells(texts, bigram_cells, (size, size))
-
-
-def _contexts(words: Words, classes: np.ndarray, n_classes: int) -> pa.RecordBatch:
-    """One row of packed ``_CONTEXT`` counts for each word of a batch that has no class yet."""
-    places = np.flatnonzero(classes == RARE)
-    first_key = np.insert(words.codes, words.offsets, 0)[places] * np.int64(2 * n_classes)
-    sides = first_key + classes[places - 1], first_key + n_classes + classes[places + 1]
-    keys, counts = np.unique(np.concatenate(sides), return_counts=True)
-    codes, contexts = np.divmod(keys, 2 * n_classes)
-    records = np.rec.fromarrays([contexts, counts], dtype=_CONTEXT)
-
-    starts = np.flatnonzero(np.diff(codes, prepend=-1))
-    offsets = (np.append(starts, len(codes)) * _CONTEXT.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.tobytes())]
-    packed = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
-    names = words.distinct.take(codes[starts]).cast(pa.string())
-    return pa.record_batch({"word": names, "contexts": packed})
-
-
-def _sum_contexts(
-    batches: Iterator[pa.RecordBatch], n_classes: int
-) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Add up rows that arrive grouped by word. A batch's last word is held back for the next."""
-    width = 2 * n_classes
-    last_word, last_sums = pa.array([], pa.string()), np.zeros((0, width))
-    for batch in batches:
-        words = pa.concat_arrays([last_word, batch["word"].cast(pa.string())])
-        runs = pc.run_end_encode(words)
-        word_of_row = np.searchsorted(runs.run_ends, np.arange(len(last_word), len(words)), "right")
-        data, offsets = to_buffer(batch["contexts"])
-        records = data.view(_CONTEXT)
-        first_cells = np.repeat(word_of_row * width, np.diff(offsets) // _CONTEXT.itemsize)
-        cells = first_cells + records["context"]
-        sums = np.bincount(cells, records["count"], len(runs.values) * width).reshape(-1, width)
-        sums[: len(last_sums)] += last_sums
-        yield runs.values[:-1], sums[:-1]
-        last_word, last_sums = runs.values[-1:], sums[-1:]
-    yield last_word, last_sums
-
-
-def _place(
-    words: pa.Array, contexts: np.ndarray, pairs: np.ndarray, min_count: int
-) -> pa.RecordBatch:
-    counts = contexts.sum(axis=1).astype(np.int64) // 2
-    classes = np.full(len(words), RARE, np.int32)
-    movable = np.flatnonzero(counts >= min_count)
-    for start in range(0, len(movable), _WORDS_PER_STEP):
-        some = movable[start : start + _WORDS_PER_STEP]
-        classes[some] = _best_classes(contexts[some], pairs, pairs.sum(axis=0))
-    return pa.record_batch({"word": words, "count": counts, "word_class": classes})
+def _loss(counts: np.ndarray, taken: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts) - _n_log_n(counts - taken)
+
+
+def _n_log_n(counts: np.ndarray) -> np.ndarray:
+    return counts * np.log(np.maximum(counts, 1))

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from starsift.llm import queries
 from starsift.llm.language_model import ClassModel, Settings, fit_and_score
-from starsift.llm.word_classes import BOUNDARY, RARE, Clustering, class_bigrams, exchange
+from starsift.llm.word_classes import (
+    BOUNDARY,
+    RARE,
+    Clustering,
+    class_bigrams,
+    cluster_words,
+    exchange,
+)
 from tests.comparison import assert_rows
 from tests.llm.samples import documents, odd_rows, words_of
 
@@ -50,6 +57,23 @@ def test_exchange_ends_where_no_single_move_helps():
     assert max(map(likelihood, moves)) == pytest.approx(likelihood(classes))
 
 
+def test_no_word_outside_the_core_is_left_in_a_worse_class(spark):
+    # The text is made up, of words that also follow themselves and some that are seen once.
+    noise = random.Random(0)
+    texts = [[*(f"w{noise.randrange(24)}" for _ in range(20)), f"once{n}"] for n in range(20)]
+    docs = documents(spark, [(n, " ".join(text)) for n, text in enumerate(texts)]).repartition(3)
+    settings = Clustering(n_classes=5, core_words=3, block_words=10)
+    class_of = {row.word: row.word_class for row in cluster_words(docs, settings).collect()}
+
+    def likelihood(class_of):
+        classes = [class_of.get(word, BOUNDARY) for text in texts for word in [*text, None]]
+        pairs, sizes = Counter(zip(classes, np.roll(classes, -1))), Counter(classes)
+        return sum(n * math.log(n / (sizes[a] * sizes[b])) for (a, b), n in pairs.items())
+
+    moves = [class_of | {f"w{n}": to} for n in range(24) for to in range(2, 5)]
+    assert max(map(likelihood, moves)) == pytest.approx(likelihood(class_of))
+
+
 def test_classes_and_scores_of_a_known_grammar(spark, tmp_path):
     rows = cyclic_rows()
     docs = documents(spark, rows).repartition(3)
