@@ -20,7 +20,9 @@ from starsift.sources.scratch import Iterations, staged
 class Propagation:
     """Settings of the two random walks, and the threshold that is applied to their result.
 
-    The walks stop once an iteration moves less than ``tolerance`` of the whole score.
+    ``tolerance`` and ``min_distrust`` are in the unit of the scores, where the average host has 1.
+    The walks stop once an iteration moves less than ``tolerance`` over all hosts together, since
+    many small changes can still meet in one host. So a larger graph is no less exact.
     """
 
     damping: float = 0.85
@@ -43,8 +45,9 @@ def judge_hosts(hosts: DataFrame, links: DataFrame, settings: Propagation) -> Da
     a kind that score is 0. A seed keeps its label. Any other host is blocked if its distrust
     reaches ``min_distrust`` and is above its trust; a tie allows it.
     """
-    ranks = _personalised_ranks(hosts, links, settings)
-    scaled, is_trust = F.col("rank") * hosts.count(), F.col("is_trust")
+    n_hosts = hosts.count()
+    ranks = _personalised_ranks(hosts, n_hosts, links, settings)
+    scaled, is_trust = F.col("rank") * n_hosts, F.col("is_trust")
     scores = ranks.groupBy("host").agg(
         F.sum(F.when(is_trust, scaled)).alias("trust"),
         F.sum(F.when(~is_trust, scaled)).alias("distrust"),
@@ -58,7 +61,9 @@ def judge_hosts(hosts: DataFrame, links: DataFrame, settings: Propagation) -> Da
     )
 
 
-def _personalised_ranks(hosts: DataFrame, links: DataFrame, settings: Propagation) -> DataFrame:
+def _personalised_ranks(
+    hosts: DataFrame, n_hosts: int, links: DataFrame, settings: Propagation
+) -> DataFrame:
     """Run both walks as one, over a graph that has a trust and a distrust node for every host."""
     seeds = hosts.where(F.col("is_trusted").isNotNull())
     n_seeds = dict(seeds.groupBy("is_trusted").count().collect())
@@ -72,7 +77,7 @@ def _personalised_ranks(hosts: DataFrame, links: DataFrame, settings: Propagatio
         staged(_steps(links, settings.damping)) as steps,
         PartitionedEdges(steps, "node") as graph,
     ):
-        while moved >= settings.tolerance:
+        while moved * max(n_hosts, 1) >= settings.tolerance:
             state = iterations.stage(_advance(state, rank, graph))
             walks = state.groupBy("node.is_trust").agg(F.sum("inflow"), F.sum("moved")).collect()
             # Whatever did not arrive by a link, from dead ends too, starts again at the seeds.

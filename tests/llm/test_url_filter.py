@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.llm import presets, queries
-from starsift.llm.link_graph import Propagation
+from starsift.llm.link_graph import Propagation, judge_hosts
 from starsift.llm.url_filter import host_links, judge_pages
 from tests.comparison import assert_rows
 
@@ -93,6 +93,24 @@ def test_scores_solve_the_pagerank_equations_around_a_hub(spark, nothing_fits):
         assert (row.trust, row.distrust) == pytest.approx(expected, abs=0.02)
 
 
+def test_distrust_travels_on_when_most_seeds_have_no_links(spark):
+    n_hosts, n_seeds, farm, feeders = 100_000, 1000, 1000, range(1001, 1051)
+    hosts = spark.range(n_hosts).select(
+        F.col("id").cast("string").alias("host"),
+        F.when(F.col("id") < n_seeds, False).alias("is_trusted"),
+    )
+    links = [(str(farm), "0"), *((str(feeder), str(farm)) for feeder in feeders)]
+    links, settings = spark.createDataFrame(links, "source string, target string"), Propagation()
+    blocked = judge_hosts(hosts, links, settings).where("blocked")
+
+    damping = settings.damping
+    of_seed = n_hosts / (n_seeds + damping + damping**2)
+    expected = dict.fromkeys(range(n_seeds), of_seed) | {farm: damping * of_seed}
+    expected |= dict.fromkeys(feeders, damping**2 * of_seed / len(feeders))
+    distrust = {int(row.host): row.distrust for row in blocked.collect()}
+    assert distrust == pytest.approx(expected, abs=settings.tolerance)
+
+
 def test_sample_tables(spark, data_dir):
     judged = queries.url_verdicts(spark, data_dir).collect()
     assert len(judged) == spark.read.parquet(f"{data_dir}/pages.parquet").count()
