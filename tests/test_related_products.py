@@ -3,13 +3,17 @@ from collections import Counter, defaultdict
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from starsift.functions.vectors import best_matches, with_closeness
 from starsift.models.segments import cluster_products
+from starsift.operators import neighbours
 from starsift.operators.co_reviews import co_reviewed_products
 from starsift.operators.graph import connected_components
 from starsift.operators.neighbours import NeighbourSearch
 from starsift.operators.similarity import product_vectors
+from starsift.operators.skew import tile
 from starsift.operators.vocabulary import Thresholds
 from starsift.plans import related_products
 from tests import brute_force
@@ -83,6 +87,56 @@ def test_the_index_finds_nine_in_ten_neighbours_of_a_large_group(spark):
     assert recall(found, vectors, groups) >= 0.9
 
 
+def vector_table(vectors: np.ndarray) -> pa.Table:
+    return pa.table(
+        {
+            "id": range(len(vectors)),
+            "group": ["all"] * len(vectors),
+            "token_ids": [np.flatnonzero(vector).astype(np.int32) for vector in vectors],
+            "weights": [vector[vector > 0] for vector in vectors],
+        }
+    )
+
+
+def test_a_group_without_themes_is_searched_without_moving_it_again_and_again(spark, monkeypatch):
+    vectors = np.random.default_rng(7).poisson(0.5, (1200, 200)).astype(float)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    moved = []
+
+    def counting_tile(*arguments):
+        left, right, keys = tile(*arguments)
+        moved.append(left.count() + right.count())
+        assert sum(moved) <= 20 * len(vectors)
+        return left, right, keys
+
+    monkeypatch.setattr(neighbours, "tile", counting_tile)
+    found = NeighbourSearch(leaf_size=128).run(spark.createDataFrame(vector_table(vectors)))
+
+    assert recall(found.collect(), vectors, np.zeros(len(vectors))) >= 0.95
+
+
+def test_best_matches_are_exact_over_common_words_rare_words_and_ties(monkeypatch):
+    monkeypatch.setattr("starsift.functions.vectors._SPARSE_PRODUCTS", 5000)
+    rates = np.r_[np.full(6, 0.7), np.full(400, 0.01)]
+    vectors = np.random.default_rng(8).poisson(rates, (2051, len(rates))).astype(float)
+    table, products = vector_table(vectors), vectors[:300] @ vectors.T
+    expected = np.argsort(-products, axis=1, kind="stable")[:, :5]
+
+    found = best_matches(table[:300], table[::-1], 5, ["id"])
+
+    assert found["match"].to_pylist() == expected.ravel().tolist()
+    assert found["similarity"].to_pylist() == products[found["id"], found["match"]].tolist()
+    assert best_matches(table, table[:0], 5, ["id"]).num_rows == 0
+    assert best_matches(table[:0], table, 5, ["id"]).num_rows == 0
+
+
+def test_vectors_unlike_every_centre_are_dealt_out_and_close_to_all():
+    vectors = vector_table(np.eye(4))
+    placed = with_closeness(vectors, vectors[:2])
+    assert placed["leaf"].to_pylist() == [0, 1, 0, 1]
+    assert placed["closeness"].to_pylist() == [[1, 0], [0, 1], [1, 1], [1, 1]]
+
+
 def exact_vectors(data_dir: str) -> tuple[dict, np.ndarray]:
     """The row number of each product, and the matrix of their unit TF-IDF vectors."""
     reviews = brute_force.reviews_with_terms(data_dir)
