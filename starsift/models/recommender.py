@@ -11,15 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.ordering import top_k, with_index
+from starsift.operators.partitioning import partitioned_for
 from starsift.operators.scores import drop_incomplete
 from starsift.operators.skew import attach, join_lookup
-from starsift.sources.scratch import checkpoint
+from starsift.sources.scratch import checkpoint, stage
 
 _PAIR = ("customer_id", "product_parent")
 
 # Best-seller charts are joined in pages of this many products.
 _PAGE_LENGTH = 16
 
+# A customer's candidates are ranked in one slice for each so many products that they reviewed.
+_SLICE_LENGTH = 50_000
+
 
 def recommend(reviews: DataFrame, k: int = 10, exploration: float = 1.0) -> DataFrame:
     """Each customer's ``k`` likeliest parents that they have not reviewed, or all that remain.
@@ -27,28 +31,53 @@ def recommend(reviews: DataFrame, k: int = 10, exploration: float = 1.0) -> Data
     Someone with ``n`` products in a chart finds their best ``k`` others among its first ``n + k``
     entries. Only those are scored, so the work is linear in the reviews and still exact.
     """
-    reviewed = checkpoint(
+    reviewed = stage(
         drop_incomplete(reviews, _PAIR)
         .groupBy(*_PAIR)
         .agg(F.min("product_category").alias("product_category"))
     )
     products = checkpoint(_popularity(reviewed))
-    own = checkpoint(join_lookup(reviewed.select(*_PAIR), products, ["product_parent"]))
+    categories = products.select("product_parent", "category")
+    own = join_lookup(reviewed.select(*_PAIR), categories, ["product_parent"])
+    by_category = stage(
+        own.groupBy("customer_id", "category").agg(F.count("*").alias("n_reviewed"))
+    )
+    overall = stage(by_category.groupBy("customer_id").agg(F.sum("n_reviewed").alias("n_reviewed")))
+    n_pairs, n_customers = reviewed.count(), overall.count()
+    n_familiar, n_popular = n_pairs + k * by_category.count(), n_pairs + k * n_customers
 
     exploring = exploration * F.col("overall_share")
-    returning = F.col("n_reviewed") * F.col("category_share")
-    candidates = _chart_toppers(own, products, ["category"], k, returning + exploring).union(
-        _chart_toppers(own, products, [], k, exploring)
-    )
-    unseen = (
-        candidates.groupBy(*_PAIR)
-        .agg(F.max("score").alias("score"))
-        .join(reviewed, list(_PAIR), "left_anti")
-    )
-    best = top_k(unseen, [F.desc("score"), "product_parent"], k, ["customer_id"])
+    returning = F.col("n_reviewed") * F.col("category_share") + exploring
+    familiar = _chart_toppers(by_category, products, ["category"], k, returning, n_familiar)
+    popular = _chart_toppers(overall, products, [], k, exploring, n_popular)
+    known = reviewed.select(*_PAIR, F.lit(True).alias("is_known"))
+    pairs = familiar.union(popular).unionByName(known, allowMissingColumns=True)
+
+    shortlists = _best_unknown(pairs, overall, k, n_familiar + n_popular + n_pairs)
+    shortlists = partitioned_for(shortlists, k * n_customers, ["customer_id"])
+    best = top_k(shortlists, [F.desc("score"), "product_parent"], k, ["customer_id"])
     return best.select("customer_id", "position", "product_parent")
 
 
+def _best_unknown(pairs: DataFrame, customers: DataFrame, k: int, n_rows: int) -> DataFrame:
+    """In each slice of a customer's ``pairs``, the best ``k`` products that are not known.
+
+    One shuffle serves to merge repeated candidates, to drop the known ones and to rank the rest.
+    """
+    n_slices = F.ceil(F.col("n_reviewed") / _SLICE_LENGTH).alias("n_slices")
+    prolific = customers.select("customer_id", n_slices).where(F.col("n_slices") > 1)
+    own_slice = F.zeroifnull(F.pmod(F.xxhash64("product_parent"), F.col("n_slices")))
+    sliced = join_lookup(pairs, prolific, ["customer_id"], "left").withColumn("slice", own_slice)
+    by = ["customer_id", "slice"]
+    unknown = (
+        partitioned_for(sliced, n_rows, by)
+        .groupBy(*by, "product_parent")
+        .agg(F.max("score").alias("score"), F.max("is_known").alias("is_known"))
+        .where(F.col("is_known").isNull())
+    )
+    return top_k(unknown, [F.desc("score"), "product_parent"], k, by).select(*_PAIR, "score")
+
+
 def _popularity(reviewed: DataFrame) -> DataFrame:
     """Each parent's usual category, and its share of customers there and overall."""
     category = F.coalesce("product_category", F.lit("")).alias("category")
@@ -69,17 +98,21 @@ def _popularity(reviewed: DataFrame) -> DataFrame:
 
 
 def _chart_toppers(
-    own: DataFrame, products: DataFrame, by: Sequence[str], k: int, score: Column
+    readers: DataFrame, products: DataFrame, by: Sequence[str], k: int, score: Column, n_rows: int
 ) -> DataFrame:
-    """For each customer and chart of ``by`` that they appear in, its first entries, scored."""
+    """For each customer and chart of ``by`` that they appear in, its first entries, scored.
+
+    The join multiplies its rows, so its tasks are sized for the ``n_rows`` that come out.
+    """
     chart = with_index(products, [F.desc("n_customers"), "product_parent"], "place", by)
     chart = chart.withColumn("page", F.floor(F.col("place") / _PAGE_LENGTH))
 
     last_place = F.col("n_reviewed") + k - 1
     pages = F.sequence(F.lit(0), F.floor(last_place / _PAGE_LENGTH))
-    readers = own.groupBy("customer_id", *by).agg(F.count("*").alias("n_reviewed"))
+    wanted = readers.withColumn("page", F.explode(pages))
+    chart = chart.where(F.col("place") <= readers.agg(F.max(last_place)).scalar())
     return (
-        join_lookup(readers.withColumn("page", F.explode(pages)), chart, [*by, "page"])
+        join_lookup(partitioned_for(wanted, n_rows, ["customer_id", "page"]), chart, [*by, "page"])
         .where(F.col("place") <= last_place)
         .select(*_PAIR, score.alias("score"))
     )

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegressionModel
+from pyspark.sql import functions as F
 
 from starsift.models import helpfulness, sentiment
 from starsift.models.recommender import recommend
@@ -141,6 +142,42 @@ def test_a_familiar_category_outweighs_popularity(spark):
     assert_rows(suggested.drop("customer_id"), [(1, "poems"), (2, "kite"), (3, "mystery")])
 
 
+def test_more_customers_get_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("starsift.operators.partitioning._ROWS_PER_PARTITION", 500)
+    rows = [review(customer_id=str(i), product_parent=str(i % 30)) for i in range(1000)]
+    suggested = recommend(reviews_table(spark, rows))
+    sizes = Counter(row[0] for row in suggested.select(F.spark_partition_id()).collect())
+    assert sizes.total() == 10_000 and max(sizes.values()) <= 1000
+
+
+def test_customers_ranked_in_slices_get_their_exact_lists(spark, monkeypatch, nothing_fits):
+    monkeypatch.setattr("starsift.models.recommender._SLICE_LENGTH", 8)
+    rng = random.Random(9)
+    known = [rng.sample(range(90), size) for size in [85, 60, 20, *rng.choices(range(1, 9), k=40)]]
+    buyers = Counter(parent for basket in known for parent in basket)
+    in_category = Counter(parent % 3 for parent in buyers.elements())
+
+    def ranked(basket: list[int]) -> list[int]:
+        own = Counter(parent % 3 for parent in basket)
+        scores = {
+            parent: own[parent % 3] * (n / in_category[parent % 3]) + n / buyers.total()
+            for parent, n in buyers.items()
+        }
+        return sorted(scores.keys() - basket, key=lambda parent: (-scores[parent], str(parent)))
+
+    rows = [
+        review(customer_id=str(i), product_parent=str(parent), product_category=str(parent % 3))
+        for i, basket in enumerate(known)
+        for parent in basket
+    ]
+    expected = [
+        (str(i), position, str(parent))
+        for i, basket in enumerate(known)
+        for position, parent in enumerate(ranked(basket)[:10], start=1)
+    ]
+    assert_rows(recommend(reviews_table(spark, rows)), expected)
+
+
 def test_topics_recover_planted_themes_and_demote_the_word_that_all_share(spark):
     rng = random.Random(6)
     themes = [range(0, 10), range(100, 110)]
